@@ -20,7 +20,7 @@ from supplyline.functions.vocab import (
     QUANTITY_UNITS,
 )
 from supplyline.operators.joins import broadcast_if_small
-from supplyline.operators.forms import add_actions, level_count, levels_column, zip_to_shortest
+from supplyline.operators.forms import add_actions, distinct_actions, level_count, levels_column, zip_to_shortest
 from supplyline.sources.schemas import EHC_REGIONS
 
 MESSAGE_TYPE = "array<struct<level:int,message:string>>"
@@ -44,16 +44,16 @@ def _messages(*items: Column) -> Column:
 
 # ---------------------------------------------------------------- inputs
 
-def validation_input(forms: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Distinct add actions with the stripped fields the rules read.
+def validation_input(forms: DataFrame, vendors: DataFrame, adds_only: bool = True) -> DataFrame:
+    """Distinct add actions (or all distinct actions) with the fields the rules read.
 
-    ``vendor_known`` comes from a join with the roster; the roster is small
+    ``v_vendor_known`` comes from a join with the roster; the roster is small
     and broadcast after its size is checked.
     """
-    adds = add_actions(forms)
+    adds = add_actions(forms) if adds_only else distinct_actions(forms)
     roster = broadcast_if_small(vendors.select(F.col("vendor").alias("_roster_vendor")).distinct())
     base = adds.select(
-        "session_id", "seq", "ts", "action",
+        "session_id", "seq", "ts", F.coalesce("action", F.lit("")).alias("action"),
         F.date_format("ts", "yyyy-MM-dd").alias("today"),
         strip("vendor_name").alias("v_vendor"),
         strip("sku").alias("v_sku"),

@@ -87,3 +87,41 @@ def local_path(uri: str) -> str:
 
 def ensure_dir(path: str) -> None:
     os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Jobs with pandas functions call this once per application; the package is
+    zipped into the shared work folder and added to the SparkContext.  When the
+    workers can already import it (installed on the cluster or on the
+    ``PYTHONPATH``), nothing changes.
+    """
+    import io
+    import zipfile
+
+    import pyarrow.fs as pafs
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = f"{work_root(spark).rstrip('/')}/pyfiles/supplyline.zip"
+    fs, path = pafs.FileSystem.from_uri(target) if "://" in target or target.startswith("file:") \
+        else (pafs.LocalFileSystem(), target)
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path) as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
