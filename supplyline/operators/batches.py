@@ -22,6 +22,7 @@ map-side, so no single batch has to fit in one task either.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -178,9 +179,12 @@ def assign_batches_detail(forms: DataFrame, vendors: DataFrame, chunk_rows: int
     batch_no, outcome, locked_vendor, first_seq``.  ``locked_vendor`` is set for
     wrong-vendor rows and ``first_seq`` for duplicate-SKU rows.
     """
-    checked = checked_actions(forms, vendors).withColumn("letter", _letter())
+    # The checked actions feed the replay twice and the admission aggregates
+    # four times; keep them (narrow rows, spilled to disk when large) instead
+    # of validating again for every use.
+    checked = checked_actions(forms, vendors).withColumn("letter", _letter()).persist(StorageLevel.MEMORY_AND_DISK)
     replay = replay_sessions(checked.select("session_id", "seq", "letter"), chunk_rows)
-    rows = checked.join(replay, ["session_id", "seq"])
+    rows = checked.join(replay, ["session_id", "seq"]).persist(StorageLevel.MEMORY_AND_DISK)
 
     valid_adds = rows.filter(F.col("letter") == VALID_ADD)
     locks = valid_adds.groupBy("session_id", "batch_no").agg(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supplyline.functions.memo import per_context
 from supplyline.functions.text import nz, raw_given, strip
 from supplyline.sources.schemas import LEVEL_FIELDS, PRODUCT_SCALARS
 
@@ -43,6 +44,7 @@ def stripped_scalar(name: str) -> Column:
     return strip(F.col(name))
 
 
+@per_context
 def levels_column() -> Column:
     """The pricing levels of a form as ``array<struct>``, one per ``level_type`` entry.
 
@@ -82,6 +84,11 @@ def product_fields() -> list[Column]:
 
 
 def zip_to_shortest(lists: list[str]) -> Column:
+    return _zip_to_shortest(tuple(lists))
+
+
+@per_context
+def _zip_to_shortest(lists: tuple[str, ...]) -> Column:
     """Align lists by position up to the shortest one; a null list counts as empty.
 
     Returns ``array<struct<pos, raw_0.., >>`` where ``raw_k`` is the k-th list's

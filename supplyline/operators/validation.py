@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supplyline.functions.memo import per_context
 from supplyline.functions.text import is_decimal_digits, is_numeric, parse_number, strip
 from supplyline.functions.vocab import (
     BARCODE_TYPES, CURRENCIES, HAZMAT_FLAGS, LEVEL_TYPES, PRICING_METHODS, PRODUCT_STATUSES,
@@ -74,6 +75,7 @@ def validation_input(forms: DataFrame, vendors: DataFrame, adds_only: bool = Tru
 
 # ---------------------------------------------------------------- product rules
 
+@per_context
 def item_messages() -> Column:
     """Vendor, SKU, UNSPSC, hazmat flag and status."""
     v, sku = F.col("v_vendor"), F.col("v_sku")
@@ -91,6 +93,7 @@ def item_messages() -> Column:
     )
 
 
+@per_context
 def item_code_messages() -> Column:
     """Barcode number and type, quantity unit and size."""
     bnum, btype = F.col("v_bnum"), F.col("v_btype")
@@ -110,6 +113,7 @@ def item_code_messages() -> Column:
     )
 
 
+@per_context
 def description_messages() -> Column:
     """DES and SHO descriptions longer than 40 characters, one message per pair."""
 
@@ -263,18 +267,26 @@ def _per_used_level(fn) -> Column:
     return F.flatten(F.transform(used, fn)).cast(MESSAGE_TYPE)
 
 
+@per_context
 def levels_rule_messages() -> Column:
     return _per_used_level(lambda lvl: _messages(*level_messages(lvl)))
 
 
+@per_context
 def level_quantity_rule_messages() -> Column:
     return _per_used_level(lambda lvl: _messages(*level_quantity_messages(lvl)))
 
 
 def method_rule_messages(methods: list[str]) -> Column:
-    return _per_used_level(lambda lvl: method_messages(lvl, methods))
+    return _method_rule_messages(tuple(methods))
 
 
+@per_context
+def _method_rule_messages(methods: tuple[str, ...]) -> Column:
+    return _per_used_level(lambda lvl: method_messages(lvl, list(methods)))
+
+
+@per_context
 def require_pricing_messages() -> Column:
     none_posted = F.col("v_level_count") == 0
     none_used = ~F.exists(F.col("v_levels"), lambda lvl: lvl["used"])
@@ -284,6 +296,7 @@ def require_pricing_messages() -> Column:
     )
 
 
+@per_context
 def all_messages() -> Column:
     """Every message of an add action, in the order the form reports them."""
     per_level = _per_used_level(
@@ -361,11 +374,11 @@ def validate_dated_prices(forms: DataFrame, vendors: DataFrame) -> DataFrame:
 
 def with_verdict(checked: DataFrame) -> DataFrame:
     """Add ``errors`` (ordered messages), ``error_count`` and ``is_valid`` to validation input."""
+    errors = F.col("_msgs.message")
     return (
         checked.withColumn("_msgs", all_messages())
-        .withColumn("errors", F.transform("_msgs", lambda m: m["message"]))
-        .withColumn("error_count", F.size("errors").cast("int"))
-        .withColumn("is_valid", F.col("error_count") == 0)
+        .select("*", errors.alias("errors"), F.size(errors).cast("int").alias("error_count"),
+                (F.size(errors) == 0).alias("is_valid"))
         .drop("_msgs")
     )
 
