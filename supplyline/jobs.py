@@ -169,3 +169,336 @@ price_promo_pricing = _price("promo_pricing")
 price_quote_pricing = _price("quote_pricing")
 price_tender_pricing = _price("tender_pricing")
 price_core_pricing = _price("core_pricing")
+
+
+# ---------------------------------------------------------------- reports on intake
+
+def read_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Posted form actions with the fixed schema, one row per action, absent fields empty."""
+    from supplyline.sources.submissions import read_submissions as read
+    _utc(spark)
+    return read(spark, root)
+
+
+def rejection_reasons_by_vendor(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import reports
+    forms, vendors = _forms(spark, root)
+    verdicts = validation.with_verdict(validation.validation_input(forms, vendors)).select(
+        "session_id", "seq", F.col("v_vendor").alias("vendor"), "errors")
+    return reports.rejection_reasons_by_vendor(verdicts)
+
+
+def vendor_intake_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import reports
+    forms, vendors = _forms(spark, root)
+    detail = batches.assign_batches_detail(forms, vendors)
+    return reports.vendor_intake_scorecard(detail, batches.exportable_batches(detail), vendors)
+
+
+def pricing_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import reports
+    return reports.pricing_method_mix(pricing(spark, root))
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import reports
+    return reports.approx_price_quantiles(pricing(spark, root))
+
+
+def approx_distinct_skus_by_vendor(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import reports
+    forms, _ = _forms(spark, root)
+    return reports.approx_distinct_skus_by_vendor(forms)
+
+
+def unknown_vendor_activity(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import reports
+    forms, vendors = _forms(spark, root)
+    names = reports.vendor_names(forms, read_table(spark, root, "upload_requests"),
+                                 read_table(spark, root, "asset_offers"), read_table(spark, root, "cleanup_requests"))
+    return reports.unknown_vendor_activity(names, vendors)
+
+
+def current_item_catalog(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import reports
+    forms, vendors = _forms(spark, root)
+    detail = batches.assign_batches_detail(forms, vendors)
+    items = catalog.item_master(catalog.admitted_forms(forms, detail))
+    return reports.current_item_catalog(items, batches.exportable_batches(detail))
+
+
+def interchange_groups(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators.graph import interchange_groups as groups
+    admitted = _admitted(spark, root)
+    return groups(catalog.item_master(admitted), catalog.part_interchange(admitted))
+
+
+def audit_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import reports
+    return reports.audit_vocabularies(catalog.catalog_tables(_admitted(spark, root)))
+
+
+def append_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Append the products admitted by the later half of each session to the catalog of the earlier half.
+
+    The open catalog holds the tables built from actions up to each session's
+    median ``seq``; the rest of the actions are replayed on top of it with
+    the earlier state, and their admitted rows are appended.  The result is the
+    combined Pricing table, which equals the one built in a single pass.
+    """
+    from supplyline.operators.catalog import append_batch as append
+    forms, vendors = _forms(spark, root)
+    return append(forms, vendors)
+
+
+def intake_products(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Whole intake over the tables; outputs go to ``output_root`` (default: a fresh work folder)."""
+    from supplyline.plans.intake import intake_products as run
+    from supplyline.session import new_run_folder
+    forms, vendors = _forms(spark, root)
+    return run(forms, vendors, output_root or new_run_folder(spark, "intake"))
+
+
+def write_catalog(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    from supplyline.session import new_run_folder
+    from supplyline.sources.catalog_store import write_catalog as write
+    return write(catalog.catalog_tables(_admitted(spark, root)), output_root or new_run_folder(spark, "catalog"))
+
+
+def export_workbooks(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    from supplyline.session import new_run_folder
+    from supplyline.sources.catalog_store import export_workbooks as export
+    forms, vendors = _forms(spark, root)
+    detail = batches.assign_batches_detail(forms, vendors)
+    tables = catalog.catalog_tables(catalog.admitted_forms(forms, detail))
+    return export(tables, batches.exportable_batches(detail), output_root or new_run_folder(spark, "workbooks"))
+
+
+# ---------------------------------------------------------------- object store
+
+def _blobs(spark: SparkSession, root: str) -> DataFrame:
+    _utc(spark)
+    return read_table(spark, root, "blob_store")
+
+
+def scan_files(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.sources import store
+    return store.scan_files(_blobs(spark, root))
+
+
+def fingerprint_files(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.sources import store
+    return store.fingerprint_files(_blobs(spark, root))
+
+
+def read_manifests(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.sources import store
+    return store.read_manifests(_blobs(spark, root))
+
+
+def read_markers(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.sources import store
+    return store.read_markers(_blobs(spark, root))
+
+
+def latest_manifest(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.sources import store
+    return store.latest_manifest(_blobs(spark, root))
+
+
+def retain_latest(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.sources import store
+    return store.retain_latest(_blobs(spark, root))
+
+
+def retain_listed(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.sources import store
+    return store.retain_listed(read_table(spark, root, "cleanup_requests"), _blobs(spark, root))
+
+
+def incomplete_landings(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.sources import store
+    return store.incomplete_landings(_blobs(spark, root))
+
+
+def storage_by_vendor_folder(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.sources import store
+    return store.storage_by_vendor_folder(_blobs(spark, root))
+
+
+def duplicate_asset_content(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.sources import store
+    return store.duplicate_asset_content(_blobs(spark, root))
+
+
+def approx_distinct_contents(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.sources import store
+    return store.approx_distinct_contents(_blobs(spark, root))
+
+
+def latest_approved_pricing(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.sources import store
+    return store.latest_approved_pricing(_blobs(spark, root))
+
+
+def delete_files(spark: SparkSession, root: str, enabled: bool = False) -> DataFrame:
+    """Apply the retain-latest and clean-up deletion plans to a working copy of the store.
+
+    The listed blobs are first written to a fresh store folder made by this
+    run; the plans are then applied there (a dry run unless ``enabled``).
+    """
+    import uuid as _uuid
+
+    from supplyline.session import new_run_folder
+    from supplyline.sources import store
+    from supplyline.sources.objects import claim_store, delete_objects, materialize_store
+    blobs = _blobs(spark, root)
+    plan = (store.retain_latest(blobs).select("container", "path")
+            .unionByName(store.retain_listed(read_table(spark, root, "cleanup_requests"), blobs)
+                         .select("container", "path"))
+            .distinct())
+    target = new_run_folder(spark, "store")
+    run_id = _uuid.uuid4().hex
+    claim_store(target, run_id)
+    materialize_store(blobs.join(plan.select("path"), "path", "left_semi"), target).count()
+    return delete_objects(plan, target, run_id, enabled)
+
+
+# ---------------------------------------------------------------- uploads
+
+def _uploads(spark: SparkSession, root: str):
+    _utc(spark)
+    return read_table(spark, root, "upload_requests")
+
+
+def validate_uploads(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import uploads
+    return uploads.validate_uploads(_uploads(spark, root))
+
+
+def classify_vendors(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import uploads
+    return uploads.classify_vendors(_uploads(spark, root), read_table(spark, root, "feed_vendors"))
+
+
+def screen_files(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import uploads
+    return uploads.screen_files(_uploads(spark, root))
+
+
+def route_uploads(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import uploads
+    return uploads.route_uploads(_uploads(spark, root))
+
+
+def path_collisions(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import uploads
+    return uploads.path_collisions(uploads.route_uploads(_uploads(spark, root)))
+
+
+def write_manifests(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Write the manifests of landable vendor submissions; return the rows written."""
+    from supplyline.operators import uploads
+    from supplyline.session import new_run_folder
+    from supplyline.sources.objects import write_objects
+    requests = _uploads(spark, root)
+    checked = uploads.validate_uploads(requests)
+    routes = uploads.route_uploads(requests, checked)
+    plan = uploads.manifest_plan(requests, checked, routes).checkpoint()
+    status = write_objects(plan.select(F.lit("bronze").alias("container"), "path",
+                                       uploads.manifest_payload().alias("payload")),
+                           output_root or new_run_folder(spark, "manifests")).filter(F.col("status") == "written")
+    return plan.join(status.select("path"), "path", "left_semi")
+
+
+def write_markers(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Write the completion markers of landable requests; return the rows written."""
+    from supplyline.operators import uploads
+    from supplyline.session import new_run_folder
+    from supplyline.sources.objects import write_objects
+    requests = _uploads(spark, root)
+    checked = uploads.validate_uploads(requests)
+    routes = uploads.route_uploads(requests, checked)
+    plan = uploads.marker_plan(requests, checked, routes).checkpoint()
+    status = write_objects(plan.select(F.lit("bronze").alias("container"), "path",
+                                       uploads.marker_payload().alias("payload")),
+                           output_root or new_run_folder(spark, "markers")).filter(F.col("status") == "written")
+    return plan.join(status.select("path"), "path", "left_semi")
+
+
+# ---------------------------------------------------------------- assets
+
+def _offers(spark: SparkSession, root: str):
+    _utc(spark)
+    return read_table(spark, root, "asset_offers"), read_table(spark, root, "blob_store")
+
+
+def screen_assets(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import assets
+    return assets.screen_assets(_offers(spark, root)[0])
+
+
+def match_assets(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import assets
+    return assets.match_assets(*_offers(spark, root))
+
+
+def plan_asset_sync(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import assets
+    return assets.plan_asset_sync(*_offers(spark, root))
+
+
+def asset_reuse_by_vendor(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import assets
+    return assets.asset_reuse_by_vendor(*_offers(spark, root))
+
+
+def changed_assets(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import assets
+    return assets.changed_assets(*_offers(spark, root))
+
+
+def sync_browser_assets(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import assets
+    return assets.sync_browser_assets(*_offers(spark, root))
+
+
+def sync_script_bundles(spark: SparkSession, root: str) -> DataFrame:
+    from supplyline.operators import assets
+    return assets.sync_script_bundles(*_offers(spark, root))
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_intake(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Run streaming admission over the forms until caught up; return everything it emitted."""
+    from supplyline.session import new_run_folder
+    from supplyline.sources.tables import table_path
+    from supplyline.streaming.intake_stream import run_stream_intake
+    _utc(spark)
+    work = work or new_run_folder(spark, "stream-intake")
+    run_stream_intake(spark, table_path(root, "product_forms"), read_table(spark, root, "feed_vendors"),
+                      f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
+def stream_rejection_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    from supplyline.session import new_run_folder
+    from supplyline.sources.tables import table_path
+    from supplyline.streaming.intake_stream import run_stream_rejection_counts
+    _utc(spark)
+    work = work or new_run_folder(spark, "stream-rejections")
+    run_stream_rejection_counts(spark, table_path(root, "product_forms"), read_table(spark, root, "feed_vendors"),
+                                f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
+def stream_asset_offers(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    from supplyline.session import new_run_folder
+    from supplyline.sources.tables import table_path
+    from supplyline.streaming.asset_stream import run_stream_asset_offers
+    _utc(spark)
+    work = work or new_run_folder(spark, "stream-offers")
+    run_stream_asset_offers(spark, table_path(root, "asset_offers"), read_table(spark, root, "blob_store"),
+                            f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out").drop("batch_id")
