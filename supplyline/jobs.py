@@ -109,8 +109,11 @@ def exportable_batches(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- catalog tables
 
 def _admitted(spark: SparkSession, root: str) -> DataFrame:
+    """Admitted form rows, written once to the checkpoint folder for the tables built from them."""
+    from supplyline.session import checkpoint_root
     forms, vendors = _forms(spark, root)
-    return catalog.admitted_forms(forms, batches.assign_batches_detail(forms, vendors))
+    checkpoint_root(spark)
+    return catalog.admitted_forms(forms, batches.assign_batches_detail(forms, vendors)).checkpoint()
 
 
 def item_master(spark: SparkSession, root: str) -> DataFrame:
@@ -268,9 +271,12 @@ def write_catalog(spark: SparkSession, root: str, output_root: str | None = None
 def export_workbooks(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     from supplyline.session import new_run_folder
     from supplyline.sources.catalog_store import export_workbooks as export
+    from supplyline.session import checkpoint_root
     forms, vendors = _forms(spark, root)
     detail = batches.assign_batches_detail(forms, vendors)
-    tables = catalog.catalog_tables(catalog.admitted_forms(forms, detail))
+    checkpoint_root(spark)
+    admitted = catalog.admitted_forms(forms, detail).checkpoint()
+    tables = catalog.catalog_tables(admitted)
     return export(tables, batches.exportable_batches(detail), output_root or new_run_folder(spark, "workbooks"))
 
 

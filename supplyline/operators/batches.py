@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplyline.operators.validation import validation_input, with_verdict
-from supplyline.session import ship_package
+from supplyline.session import checkpoint_root, ship_package
 
 # Rows of one session per replay chunk.  Chunks are ranges of ``seq``.
 DEFAULT_CHUNK = 50_000
@@ -76,35 +76,54 @@ REPLAY_SCHEMA = T.StructType([
 ])
 
 
-def _summarise_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("seq")
-    letters = pdf["letter"].to_numpy()
-    ends, closed = [], []
-    for start in range(_STATES):
-        s, n = start, 0
-        for letter in letters:
-            n += CLOSES_BATCH[letter, s]
-            s = NEXT_STATE[letter, s]
-        ends.append(int(s))
-        closed.append(int(n))
-    row = {"session_id": pdf["session_id"].iloc[0], "chunk": int(pdf["chunk"].iloc[0])}
-    row.update({f"end_{s}": ends[s] for s in range(_STATES)})
-    row.update({f"closed_{s}": closed[s] for s in range(_STATES)})
-    return pd.DataFrame([row])
-
-
-def _fold_session(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("chunk")
-    state, closed = 0, 0
-    starts, befores = [], []
-    for row in pdf.itertuples(index=False):
-        starts.append(state)
-        befores.append(closed)
-        closed += int(getattr(row, f"closed_{state}"))
-        state = int(getattr(row, f"end_{state}"))
-    return pd.DataFrame({"session_id": pdf["session_id"].to_numpy(), "chunk": pdf["chunk"].to_numpy(),
-                         "start_state": np.array(starts, dtype=np.int32),
-                         "closed_before": np.array(befores, dtype=np.int64)})
+def _runs(batches, keys: list[str]):
+    """Yield ``(key tuple, frame)`` runs of consecutive equal keys from sorted Arrow batches."""
+    pending = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        if pending is not None:
+            pdf = pd.concat([pending, pdf], ignore_index=True)
+        k = pdf[keys].astype(object).apply(tuple, axis=1).to_numpy()
+        change = np.flatnonzero(np.r_[True, k[1:] != k[:-1]])
+        bounds = list(change) + [len(pdf)]
+        for a, b in zip(bounds[:-2], bounds[1:-1]):
+            yield k[a], pdf.iloc[a:b]
+        pending = pdf.iloc[bounds[-2]:].reset_index(drop=True)
+    if pending is not None and len(pending):
+        yield tuple(pending.loc[0, keys]), pending
+
+
+def _summarise_chunks(batches):
+    """Per (session, chunk), in sorted input: end state and batches closed, for each start state."""
+    out = []
+    for (session_id, chunk), rows in _runs(batches, ["session_id", "chunk"]):
+        letters = rows["letter"].to_numpy()
+        row = {"session_id": session_id, "chunk": int(chunk)}
+        for start in range(_STATES):
+            s, n = start, 0
+            for letter in letters:
+                n += CLOSES_BATCH[letter, s]
+                s = NEXT_STATE[letter, s]
+            row[f"end_{start}"] = int(s)
+            row[f"closed_{start}"] = int(n)
+        out.append(row)
+        if len(out) >= 10_000:
+            yield pd.DataFrame(out, columns=[f.name for f in SUMMARY_SCHEMA.fields])
+            out = []
+    yield pd.DataFrame(out, columns=[f.name for f in SUMMARY_SCHEMA.fields])
+
+
+def _fold_sessions(batches):
+    """Per session, in chunk order: the start state and batches closed before each chunk."""
+    out = []
+    for (session_id,), rows in _runs(batches, ["session_id"]):
+        state, closed = 0, 0
+        for row in rows.itertuples(index=False):
+            out.append((session_id, int(row.chunk), state, closed))
+            closed += int(getattr(row, f"closed_{state}"))
+            state = int(getattr(row, f"end_{state}"))
+    yield pd.DataFrame(out, columns=[f.name for f in START_SCHEMA.fields])
 
 
 _CONTROL = {
@@ -114,22 +133,31 @@ _CONTROL = {
 }
 
 
-def _replay_chunk(rows: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
-    if rows.empty:
-        return pd.DataFrame(columns=[f.name for f in REPLAY_SCHEMA.fields])
-    rows = rows.sort_values("seq")
-    s = int(start["start_state"].iloc[0]) if not start.empty else 0
-    closed = int(start["closed_before"].iloc[0]) if not start.empty else 0
-    batch_no = np.empty(len(rows), dtype=np.int64)
-    control = []
-    for k, letter in enumerate(rows["letter"].to_numpy()):
-        batch_no[k] = closed + 1
-        shut = bool(CLOSES_BATCH[letter, s])
-        control.append(_CONTROL.get((int(letter), shut)))
-        closed += int(shut)
-        s = NEXT_STATE[letter, s]
-    return pd.DataFrame({"session_id": rows["session_id"].to_numpy(), "seq": rows["seq"].to_numpy(),
-                         "batch_no": batch_no, "control": control})
+def _replay_chunks(batches):
+    """Replay every row from its chunk's known start state: batch number and control outcome."""
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        # Rows are sorted by (session, chunk, seq); each carries its chunk's start.
+        key = pdf["session_id"].astype(object) + "\x00" + pdf["chunk"].astype(str)
+        first = np.r_[True, key.to_numpy()[1:] != key.to_numpy()[:-1]]
+        letters = pdf["letter"].to_numpy()
+        starts = pdf["start_state"].to_numpy()
+        befores = pdf["closed_before"].to_numpy()
+        batch_no = np.empty(len(pdf), dtype=np.int64)
+        control = [None] * len(pdf)
+        s = closed = 0
+        for k in range(len(pdf)):
+            if first[k]:
+                s, closed = int(starts[k]), int(befores[k])
+            letter = letters[k]
+            batch_no[k] = closed + 1
+            shut = bool(CLOSES_BATCH[letter, s])
+            control[k] = _CONTROL.get((int(letter), shut))
+            closed += int(shut)
+            s = NEXT_STATE[letter, s]
+        yield pd.DataFrame({"session_id": pdf["session_id"].to_numpy(), "seq": pdf["seq"].to_numpy(),
+                            "batch_no": batch_no, "control": control})
 
 
 def replay_sessions(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK) -> DataFrame:
@@ -137,18 +165,22 @@ def replay_sessions(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK) -> DataF
 
     ``events`` has ``session_id, seq, letter``; the result has ``session_id,
     seq, batch_no, control`` where ``control`` is the outcome of generate,
-    download and reset actions (null for the others).
+    download and reset actions (null for the others).  Three passes: chunk
+    summaries (rows hashed on ``(session, chunk)`` and sorted within their
+    partition), an in-order fold of each session's few summaries, and the
+    replay of each chunk from its start state.  Python sees whole sorted
+    partitions (``mapInPandas``), never one call per group.
     """
     ship_package(events.sparkSession)
     keyed = events.select("session_id", "seq", "letter",
                           F.floor(F.col("seq") / F.lit(chunk_rows)).cast("long").alias("chunk"))
-    summaries = keyed.groupBy("session_id", "chunk").applyInPandas(_summarise_chunk, SUMMARY_SCHEMA)
-    starts = summaries.groupBy("session_id").applyInPandas(_fold_session, START_SCHEMA)
-    return (
-        keyed.groupBy("session_id", "chunk")
-        .cogroup(starts.groupBy("session_id", "chunk"))
-        .applyInPandas(_replay_chunk, REPLAY_SCHEMA)
-    )
+    by_chunk = keyed.repartition("session_id", "chunk").sortWithinPartitions("session_id", "chunk", "seq")
+    summaries = by_chunk.mapInPandas(_summarise_chunks, SUMMARY_SCHEMA)
+    starts = (summaries.repartition("session_id").sortWithinPartitions("session_id", "chunk")
+              .mapInPandas(_fold_sessions, START_SCHEMA))
+    with_start = keyed.join(starts, ["session_id", "chunk"])
+    return (with_start.repartition("session_id", "chunk").sortWithinPartitions("session_id", "chunk", "seq")
+            .mapInPandas(_replay_chunks, REPLAY_SCHEMA))
 
 
 def checked_actions(forms: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -180,9 +212,10 @@ def assign_batches_detail(forms: DataFrame, vendors: DataFrame, chunk_rows: int
     wrong-vendor rows and ``first_seq`` for duplicate-SKU rows.
     """
     # The checked actions feed the replay twice and the admission aggregates
-    # four times; keep them (narrow rows, spilled to disk when large) instead
-    # of validating again for every use.
-    checked = checked_actions(forms, vendors).withColumn("letter", _letter()).persist(StorageLevel.MEMORY_AND_DISK)
+    # four times: write them once to the checkpoint folder (narrow rows) rather
+    # than validating again for every use; this also keeps later plans small.
+    checkpoint_root(forms.sparkSession)
+    checked = checked_actions(forms, vendors).withColumn("letter", _letter()).checkpoint()
     replay = replay_sessions(checked.select("session_id", "seq", "letter"), chunk_rows)
     rows = checked.join(replay, ["session_id", "seq"]).persist(StorageLevel.MEMORY_AND_DISK)
 

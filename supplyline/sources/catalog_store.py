@@ -25,9 +25,10 @@ from supplyline.sources.objects import filesystem
 
 
 def table_columns(sheet: str) -> list[str]:
-    """Stored column order: keys, then the sheet columns (``Vendor`` is the partition)."""
+    """Stored column order: keys, ``Vendor`` (the partition column), then the sheet columns."""
     keys = ["session_id", "seq", "batch_no"] + ([] if sheet == "Item_Master" else ["pos"])
-    return keys + sheet_columns(sheet)
+    cols = sheet_columns(sheet)
+    return keys + (cols if "Vendor" in cols else ["Vendor"] + cols)
 
 
 def write_catalog(tables: dict[str, DataFrame], root: str) -> DataFrame:

@@ -52,3 +52,21 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
         if problems:
             raise SchemaMismatch(f"{path}: " + "; ".join(problems))
     return spark.read.schema(schema).parquet(path)
+
+
+def stream_reader(spark: SparkSession, name: str, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of table ``name`` from ``path`` with its declared schema.
+
+    ``path`` is a folder that receives parquet files, or a single parquet file
+    (then its folder is watched for files of that name only).
+    """
+    import os
+
+    reader = spark.readStream.schema(TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in path and os.path.isfile(local):
+        folder, base = os.path.split(local.rstrip("/"))
+        return reader.option("pathGlobFilter", base).parquet(folder)
+    return reader.parquet(path)

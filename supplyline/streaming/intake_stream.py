@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from supplyline.operators.validation import validation_input, with_verdict
 from supplyline.session import ship_package
-from supplyline.sources.schemas import PRODUCT_FORMS
+from supplyline.sources.tables import stream_reader
 
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("session_id", T.StringType()), T.StructField("seq", T.LongType()),
@@ -104,10 +104,7 @@ def admission_stream(forms: DataFrame, vendors: DataFrame, idle_timeout: str | N
 def run_stream_intake(spark: SparkSession, forms_path: str, vendors: DataFrame, sink: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, idle_timeout: str | None = None) -> None:
     """Process every available form file into ``sink`` (parquet, append) and stop."""
-    reader = spark.readStream.schema(PRODUCT_FORMS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = admission_stream(reader.parquet(forms_path), vendors, idle_timeout)
+    stream = admission_stream(stream_reader(spark, "product_forms", forms_path, max_files_per_trigger), vendors, idle_timeout)
     q = (stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
          .outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
@@ -129,10 +126,7 @@ def run_stream_rejection_counts(spark: SparkSession, forms_path: str, vendors: D
     The aggregate state lives in the checkpoint; each micro-batch rewrites the
     complete result, so a restart resumes the counts without double counting.
     """
-    reader = spark.readStream.schema(PRODUCT_FORMS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = rejection_counts_stream(reader.parquet(forms_path), vendors)
+    counts = rejection_counts_stream(stream_reader(spark, "product_forms", forms_path, max_files_per_trigger), vendors)
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sink)

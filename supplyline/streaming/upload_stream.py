@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 
 from supplyline.operators.uploads import route_uploads
 from supplyline.plans.landing import land_requests
-from supplyline.sources.schemas import UPLOAD_REQUESTS
+from supplyline.sources.tables import stream_reader
 
 
 def run_stream_uploads(spark: SparkSession, requests_path: str, source_root: str, target_root: str, sink: str,
                        checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    reader = spark.readStream.schema(UPLOAD_REQUESTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    requests = reader.parquet(requests_path).dropDuplicates(["upload_id"])
+    requests = stream_reader(spark, "upload_requests", requests_path, max_files_per_trigger).dropDuplicates(["upload_id"])
     routes_table = f"{sink}/_routes"
 
     def land(batch: DataFrame, batch_id: int) -> None:
