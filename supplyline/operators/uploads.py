@@ -222,3 +222,58 @@ def marker_payload() -> Column:
                                              "uploaded_at", "action_required"))).otherwise(
         F.to_json(F.struct("submission_type", "vendor", "vendor_type", "uploaded_files", "raw_vendor_path",
                            "uploaded_at", "next_step")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+VALIDATE_UPLOADS_SQL = """
+WITH f AS (
+  SELECT upload_id, submission_type, vendor_name, vendor_type, assets_ready,
+         len(list_filter(coalesce(files, []), lambda x: x.role = 'approved_pricing_file' AND coalesce(x.filename, '') <> '')) > 0 AS has_review,
+         len(list_filter(coalesce(files, []), lambda x: x.role = 'product_file' AND coalesce(x.filename, '') <> '')) > 0 AS has_product,
+         len(list_filter(coalesce(files, []), lambda x: x.role = 'pricing_file' AND coalesce(x.filename, '') <> '')) > 0 AS has_pricing,
+         len(list_filter(coalesce(files, []), lambda x: x.role = 'non_opticat_file' AND coalesce(x.filename, '') <> '')) > 0 AS has_unified
+  FROM upload_requests
+), r AS (
+  SELECT upload_id,
+         CASE WHEN submission_type = 'pricing_review' THEN 'pricing_review' ELSE 'vendor_submission' END AS kind,
+         CASE
+           WHEN submission_type = 'pricing_review' THEN
+             CASE WHEN vendor_name IS NULL OR vendor_name = '' OR NOT has_review THEN 'review_incomplete' END
+           WHEN assets_ready = false THEN 'assets_pending'
+           WHEN vendor_type = 'opticat' THEN CASE WHEN NOT (has_product AND has_pricing) THEN 'feed_pair_missing' END
+           WHEN vendor_type = 'non-opticat' THEN CASE WHEN NOT has_unified THEN 'unified_missing' END
+           ELSE 'unknown_type'
+         END AS rejection
+  FROM f
+)
+SELECT upload_id, kind, rejection,
+       CASE rejection
+         WHEN 'review_incomplete' THEN 'Vendor and pricing file are required.'
+         WHEN 'assets_pending' THEN 'Please upload assets successfully before submitting.'
+         WHEN 'feed_pair_missing' THEN 'XML and Pricing XLSX are required for OptiCat vendors.'
+         WHEN 'unified_missing' THEN 'A unified XLSX file is required for Non-OptiCat vendors.'
+         WHEN 'unknown_type' THEN 'Unknown vendor type.'
+       END AS message
+FROM r
+"""
+
+CLASSIFY_VENDORS_SQL = """
+SELECT u.upload_id, u.vendor_name, v.feed_type, v.feed_type IS NOT NULL AS known,
+       coalesce(v.feed_type IS NOT NULL AND u.vendor_type = v.feed_type, false) AS type_matches
+FROM upload_requests u LEFT JOIN feed_vendors v ON u.vendor_name = v.vendor
+"""
+
+SCREEN_FILES_SQL = """
+WITH e AS (
+  SELECT upload_id, unnest(generate_series(0, len(files) - 1)) AS pos, files
+  FROM upload_requests WHERE files IS NOT NULL AND len(files) > 0
+), f AS (
+  SELECT upload_id, pos::INTEGER AS pos, files[pos + 1].role AS role, coalesce(files[pos + 1].filename, '') AS filename
+  FROM e
+)
+SELECT upload_id, pos, role, filename,
+       CASE WHEN contains(filename, '.') THEN lower(regexp_extract(filename, '\\.([^.]*)$', 1)) ELSE '' END AS extension,
+       contains(filename, '.') AND lower(regexp_extract(filename, '\\.([^.]*)$', 1)) IN ('xml', 'xlsx') AS allowed
+FROM f
+"""

@@ -250,3 +250,73 @@ def latest_approved_pricing(blobs: DataFrame) -> DataFrame:
     return latest.join(content, "path").select(
         "vendor", "path", F.regexp_extract("path", APPROVED_PATH, 2).alias("ts"), "files",
         F.col("length").alias("size"), sha256_hex(F.col("content")).alias("sha256"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+SCAN_FILES_SQL = """
+SELECT container, path,
+       CASE WHEN regexp_matches(path, '^(raw|approved)/vendor=')
+            THEN split_part(regexp_extract(path, '^(?:raw|approved)/vendor=(.*)$', 1), '/', 1) END AS vendor,
+       CASE WHEN regexp_matches(path, '^(raw|approved)/vendor=[^/]*/')
+            THEN split_part(regexp_extract(path, '^(?:raw|approved)/vendor=[^/]*/(.*)$', 1), '/', 1) END AS folder,
+       length AS size, modified
+FROM blob_store
+"""
+
+FINGERPRINT_FILES_SQL = """
+SELECT container, path, length AS size, sha256(content) AS sha256 FROM blob_store
+"""
+
+RETAIN_LATEST_SQL = """
+WITH a AS (
+  SELECT container, regexp_extract(path, '^raw/vendor=([^/]*)/', 1) AS vendor, path
+  FROM blob_store WHERE regexp_matches(path, '^raw/vendor=[^/]*/assets/')
+)
+SELECT container, vendor, path FROM a
+WHERE path <> (SELECT max(b.path) FROM a b WHERE b.vendor = a.vendor)
+"""
+
+RETAIN_LISTED_SQL = """
+SELECT r.request_id, b.container, r.vendor, b.path
+FROM cleanup_requests r JOIN blob_store b
+  ON starts_with(b.path, 'raw/vendor=' || r.vendor || '/assets/')
+WHERE r.vendor IS NOT NULL AND r.vendor <> ''
+  AND NOT coalesce(list_contains(r.keep_blob_paths, b.path), false)
+"""
+
+STORAGE_BY_VENDOR_FOLDER_SQL = """
+WITH s AS (
+  SELECT container,
+         CASE WHEN regexp_matches(path, '^(raw|approved)/vendor=')
+              THEN split_part(regexp_extract(path, '^(?:raw|approved)/vendor=(.*)$', 1), '/', 1) END AS vendor,
+         CASE WHEN regexp_matches(path, '^(raw|approved)/vendor=[^/]*/')
+              THEN split_part(regexp_extract(path, '^(?:raw|approved)/vendor=[^/]*/(.*)$', 1), '/', 1) END AS folder,
+         length, modified, sha256(content) AS sha
+  FROM blob_store
+)
+SELECT container, vendor, folder, count(*) AS files, sum(length) AS bytes,
+       count(DISTINCT sha) AS distinct_contents, min(modified) AS oldest, max(modified) AS newest
+FROM s GROUP BY ALL
+"""
+
+DUPLICATE_ASSET_CONTENT_SQL = """
+WITH a AS (
+  SELECT regexp_extract(path, '^raw/vendor=([^/]*)/', 1) AS vendor, path, length, sha256(content) AS sha256
+  FROM blob_store WHERE regexp_matches(path, '^raw/vendor=[^/]*/assets/')
+)
+SELECT vendor, sha256, count(*) AS copies, (count(*) - 1) * max(length) AS bytes_reclaimable,
+       max(path) AS keep_path, list_sort(list(path)) AS paths
+FROM a GROUP BY vendor, sha256 HAVING count(*) >= 2
+"""
+
+LATEST_APPROVED_PRICING_SQL = """
+WITH a AS (
+  SELECT regexp_extract(path, '^approved/vendor=([^/]*)/pricing/', 1) AS vendor, path, length, content
+  FROM blob_store
+  WHERE container = 'silver' AND regexp_matches(path, '^approved/vendor=[^/]*/pricing/[^/]*_pricing\\.xlsx$')
+), l AS (SELECT vendor, max(path) AS path, count(*) AS files FROM a GROUP BY vendor)
+SELECT l.vendor, l.path, regexp_extract(l.path, '/pricing/([^/]*)_pricing\\.xlsx$', 1) AS ts, l.files,
+       a.length AS size, sha256(a.content) AS sha256
+FROM l JOIN a ON a.path = l.path
+"""
