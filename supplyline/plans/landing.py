@@ -40,18 +40,15 @@ def land_requests(requests: DataFrame, source_root: str, target_root: str,
     checkpoint_root(requests.sparkSession)
     checked, routes, manifests, markers = landing_plan(requests)
     routes = routes.checkpoint()
-    copies = copy_objects(routes.filter(F.col("path").isNotNull()), source_root, target_root)
-    copies = routes.filter(F.col("path").isNotNull()).select("upload_id", "container", "path").join(
-        copies, ["container", "path"]).checkpoint()
+    copies = copy_objects(routes.filter(F.col("path").isNotNull()), source_root, target_root,
+                          carry=["upload_id"]).checkpoint()
     files_ok = copies.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("files"), F.min((F.col("status") == "copied").cast("int")).alias("_ok"))
 
     manifest_rows = manifests.join(files_ok.filter(F.col("_ok") == 1).select("upload_id"), "upload_id")
     written_manifests = write_objects(
         manifest_rows.select("upload_id", F.lit("bronze").alias("container"), "path",
-                             U.manifest_payload().alias("payload")), target_root)
-    written_manifests = manifest_rows.select("upload_id", F.lit("bronze").alias("container"), "path").join(
-        written_manifests, ["container", "path"]).checkpoint()
+                             U.manifest_payload().alias("payload")), target_root, carry=["upload_id"]).checkpoint()
 
     kinds = checked.select("upload_id", "kind")
     ready = (files_ok.filter(F.col("_ok") == 1).select("upload_id").join(kinds, "upload_id")
@@ -60,9 +57,7 @@ def land_requests(requests: DataFrame, source_root: str, target_root: str,
     marker_rows = markers.join(ready, "upload_id")
     written_markers = write_objects(
         marker_rows.select("upload_id", F.lit("bronze").alias("container"), "path",
-                           U.marker_payload().alias("payload")), target_root)
-    written_markers = marker_rows.select("upload_id", F.lit("bronze").alias("container"), "path").join(
-        written_markers, ["container", "path"]).checkpoint()
+                           U.marker_payload().alias("payload")), target_root, carry=["upload_id"]).checkpoint()
 
     collisions_from = all_routes if all_routes is not None else routes
     collide_counts = (collisions_from.filter(F.col("path").isNotNull()).groupBy("container", "path")
@@ -103,8 +98,8 @@ def land_files(requests: DataFrame, source_root: str, target_root: str) -> DataF
     """Copy each routed, unrefused file to its target; one status row per file."""
     routes = U.route_uploads(requests)
     plan = routes.filter(F.col("path").isNotNull())
-    status = copy_objects(plan, source_root, target_root)
-    return plan.select("upload_id", "role", "source_path", "container", "path").join(status, ["container", "path"])
+    status = copy_objects(plan, source_root, target_root, carry=["upload_id", "role", "source_path"])
+    return status.select("upload_id", "role", "source_path", "container", "path", "status", "error")
 
 
 def resume_landing(requests: DataFrame, store_listing: DataFrame, source_root: str, target_root: str) -> DataFrame:

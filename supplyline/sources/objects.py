@@ -54,9 +54,19 @@ def _put(fs, location: str, data: bytes) -> None:
     fs.move(tmp, location)
 
 
-def write_objects(plan: DataFrame, root: str) -> DataFrame:
-    """Write ``payload`` (string or binary) of each ``(container, path)`` row; one status per row."""
+def _with_carry(carry: list[str], plan: DataFrame) -> T.StructType:
+    fields = [plan.schema[c] for c in carry]
+    return T.StructType(fields + list(STATUS_SCHEMA.fields))
+
+
+def write_objects(plan: DataFrame, root: str, carry: list[str] | None = None) -> DataFrame:
+    """Write ``payload`` (string or binary) of each ``(container, path)`` row; one status per row.
+
+    Columns named in ``carry`` (such as a request id) are passed through to the
+    status rows, so two plan rows aiming at the same object each get their own.
+    """
     ship_package(plan.sparkSession)
+    carry = carry or []
 
     def run(batches):
         fs, base = filesystem(root)
@@ -73,14 +83,17 @@ def write_objects(plan: DataFrame, root: str) -> DataFrame:
                 except Exception as exc:  # reported per object, the job goes on
                     status.append("failed")
                     errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"container": pdf["container"], "path": pdf["path"], "status": status, "error": errors})
+            out = {c: pdf[c] for c in carry}
+            out.update({"container": pdf["container"], "path": pdf["path"], "status": status, "error": errors})
+            yield pd.DataFrame(out)
 
-    return plan.select("container", "path", "payload").mapInPandas(run, STATUS_SCHEMA)
+    return plan.select(*carry, "container", "path", "payload").mapInPandas(run, _with_carry(carry, plan))
 
 
-def copy_objects(plan: DataFrame, source_root: str, root: str) -> DataFrame:
+def copy_objects(plan: DataFrame, source_root: str, root: str, carry: list[str] | None = None) -> DataFrame:
     """Copy ``source_root/source_path`` to ``root/container/path`` for each row, overwriting."""
     ship_package(plan.sparkSession)
+    carry = carry or []
 
     def run(batches):
         import pyarrow.fs as pafs
@@ -116,9 +129,11 @@ def copy_objects(plan: DataFrame, source_root: str, root: str) -> DataFrame:
                 except Exception as exc:  # reported per object, the job goes on
                     status.append("failed")
                     errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"container": pdf["container"], "path": pdf["path"], "status": status, "error": errors})
+            out = {c: pdf[c] for c in carry}
+            out.update({"container": pdf["container"], "path": pdf["path"], "status": status, "error": errors})
+            yield pd.DataFrame(out)
 
-    return plan.select("source_path", "container", "path").mapInPandas(run, STATUS_SCHEMA)
+    return plan.select(*carry, "source_path", "container", "path").mapInPandas(run, _with_carry(carry, plan))
 
 
 RUN_TOKEN = ".supplyline-run"
