@@ -187,7 +187,7 @@ def rejection_reasons_by_vendor(spark: SparkSession, root: str) -> DataFrame:
     from supplyline.operators import reports
     forms, vendors = _forms(spark, root)
     verdicts = validation.with_verdict(validation.validation_input(forms, vendors)).select(
-        "session_id", "seq", F.col("v_vendor").alias("vendor"), "errors")
+        "session_id", "seq", F.col("v_vendor").alias("vendor"), "errors").dropDuplicates(["session_id", "seq"])
     return reports.rejection_reasons_by_vendor(verdicts)
 
 

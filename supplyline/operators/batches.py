@@ -103,7 +103,7 @@ def _summarise_chunks(batches):
         for start in range(_STATES):
             s, n = start, 0
             for letter in letters:
-                n += CLOSES_BATCH[letter, s]
+                n += int(CLOSES_BATCH[letter, s])
                 s = NEXT_STATE[letter, s]
             row[f"end_{start}"] = int(s)
             row[f"closed_{start}"] = int(n)
@@ -190,7 +190,8 @@ def checked_actions(forms: DataFrame, vendors: DataFrame) -> DataFrame:
     """
     checked = with_verdict(validation_input(forms, vendors, adds_only=False))
     return checked.select("session_id", "seq", "ts", "action", "is_valid", "errors",
-                          F.col("v_vendor").alias("vendor"), F.col("v_sku").alias("sku"))
+                          F.col("v_vendor").alias("vendor"), F.col("v_sku").alias("sku")
+                          ).dropDuplicates(["session_id", "seq"])
 
 
 def _letter():

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from supplyline.functions.text import format_fixed4, is_numeric, parse_number, strip
 from supplyline.functions.vocab import PRICING_METHOD_LABELS
 from supplyline.operators.batches import assign_batches_detail
-from supplyline.operators.forms import distinct_actions, levels_column, zip_to_shortest
+from supplyline.operators.forms import levels_column, zip_to_shortest
+from supplyline.operators.joins import broadcast_if_small
 from supplyline.sources.schemas import EHC_REGIONS, LEVEL_FIELDS, PRODUCT_SCALARS
 
 # Sheet headers of the item master, one per product scalar.
@@ -94,10 +95,17 @@ KEY_COLUMNS = ["session_id", "seq", "batch_no"]
 # ---------------------------------------------------------------- admitted rows
 
 def admitted_forms(forms: DataFrame, detail: DataFrame) -> DataFrame:
-    """Distinct form rows of admitted actions, with ``batch_no``, ``Vendor`` and ``SKU``."""
+    """Form rows of admitted actions, with ``batch_no``, ``Vendor`` and ``SKU``.
+
+    The admitted keys are broadcast when their count is within the broadcast
+    limit, so the wide form rows stay where they are; beyond it the join
+    shuffles.  A repeated delivery of an admitted action appears once per
+    copy here; the table builders drop the identical copies on their own
+    (narrow) keys.
+    """
     admitted = detail.filter(F.col("outcome") == "admitted").select("session_id", "seq", "batch_no")
     return (
-        distinct_actions(forms).join(admitted, ["session_id", "seq"])
+        forms.join(broadcast_if_small(admitted), ["session_id", "seq"])
         .withColumn("Vendor", strip("vendor_name"))
         .withColumn("SKU", strip("sku"))
     )
@@ -114,7 +122,7 @@ def item_master(admitted: DataFrame) -> DataFrame:
     return admitted.select(
         *KEY_COLUMNS,
         *[strip(c).alias(column_name(h)) for c, h in zip(PRODUCT_SCALARS, ITEM_MASTER_HEADERS)],
-    )
+    ).dropDuplicates(["session_id", "seq"])
 
 
 def child_table(admitted: DataFrame, sheet: str) -> DataFrame:
@@ -135,7 +143,7 @@ def child_table(admitted: DataFrame, sheet: str) -> DataFrame:
     return rows.select(
         *KEY_COLUMNS, "Vendor", F.col("_p.pos").cast("int").alias("pos"), "SKU",
         *[strip(F.col("_p")[f"v{k}"]).alias(n) for k, n in enumerate(names)],
-    )
+    ).dropDuplicates(["session_id", "seq", "pos"])
 
 
 def descriptions(admitted: DataFrame) -> DataFrame:
@@ -169,7 +177,7 @@ def pricing_levels(admitted: DataFrame) -> DataFrame:
     return rows.select(
         *KEY_COLUMNS, "Vendor", F.col("_l.pos").cast("int").alias("pos"), "SKU",
         *[F.col("_l")[f[len("level_"):]].alias(f) for f in LEVEL_FIELDS],
-    )
+    ).dropDuplicates(["session_id", "seq", "pos"])
 
 
 def method_label(method: Column) -> Column:
@@ -297,7 +305,7 @@ def batch_summary(admitted: DataFrame) -> DataFrame:
         F.col("SKU").alias("sku"), F.col("Vendor").alias("vendor_name"),
         strip("product_status").alias("product_status"),
         F.array_join(F.array_sort(F.array_distinct(labels)), ", ").alias("pricing_method"),
-    )
+    ).dropDuplicates(["session_id", "seq"])
 
 
 def catalog_tables(admitted: DataFrame) -> dict[str, DataFrame]:

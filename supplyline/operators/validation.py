@@ -21,7 +21,7 @@ from supplyline.functions.vocab import (
     QUANTITY_UNITS,
 )
 from supplyline.operators.joins import broadcast_if_small
-from supplyline.operators.forms import add_actions, distinct_actions, level_count, levels_column, zip_to_shortest
+from supplyline.operators.forms import level_count, levels_column, zip_to_shortest
 from supplyline.sources.schemas import EHC_REGIONS
 
 MESSAGE_TYPE = "array<struct<level:int,message:string>>"
@@ -46,12 +46,15 @@ def _messages(*items: Column) -> Column:
 # ---------------------------------------------------------------- inputs
 
 def validation_input(forms: DataFrame, vendors: DataFrame, adds_only: bool = True) -> DataFrame:
-    """Distinct add actions (or all distinct actions) with the fields the rules read.
+    """Add actions (or all actions) with the fields the rules read.
 
-    ``v_vendor_known`` comes from a join with the roster; the roster is small
-    and broadcast after its size is checked.
+    Repeated deliveries are identical copies and are NOT removed here: the
+    rules run on every row where it is stored and the (narrow) results are
+    de-duplicated on ``(session_id, seq)`` afterwards, so the wide form rows
+    with their 81 lists are never shuffled.  ``v_vendor_known`` comes from a
+    join with the roster, broadcast after its size is checked.
     """
-    adds = add_actions(forms) if adds_only else distinct_actions(forms)
+    adds = forms.filter(F.col("action") == "add") if adds_only else forms
     roster = broadcast_if_small(vendors.select(F.col("vendor").alias("_roster_vendor")).distinct())
     base = adds.select(
         "session_id", "seq", "ts", F.coalesce("action", F.lit("")).alias("action"),
@@ -314,9 +317,10 @@ def all_messages() -> Column:
 # ---------------------------------------------------------------- jobs
 
 def explode_messages(df: DataFrame, messages: Column) -> DataFrame:
-    """One row per message: ``session_id, seq, level, ordinal, message``."""
+    """One row per message: ``session_id, seq, level, ordinal, message`` (repeated deliveries once)."""
+    narrow = df.select("session_id", "seq", messages.alias("_msgs")).dropDuplicates(["session_id", "seq"])
     return (
-        df.select("session_id", "seq", F.posexplode(messages).alias("_i", "_m"))
+        narrow.select("session_id", "seq", F.posexplode("_msgs").alias("_i", "_m"))
         .select("session_id", "seq", F.col("_m.level").alias("level"),
                 (F.col("_i") + 1).cast("int").alias("ordinal"), F.col("_m.message").alias("message"))
     )
@@ -390,4 +394,4 @@ def validate_products(forms: DataFrame, vendors: DataFrame) -> DataFrame:
     are the quarantine record.
     """
     return with_verdict(validation_input(forms, vendors)).select(
-        "session_id", "seq", "is_valid", "errors", "error_count")
+        "session_id", "seq", "is_valid", "errors", "error_count").dropDuplicates(["session_id", "seq"])

@@ -133,7 +133,8 @@ def copy_objects(plan: DataFrame, source_root: str, root: str, carry: list[str]
             out.update({"container": pdf["container"], "path": pdf["path"], "status": status, "error": errors})
             yield pd.DataFrame(out)
 
-    return plan.select(*carry, "source_path", "container", "path").mapInPandas(run, _with_carry(carry, plan))
+    cols = carry + [c for c in ("source_path", "container", "path") if c not in carry]
+    return plan.select(*cols).mapInPandas(run, _with_carry(carry, plan))
 
 
 RUN_TOKEN = ".supplyline-run"

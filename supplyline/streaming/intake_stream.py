@@ -87,9 +87,9 @@ def _admit(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
 def admission_stream(forms: DataFrame, vendors: DataFrame, idle_timeout: str | None = None) -> DataFrame:
     """The streaming admission: one output row per new distinct action."""
     ship_package(forms.sparkSession)
-    distinct = forms.dropDuplicates(["session_id", "seq"])
-    checked = with_verdict(validation_input(distinct, vendors, adds_only=False)).select(
-        "session_id", "seq", "action", "is_valid", F.col("v_vendor").alias("vendor"), F.col("v_sku").alias("sku"))
+    checked = with_verdict(validation_input(forms, vendors, adds_only=False)).select(
+        "session_id", "seq", "action", "is_valid", F.col("v_vendor").alias("vendor"), F.col("v_sku").alias("sku")
+    ).dropDuplicates(["session_id", "seq"])
     timeout = GroupStateTimeout.ProcessingTimeTimeout if idle_timeout else GroupStateTimeout.NoTimeout
 
     def fn(key, pdfs, state):
@@ -112,8 +112,8 @@ def run_stream_intake(spark: SparkSession, forms_path: str, vendors: DataFrame,
 
 def rejection_counts_stream(forms: DataFrame, vendors: DataFrame) -> DataFrame:
     """Adds and rejected adds per vendor and UTC hour of ``ts``, as a streaming aggregate."""
-    distinct = forms.dropDuplicates(["session_id", "seq"])
-    checked = with_verdict(validation_input(distinct, vendors, adds_only=True))
+    checked = with_verdict(validation_input(forms, vendors, adds_only=True)).select(
+        "session_id", "seq", "ts", "v_vendor", "is_valid").dropDuplicates(["session_id", "seq"])
     return (checked.groupBy(F.col("v_vendor").alias("vendor"), F.window("ts", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("adds"), F.sum((~F.col("is_valid")).cast("long")).alias("rejected"))
             .select("vendor", F.col("w.start").alias("window_start"), "adds", "rejected"))

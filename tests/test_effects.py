@@ -11,7 +11,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from forms import frames
 from supplyline.operators import assets, batches, catalog
 from supplyline.sources.schemas import ASSET_OFFERS, BLOB_STORE, UPLOAD_REQUESTS
 from supplyline.sources.tables import read_table
@@ -227,7 +226,8 @@ def test_stream_rejection_counts_equal_batch(spark, odd, scratch):
     sink = os.path.join(scratch, "sink")
     run_stream_rejection_counts(spark, inbox, vendors, sink, os.path.join(scratch, "ckpt"), max_files_per_trigger=1)
     got = spark.read.parquet(sink)
-    checked = with_verdict(validation_input(read_table(spark, odd, "product_forms"), vendors))
+    checked = with_verdict(validation_input(read_table(spark, odd, "product_forms"), vendors)).select(
+        "session_id", "seq", "ts", "v_vendor", "is_valid").dropDuplicates(["session_id", "seq"])
     want = (checked.groupBy(F.col("v_vendor").alias("vendor"), F.date_trunc("hour", "ts").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("adds"), F.sum((~F.col("is_valid")).cast("long")).alias("rejected")))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
