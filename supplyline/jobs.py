@@ -108,12 +108,15 @@ def exportable_batches(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- catalog tables
 
-def _admitted(spark: SparkSession, root: str) -> DataFrame:
-    """Admitted form rows, written once to the checkpoint folder for the tables built from them."""
+def _admitted(spark: SparkSession, root: str, shared: bool = False) -> DataFrame:
+    """Admitted form rows; ``shared`` writes them once to the checkpoint folder for several tables."""
     from supplyline.session import checkpoint_root
     forms, vendors = _forms(spark, root)
-    checkpoint_root(spark)
-    return catalog.admitted_forms(forms, batches.assign_batches_detail(forms, vendors)).checkpoint()
+    admitted = catalog.admitted_forms(forms, batches.assign_batches_detail(forms, vendors))
+    if shared:
+        checkpoint_root(spark)
+        return admitted.checkpoint()
+    return admitted
 
 
 def item_master(spark: SparkSession, root: str) -> DataFrame:
@@ -232,13 +235,13 @@ def current_item_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def interchange_groups(spark: SparkSession, root: str) -> DataFrame:
     from supplyline.operators.graph import interchange_groups as groups
-    admitted = _admitted(spark, root)
+    admitted = _admitted(spark, root, shared=True)
     return groups(catalog.item_master(admitted), catalog.part_interchange(admitted))
 
 
 def audit_vocabularies(spark: SparkSession, root: str) -> DataFrame:
     from supplyline.operators import reports
-    return reports.audit_vocabularies(catalog.catalog_tables(_admitted(spark, root)))
+    return reports.audit_vocabularies(catalog.catalog_tables(_admitted(spark, root, shared=True)))
 
 
 def append_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -265,7 +268,7 @@ def intake_products(spark: SparkSession, root: str, output_root: str | None = No
 def write_catalog(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     from supplyline.session import new_run_folder
     from supplyline.sources.catalog_store import write_catalog as write
-    return write(catalog.catalog_tables(_admitted(spark, root)), output_root or new_run_folder(spark, "catalog"))
+    return write(catalog.catalog_tables(_admitted(spark, root, shared=True)), output_root or new_run_folder(spark, "catalog"))
 
 
 def export_workbooks(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:

@@ -45,6 +45,23 @@ def _messages(*items: Column) -> Column:
 
 # ---------------------------------------------------------------- inputs
 
+def spread(forms: DataFrame) -> DataFrame:
+    """Hash-distribute form rows on ``(session_id, seq)`` when the scan has fewer tasks than cores.
+
+    Validation is CPU-heavy per row.  A large table arrives in many splits and
+    is left alone; a table stored in a few large row groups would otherwise be
+    validated by a few tasks.  Hashing on the key also places repeated
+    deliveries together, so the later de-duplication needs no second shuffle.
+    """
+    if forms.isStreaming:
+        return forms
+    cores = forms.sparkSession.sparkContext.defaultParallelism
+    if forms.rdd.getNumPartitions() < cores:
+        return forms.repartition(max(cores, int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))),
+                                 "session_id", "seq")
+    return forms
+
+
 def validation_input(forms: DataFrame, vendors: DataFrame, adds_only: bool = True) -> DataFrame:
     """Add actions (or all actions) with the fields the rules read.
 
@@ -54,7 +71,7 @@ def validation_input(forms: DataFrame, vendors: DataFrame, adds_only: bool = Tru
     with their 81 lists are never shuffled.  ``v_vendor_known`` comes from a
     join with the roster, broadcast after its size is checked.
     """
-    adds = forms.filter(F.col("action") == "add") if adds_only else forms
+    adds = spread(forms.filter(F.col("action") == "add") if adds_only else forms)
     roster = broadcast_if_small(vendors.select(F.col("vendor").alias("_roster_vendor")).distinct())
     base = adds.select(
         "session_id", "seq", "ts", F.coalesce("action", F.lit("")).alias("action"),
