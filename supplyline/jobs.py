@@ -417,7 +417,7 @@ def write_manifests(spark: SparkSession, root: str, output_root: str | None = No
     status = write_objects(plan.select(F.lit("bronze").alias("container"), "path",
                                        uploads.manifest_payload().alias("payload")),
                            output_root or new_run_folder(spark, "manifests")).filter(F.col("status") == "written")
-    return plan.join(status.select("path"), "path", "left_semi")
+    return plan.join(status.select("path"), "path", "left_semi").select(*plan.columns)
 
 
 def write_markers(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
@@ -432,7 +432,7 @@ def write_markers(spark: SparkSession, root: str, output_root: str | None = None
     status = write_objects(plan.select(F.lit("bronze").alias("container"), "path",
                                        uploads.marker_payload().alias("payload")),
                            output_root or new_run_folder(spark, "markers")).filter(F.col("status") == "written")
-    return plan.join(status.select("path"), "path", "left_semi")
+    return plan.join(status.select("path"), "path", "left_semi").select(*plan.columns)
 
 
 # ---------------------------------------------------------------- assets
