@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from supplyline.functions.runs import key_runs
 from supplyline.operators.validation import validation_input, with_verdict
 from supplyline.session import checkpoint_root, ship_package
 
@@ -76,28 +77,10 @@ REPLAY_SCHEMA = T.StructType([
 ])
 
 
-def _runs(batches, keys: list[str]):
-    """Yield ``(key tuple, frame)`` runs of consecutive equal keys from sorted Arrow batches."""
-    pending = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        if pending is not None:
-            pdf = pd.concat([pending, pdf], ignore_index=True)
-        k = pdf[keys].astype(object).apply(tuple, axis=1).to_numpy()
-        change = np.flatnonzero(np.r_[True, k[1:] != k[:-1]])
-        bounds = list(change) + [len(pdf)]
-        for a, b in zip(bounds[:-2], bounds[1:-1]):
-            yield k[a], pdf.iloc[a:b]
-        pending = pdf.iloc[bounds[-2]:].reset_index(drop=True)
-    if pending is not None and len(pending):
-        yield tuple(pending.loc[0, keys]), pending
-
-
 def _summarise_chunks(batches):
     """Per (session, chunk), in sorted input: end state and batches closed, for each start state."""
     out = []
-    for (session_id, chunk), rows in _runs(batches, ["session_id", "chunk"]):
+    for (session_id, chunk), rows in key_runs(batches, ["session_id", "chunk"]):
         letters = rows["letter"].to_numpy()
         row = {"session_id": session_id, "chunk": int(chunk)}
         for start in range(_STATES):
@@ -117,7 +100,7 @@ def _summarise_chunks(batches):
 def _fold_sessions(batches):
     """Per session, in chunk order: the start state and batches closed before each chunk."""
     out = []
-    for (session_id,), rows in _runs(batches, ["session_id"]):
+    for (session_id,), rows in key_runs(batches, ["session_id"]):
         state, closed = 0, 0
         for row in rows.itertuples(index=False):
             out.append((session_id, int(row.chunk), state, closed))

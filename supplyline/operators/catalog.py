@@ -171,12 +171,29 @@ def digital_assets(admitted: DataFrame) -> DataFrame:
 
 
 def pricing_levels(admitted: DataFrame) -> DataFrame:
-    """One row per emitted pricing level, with all 52 level fields stripped."""
-    levels = F.filter(levels_column(), lambda lvl: lvl["emitted"])
-    rows = admitted.select(*KEY_COLUMNS, "Vendor", "SKU", F.explode(levels).alias("_l"))
-    return rows.select(
-        *KEY_COLUMNS, "Vendor", F.col("_l.pos").cast("int").alias("pos"), "SKU",
-        *[F.col("_l")[f[len("level_"):]].alias(f) for f in LEVEL_FIELDS],
+    """One row per emitted pricing level, with all 52 level fields stripped.
+
+    Levels are the positions of ``level_type``; every other list is read at
+    the same position (``""`` past its end).  The position is exploded first
+    and each field is a plain array lookup, so the whole projection runs in
+    generated code.
+    """
+    from supplyline.functions.text import raw_given
+    from supplyline.operators.forms import EMIT_RAW_EXTRA, USED_RAW, USED_STRIPPED
+
+    exploded = admitted.select(
+        *KEY_COLUMNS, "Vendor", "SKU", *LEVEL_FIELDS,
+        F.posexplode(F.coalesce(F.col("level_type"), F.array().cast("array<string>"))).alias("pos", "_t"))
+    pos = F.col("pos")
+    stripped = {f: strip(F.get(F.col(f), pos)) for f in LEVEL_FIELDS}
+    emitted = F.lit(False)
+    for k in USED_STRIPPED:
+        emitted = emitted | (stripped[f"level_{k}"] != "")
+    for k in USED_RAW + EMIT_RAW_EXTRA:
+        emitted = emitted | raw_given(F.get(F.col(f"level_{k}"), pos))
+    return exploded.filter(emitted).select(
+        *KEY_COLUMNS, "Vendor", pos.cast("int").alias("pos"), "SKU",
+        *[stripped[f].alias(f) for f in LEVEL_FIELDS],
     ).dropDuplicates(["session_id", "seq", "pos"])
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from supplyline.functions.runs import key_runs
 from supplyline.operators.catalog import SHEETS, sheet_columns, sheet_headers
 from supplyline.session import ship_package
 from supplyline.sources.objects import filesystem
@@ -144,9 +145,10 @@ EXPORT_SCHEMA = T.StructType([
 def export_workbooks(tables: dict[str, DataFrame], exported: DataFrame, root: str) -> DataFrame:
     """One eight-sheet workbook per exported batch under ``session_id=S/batch_no=N/``.
 
-    Sheet rows are gathered per batch (``(sheet, seq, pos, cells)``) and each
-    batch's workbook is written by one executor task: written under a
-    temporary name, then renamed.  Returns one row per batch and sheet.
+    Sheet rows (``(sheet, seq, pos, cells)``) are hashed on the batch and
+    sorted, and each batch's workbook is written by the executor task holding
+    it: under a temporary name, then renamed.  Returns one row per batch and
+    sheet.
     """
     spark = exported.sparkSession
     ship_package(spark)
@@ -167,10 +169,9 @@ def export_workbooks(tables: dict[str, DataFrame], exported: DataFrame, root: st
                              F.lit(None).cast("int").alias("pos"), F.lit(None).cast("array<string>").alias("cells"))
     rows = rows.unionByName(anchors).join(batches, ["session_id", "batch_no"])
 
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        fs, base = filesystem(root)
+    def write_batch(fs, base: str, pdf: pd.DataFrame) -> pd.DataFrame:
         sid, bno, stamp = pdf["session_id"].iloc[0], int(pdf["batch_no"].iloc[0]), pdf["stamp"].iloc[0]
-        body = pdf[pdf["sheet_no"] >= 0].sort_values(["sheet_no", "seq", "pos"])
+        body = pdf[pdf["sheet_no"] >= 0]
         sheets = []
         for order, sheet in enumerate(SHEETS):
             cells = [list(c) for c in body[body["sheet_no"] == order]["cells"]]
@@ -185,4 +186,19 @@ def export_workbooks(tables: dict[str, DataFrame], exported: DataFrame, root: st
         return pd.DataFrame({"session_id": sid, "batch_no": bno, "sheet": SHEETS,
                              "data_rows": [len(s[1]) - 1 for s in sheets], "path": rel})
 
-    return rows.groupBy("session_id", "batch_no").applyInPandas(write, EXPORT_SCHEMA)
+    def write_partition(batches_iter):
+        fs, base = filesystem(root)
+        done = []
+        for _key, pdf in key_runs(batches_iter, ["session_id", "batch_no"]):
+            done.append(write_batch(fs, base, pdf))
+            if len(done) >= 256:
+                yield pd.concat(done, ignore_index=True)
+                done = []
+        if done:
+            yield pd.concat(done, ignore_index=True)
+
+    # Rows of one batch are hashed to one partition and sorted (sheet, seq,
+    # pos); each task streams through its batches and writes them one by one.
+    ordered = (rows.repartition("session_id", "batch_no")
+               .sortWithinPartitions("session_id", "batch_no", "sheet_no", "seq", "pos"))
+    return ordered.mapInPandas(write_partition, EXPORT_SCHEMA)
