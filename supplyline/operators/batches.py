@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from supplyline.functions.runs import key_runs
 from supplyline.operators.validation import validation_input, with_verdict
-from supplyline.session import checkpoint_root, ship_package
+from supplyline.session import checkpoint_root, python_partitions, ship_package
 
 # Rows of one session per replay chunk.  Chunks are ranges of ``seq``.
 DEFAULT_CHUNK = 50_000
@@ -157,12 +157,15 @@ def replay_sessions(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK) -> DataF
     ship_package(events.sparkSession)
     keyed = events.select("session_id", "seq", "letter",
                           F.floor(F.col("seq") / F.lit(chunk_rows)).cast("long").alias("chunk"))
-    by_chunk = keyed.repartition("session_id", "chunk").sortWithinPartitions("session_id", "chunk", "seq")
+    # An explicit partition count keeps adaptive execution from merging these
+    # Python-heavy stages into a single task.
+    n = python_partitions(events.sparkSession)
+    by_chunk = keyed.repartition(n, "session_id", "chunk").sortWithinPartitions("session_id", "chunk", "seq")
     summaries = by_chunk.mapInPandas(_summarise_chunks, SUMMARY_SCHEMA)
-    starts = (summaries.repartition("session_id").sortWithinPartitions("session_id", "chunk")
+    starts = (summaries.repartition(n, "session_id").sortWithinPartitions("session_id", "chunk")
               .mapInPandas(_fold_sessions, START_SCHEMA))
     with_start = keyed.join(starts, ["session_id", "chunk"])
-    return (with_start.repartition("session_id", "chunk").sortWithinPartitions("session_id", "chunk", "seq")
+    return (with_start.repartition(n, "session_id", "chunk").sortWithinPartitions("session_id", "chunk", "seq")
             .mapInPandas(_replay_chunks, REPLAY_SCHEMA))
 
 

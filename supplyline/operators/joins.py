@@ -14,9 +14,10 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``limit`` rows.
 
-    The count is taken first (a cheap job on a small table), so the decision
-    rests on the measured size and a larger table falls back to a shuffle join.
+    The rows are counted first (partial counts per task, no single-task
+    limit), so the decision rests on the measured size and a larger table
+    falls back to a shuffle join.
     """
-    if df.limit(limit + 1).count() <= limit:
+    if df.count() <= limit:
         return F.broadcast(df)
     return df

@@ -128,3 +128,8 @@ def ship_package(spark: SparkSession) -> None:
         out.write(buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def python_partitions(spark: SparkSession) -> int:
+    """Partitions for stages that run Python over every row: the shuffle setting, at least the cores."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from supplyline.functions.runs import key_runs
 from supplyline.operators.catalog import SHEETS, sheet_columns, sheet_headers
-from supplyline.session import ship_package
+from supplyline.session import python_partitions, ship_package
 from supplyline.sources.objects import filesystem
 
 
@@ -199,6 +199,6 @@ def export_workbooks(tables: dict[str, DataFrame], exported: DataFrame, root: st
 
     # Rows of one batch are hashed to one partition and sorted (sheet, seq,
     # pos); each task streams through its batches and writes them one by one.
-    ordered = (rows.repartition("session_id", "batch_no")
+    ordered = (rows.repartition(python_partitions(spark), "session_id", "batch_no")
                .sortWithinPartitions("session_id", "batch_no", "sheet_no", "seq", "pos"))
     return ordered.mapInPandas(write_partition, EXPORT_SCHEMA)
