@@ -22,7 +22,7 @@ from supplyline.functions.vocab import (
 )
 from supplyline.operators.joins import broadcast_if_small
 from supplyline.operators.forms import level_count, levels_column, zip_to_shortest
-from supplyline.sources.schemas import EHC_REGIONS
+from supplyline.sources.schemas import EHC_REGIONS, LEVEL_FIELDS, PRODUCT_SCALARS
 
 MESSAGE_TYPE = "array<struct<level:int,message:string>>"
 
@@ -71,7 +71,10 @@ def validation_input(forms: DataFrame, vendors: DataFrame, adds_only: bool = Tru
     with their 81 lists are never shuffled.  ``v_vendor_known`` comes from a
     join with the roster, broadcast after its size is checked.
     """
-    adds = spread(forms.filter(F.col("action") == "add") if adds_only else forms)
+    chosen = forms.filter(F.col("action") == "add") if adds_only else forms
+    needed = (["session_id", "seq", "ts", "action"] + PRODUCT_SCALARS + ["desc_code", "desc_value"]
+              + LEVEL_FIELDS)
+    adds = spread(chosen.select(*needed))
     roster = broadcast_if_small(vendors.select(F.col("vendor").alias("_roster_vendor")).distinct())
     base = adds.select(
         "session_id", "seq", "ts", F.coalesce("action", F.lit("")).alias("action"),
