@@ -110,12 +110,11 @@ def exportable_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def _admitted(spark: SparkSession, root: str, shared: bool = False) -> DataFrame:
     """Admitted form rows; ``shared`` writes them once to the checkpoint folder for several tables."""
-    from supplyline.session import checkpoint_root
+    from supplyline.session import materialize
     forms, vendors = _forms(spark, root)
     admitted = catalog.admitted_forms(forms, batches.assign_batches_detail(forms, vendors))
     if shared:
-        checkpoint_root(spark)
-        return admitted.checkpoint()
+        return materialize(admitted, "admitted")
     return admitted
 
 
@@ -272,13 +271,11 @@ def write_catalog(spark: SparkSession, root: str, output_root: str | None = None
 
 
 def export_workbooks(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
-    from supplyline.session import new_run_folder
+    from supplyline.session import materialize, new_run_folder
     from supplyline.sources.catalog_store import export_workbooks as export
-    from supplyline.session import checkpoint_root
     forms, vendors = _forms(spark, root)
     detail = batches.assign_batches_detail(forms, vendors)
-    checkpoint_root(spark)
-    admitted = catalog.admitted_forms(forms, detail).checkpoint()
+    admitted = materialize(catalog.admitted_forms(forms, detail), "admitted")
     tables = catalog.catalog_tables(admitted)
     return export(tables, batches.exportable_batches(detail), output_root or new_run_folder(spark, "workbooks"))
 

@@ -6,7 +6,8 @@ tables partitioned by vendor, write one workbook per exported batch -> report
 per batch.  The admitted rows are checkpointed once into the cluster's shared
 checkpoint folder: the eight tables, the summary and the report all read that
 copy instead of validating and replaying again, and a lost executor does not
-send the job back to the raw forms.
+send the job back to the raw forms.  The admitted form rows are written as
+a parquet table there, so each catalog table reads only its own lists.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyline.operators import batches, catalog
-from supplyline.session import checkpoint_root
+from supplyline.session import checkpoint_root, materialize
 from supplyline.sources.catalog_store import export_workbooks, write_catalog
 
 TABLE_COUNTS = [
@@ -40,7 +41,7 @@ def run_intake(forms: DataFrame, vendors: DataFrame) -> IntakeResult:
     """Build every intake result lazily, over a checkpointed copy of the admission detail."""
     checkpoint_root(forms.sparkSession)
     detail = batches.assign_batches_detail(forms, vendors).checkpoint()
-    admitted = catalog.admitted_forms(forms, detail).checkpoint()
+    admitted = materialize(catalog.admitted_forms(forms, detail), "admitted")
     tables = catalog.catalog_tables(admitted)
     summary = catalog.batch_summary(admitted)
     exported = batches.exportable_batches(detail)

@@ -131,5 +131,23 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def python_partitions(spark: SparkSession) -> int:
-    """Partitions for stages that run Python over every row: the shuffle setting, at least the cores."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """Partitions for stages that run Python over every row.
+
+    The shuffle setting, but at least one per core and at most four per core,
+    so small inputs are not split into many nearly empty Python tasks.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores))
+
+
+def materialize(df, label: str):
+    """Write ``df`` as a parquet table in the shared checkpoint folder and read it back.
+
+    Used where several jobs read the same intermediate: unlike an RDD
+    checkpoint, the table is columnar, so each reader scans only the columns
+    it needs, and it survives the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/supplyline-tables/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
