@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,9 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that cut lineage or need scratch tables write below it, so every
-    executor can read what another one wrote.  The folder must be set by the
-    cluster (or, in tests, by the caller); nothing falls back to a machine-local
-    temporary folder.
+    executor can read what another one wrote.  On a cluster the folder must be
+    set; a session that runs in one process gets a temporary one.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
@@ -54,6 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if folder:
             sc.setCheckpointDir(folder)
             folder = sc.getCheckpointDir()
+    if not folder and re.fullmatch(r"local(\[[^]]*\])?", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     return folder
@@ -88,10 +92,6 @@ def local_path(uri: str) -> str:
     return uri
 
 
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)
-
-
 _SHIPPED: set[str] = set()
 
 
@@ -131,13 +131,8 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def python_partitions(spark: SparkSession) -> int:
-    """Partitions for stages that run Python over every row.
-
-    The shuffle setting, but at least one per core and at most four per core,
-    so small inputs are not split into many nearly empty Python tasks.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores))
+    """Partitions for stages that run Python over every row: the shuffle setting, and one per core at least."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def materialize(df, label: str):
