@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supplyline.session import materialize
+
 #: Slots of the filter for each row, and the largest filter: 2 ** 30 slots are 128 MB.  A corpus with
 #: more rows fills the filter further, so that more rows take the exact way; results stay the same.
 SLOTS_PER_ROW, MOST_SLOTS = 16, 1 << 30
@@ -63,7 +65,9 @@ def find_copies(docs: DataFrame) -> DataFrame:
         "row", "text_sha256", F.col("row.doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"))
     maybe = rows.filter("maybe")
-    groups = maybe.groupBy("text_sha256").agg(F.max("row.doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # As a stored table the groups join row by row, so Spark can split the rows of a very large group.
+    groups = materialize(maybe.groupBy("text_sha256").agg(
+        F.max("row.doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "copies")
     compared = maybe.join(groups, "text_sha256").select(
         "row", "text_sha256", "keep_id", "group_size", F.col("row.doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
     return unique.unionByName(compared)

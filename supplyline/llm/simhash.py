@@ -187,7 +187,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     joined = prints.join(parts, F.col("print") == F.col("node"), "left").select(
         "print", "first", F.coalesce("component", "print").alias("component"))
     first = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    names = joined.join(first, "component").select("print", "component_id")
+    # As a stored table the names join row by row, so Spark can split the rows of a very common fingerprint.
+    names = materialize(joined.join(first, "component").select("print", "component_id"), "names")
     return members.join(names, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
