@@ -118,7 +118,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_i
                 [*batch.schema.names, "shard", "place"])
             seen += n
 
-    pieces = cut_documents(docs, vocabulary, capacity, end_id, keep_ids)
+    # Stored first, as a range sort samples its input and would encode all texts a second time.
+    pieces = materialize(cut_documents(docs, vocabulary, capacity, end_id, keep_ids), "cut")
     order = [F.desc("length"), F.asc("doc_id"), F.asc("piece")]
     pieces = pieces.repartitionByRange(*order).sortWithinPartitions(*order)
     columns = PIECES + ", ids binary" * keep_ids
