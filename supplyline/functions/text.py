@@ -26,8 +26,9 @@ WHITESPACE = "".join(
     )
 )
 
-# A run of Unicode decimal digits with single underscores between them.
-_DIGITS = r"\p{Nd}(?:_?\p{Nd})*"
+# A run of Unicode decimal digits with single underscores between them.  The repeat never gives a digit
+# back, as a long number would otherwise overflow the matcher's stack.
+_DIGITS = r"\p{Nd}(?:_?\p{Nd})*+"
 # A number as ``float()`` reads it: sign, digits with optional fraction, or a
 # bare fraction, optional exponent; or inf / infinity / nan.  Case-insensitive.
 NUMERIC_PATTERN = (
@@ -50,10 +51,6 @@ def _decimal_digit_map() -> tuple[str, str]:
 _DIGIT_FROM, _DIGIT_TO = _decimal_digit_map()
 
 
-def lit_str(value: str) -> Column:
-    return F.lit(value).cast("string")
-
-
 def nz(col: Column | str) -> Column:
     """Null as the empty string: an absent form field reads as ``""``."""
     c = F.col(col) if isinstance(col, str) else col
@@ -122,20 +119,23 @@ def format_fixed4(x: Column) -> Column:
     Rounding is half-to-even on the exact binary value, with no digit grouping
     and no exponent; ``nan``, ``inf`` and ``-inf`` print as words and a negative
     value that rounds to zero keeps its minus sign.  Below 1e11, ``format_number``
-    is exact.  Integral values up to 1e38 are expanded exactly.  Non-integral
-    values of 1e11 or more (and anything from 1e38) may differ from the exact
-    expansion after the seventeenth significant digit.
+    is exact.  From there on a double's fraction has few enough bits that ten
+    thousand times the fraction is exact as well.  Values from 1e38 may differ
+    after the seventeenth significant digit.
     """
     ax = F.abs(x)
     grouped = F.regexp_replace(F.format_number(x, 4), ",", "")
-    integral = (ax >= 1e11) & (ax < 1e38) & ((ax % F.lit(1.0)) == 0)
-    digits = F.when(ax < 4.6e18, ax.cast("long").cast("string")).otherwise(_exact_integer_text(ax))
-    integral_text = F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), digits, F.lit(".0000"))
+    large = (ax >= 1e11) & (ax < 1e38)
+    part = F.when(ax < 2.0**53, F.rint((ax - F.floor(ax)) * 10_000)).otherwise(0.0).cast("long")
+    whole = F.when(ax < 4.6e18, (F.floor(ax).cast("long") + (part / 10_000).cast("long")).cast("string")
+                   ).otherwise(_exact_integer_text(ax))
+    large_text = F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), whole, F.lit("."),
+                          F.lpad((part % 10_000).cast("string"), 4, "0"))
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("nan"))
         .when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))
-        .when(integral, integral_text)
+        .when(large, large_text)
         .otherwise(grouped)
     )

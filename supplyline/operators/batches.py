@@ -22,7 +22,6 @@ map-side, so no single batch has to fit in one task either.
 from __future__ import annotations
 
 import numpy as np
-from pyspark import StorageLevel
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from pyspark.sql import types as T
 
 from supplyline.functions.runs import key_runs
 from supplyline.operators.validation import validation_input, with_verdict
-from supplyline.session import checkpoint_root, python_partitions, ship_package
+from supplyline.session import checkpoint_root, materialize, python_partitions, ship_package
 
 # Rows of one session per replay chunk.  Chunks are ranges of ``seq``.
 DEFAULT_CHUNK = 50_000
@@ -77,24 +76,35 @@ REPLAY_SCHEMA = T.StructType([
 ])
 
 
+def _steps(letters: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Rows that can change the state: those that start a run, controls, and the first of several adds in a row."""
+    before = np.r_[OTHER, letters[:-1]]
+    return np.flatnonzero(first | (letters >= GENERATE) | ((letters == VALID_ADD) & (before != VALID_ADD)))
+
+
 def _summarise_chunks(batches):
     """Per (session, chunk), in sorted input: end state and batches closed, for each start state."""
-    out = []
-    for (session_id, chunk), rows in key_runs(batches, ["session_id", "chunk"]):
-        letters = rows["letter"].to_numpy()
-        row = {"session_id": session_id, "chunk": int(chunk)}
-        for start in range(_STATES):
-            s, n = start, 0
-            for letter in letters:
-                n += int(CLOSES_BATCH[letter, s])
-                s = NEXT_STATE[letter, s]
-            row[f"end_{start}"] = int(s)
-            row[f"closed_{start}"] = int(n)
-        out.append(row)
-        if len(out) >= 10_000:
-            yield pd.DataFrame(out, columns=[f.name for f in SUMMARY_SCHEMA.fields])
-            out = []
-    yield pd.DataFrame(out, columns=[f.name for f in SUMMARY_SCHEMA.fields])
+    key, ends, closed = None, [], []
+
+    def row():
+        return (*key, *ends, *closed)
+
+    columns = [f.name for f in SUMMARY_SCHEMA.fields]
+    for pdf in batches:
+        sessions, chunks, letters = pdf["session_id"].to_numpy(), pdf["chunk"].to_numpy(), pdf["letter"].to_numpy()
+        first = np.r_[True, (sessions[1:] != sessions[:-1]) | (chunks[1:] != chunks[:-1])][:len(pdf)]
+        out = []
+        for k in _steps(letters, first):
+            if first[k] and key != (sessions[k], int(chunks[k])):
+                if key:
+                    out.append(row())
+                key, ends, closed = (sessions[k], int(chunks[k])), list(range(_STATES)), [0] * _STATES
+            letter = letters[k]
+            for start, state in enumerate(ends):
+                closed[start] += int(CLOSES_BATCH[letter, state])
+                ends[start] = int(NEXT_STATE[letter, state])
+        yield pd.DataFrame(out, columns=columns)
+    yield pd.DataFrame([row()] if key else [], columns=columns)
 
 
 def _fold_sessions(batches):
@@ -117,30 +127,34 @@ _CONTROL = {
 
 
 def _replay_chunks(batches):
-    """Replay every row from its chunk's known start state: batch number and control outcome."""
+    """Replay every row from its chunk's known start state: batch number and control outcome.
+
+    Rows are sorted by session, chunk and ``seq``, and each carries its chunk's
+    start.  A chunk may span several incoming frames, so its state is carried on.
+    """
+    key, state, closed = None, 0, 0
     for pdf in batches:
         if pdf.empty:
             continue
-        # Rows are sorted by (session, chunk, seq); each carries its chunk's start.
-        key = pdf["session_id"].astype(object) + "\x00" + pdf["chunk"].astype(str)
-        first = np.r_[True, key.to_numpy()[1:] != key.to_numpy()[:-1]]
-        letters = pdf["letter"].to_numpy()
-        starts = pdf["start_state"].to_numpy()
-        befores = pdf["closed_before"].to_numpy()
-        batch_no = np.empty(len(pdf), dtype=np.int64)
-        control = [None] * len(pdf)
-        s = closed = 0
-        for k in range(len(pdf)):
-            if first[k]:
-                s, closed = int(starts[k]), int(befores[k])
-            letter = letters[k]
-            batch_no[k] = closed + 1
-            shut = bool(CLOSES_BATCH[letter, s])
-            control[k] = _CONTROL.get((int(letter), shut))
-            closed += int(shut)
-            s = NEXT_STATE[letter, s]
-        yield pd.DataFrame({"session_id": pdf["session_id"].to_numpy(), "seq": pdf["seq"].to_numpy(),
-                            "batch_no": batch_no, "control": control})
+        sessions, chunks, letters = pdf["session_id"].to_numpy(), pdf["chunk"].to_numpy(), pdf["letter"].to_numpy()
+        starts, befores = pdf["start_state"].to_numpy(), pdf["closed_before"].to_numpy()
+        first = np.r_[True, (sessions[1:] != sessions[:-1]) | (chunks[1:] != chunks[:-1])]
+        steps = _steps(letters, first)
+        at, after = np.empty(len(steps), np.int64), np.empty(len(steps), np.int64)
+        control = np.full(len(pdf), None, object)
+        for i, k in enumerate(steps):
+            if first[k] and key != (sessions[k], chunks[k]):
+                key, state, closed = (sessions[k], chunks[k]), int(starts[k]), int(befores[k])
+            letter = int(letters[k])
+            shut = bool(CLOSES_BATCH[letter, state])
+            control[k] = _CONTROL.get((letter, shut))
+            at[i] = closed + 1
+            closed += shut
+            after[i] = closed + 1
+            state = int(NEXT_STATE[letter, state])
+        batch_no = np.repeat(after, np.diff(np.r_[steps, len(pdf)]))
+        batch_no[steps] = at
+        yield pd.DataFrame({"session_id": sessions, "seq": pdf["seq"].to_numpy(), "batch_no": batch_no, "control": control})
 
 
 def replay_sessions(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK) -> DataFrame:
@@ -204,14 +218,15 @@ def assign_batches_detail(forms: DataFrame, vendors: DataFrame, chunk_rows: int
     checkpoint_root(forms.sparkSession)
     checked = checked_actions(forms, vendors).withColumn("letter", _letter()).checkpoint()
     replay = replay_sessions(checked.select("session_id", "seq", "letter"), chunk_rows)
-    rows = checked.join(replay, ["session_id", "seq"]).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = materialize(checked.join(replay, ["session_id", "seq"]), "replayed")
 
     valid_adds = rows.filter(F.col("letter") == VALID_ADD)
     locks = valid_adds.groupBy("session_id", "batch_no").agg(
         F.min_by("vendor", "seq").alias("locked_vendor"))
     valid_adds = valid_adds.join(locks, ["session_id", "batch_no"])
     right_vendor = valid_adds.filter(F.col("vendor") == F.col("locked_vendor"))
-    holders = right_vendor.groupBy("session_id", "batch_no", "sku").agg(F.min("seq").alias("first_seq"))
+    # The join above leaves a whole batch in one partition; a bulk-loaded one has to be dealt out by SKU.
+    holders = right_vendor.repartition("session_id", "batch_no", "sku").groupBy("session_id", "batch_no", "sku").agg(F.min("seq").alias("first_seq"))
     adds = (
         valid_adds.join(holders, ["session_id", "batch_no", "sku"], "left")
         .withColumn(

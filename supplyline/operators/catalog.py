@@ -18,7 +18,6 @@ from supplyline.functions.text import format_fixed4, is_numeric, parse_number, s
 from supplyline.functions.vocab import PRICING_METHOD_LABELS
 from supplyline.operators.batches import assign_batches_detail
 from supplyline.operators.forms import levels_column, zip_to_shortest
-from supplyline.operators.joins import broadcast_if_small
 from supplyline.sources.schemas import EHC_REGIONS, LEVEL_FIELDS, PRODUCT_SCALARS
 
 # Sheet headers of the item master, one per product scalar.
@@ -105,16 +104,12 @@ def admitted_forms(forms: DataFrame, detail: DataFrame) -> DataFrame:
     """
     admitted = detail.filter(F.col("outcome") == "admitted").select("session_id", "seq", "batch_no")
     return (
-        forms.join(broadcast_if_small(admitted), ["session_id", "seq"])
+        forms.join(admitted, ["session_id", "seq"])
         .withColumn("Vendor", strip("vendor_name"))
         .withColumn("SKU", strip("sku"))
     )
 
 
-def admitted_from_tables(forms: DataFrame, vendors: DataFrame) -> DataFrame:
-    return admitted_forms(forms, assign_batches_detail(forms, vendors))
-
-
 # ---------------------------------------------------------------- tables
 
 def item_master(admitted: DataFrame) -> DataFrame:

@@ -78,11 +78,6 @@ def level_count() -> Column:
     return F.size(F.coalesce(F.col("level_type"), F.array().cast("array<string>")))
 
 
-def product_fields() -> list[Column]:
-    """The ten product scalars, stripped, under their own names."""
-    return [stripped_scalar(c).alias(c) for c in PRODUCT_SCALARS]
-
-
 def zip_to_shortest(lists: list[str]) -> Column:
     return _zip_to_shortest(tuple(lists))
 

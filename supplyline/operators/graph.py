@@ -1,13 +1,7 @@
 """Interchange groups: connected components of items and interchange references.
 
 Items ``(Vendor, Part Number)`` link to references ``(Brand Label, Part
-Number)``.  Components are found by min-label propagation over the bipartite
-edge table: every round, each reference takes the smallest label of its items
-and each item the smallest label of its references.  Each round is two
-aggregations over the edges; every round's labels are written with
-``checkpoint()`` (into the cluster's checkpoint folder) so long chains do not
-grow the plan and a lost executor does not replay earlier rounds.  Rounds
-stop when no label changes.
+Number)``, and references link all items that share them.
 """
 
 from __future__ import annotations
@@ -15,33 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 1000
+from supplyline.operators.components import connected_components
+from supplyline.session import materialize
 
 
 def interchange_groups(items: DataFrame, interchange: DataFrame) -> DataFrame:
     """One row per distinct item: ``vendor, sku, group_id, group_items, group_refs``."""
-    from supplyline.session import checkpoint_root
-
-    checkpoint_root(items.sparkSession)
     nodes = items.select(F.col("Vendor").alias("vendor"), F.col("Part_Number").alias("sku")).distinct()
     nodes = nodes.withColumn("item", F.concat_ws("|", "vendor", "sku"))
-    edges = (
+    edges = materialize(
         interchange.filter((F.col("Brand_Label") != "") & (F.col("Part_Number") != ""))
         .select(F.concat_ws("|", "Vendor", "SKU").alias("item"),
                 F.to_json(F.struct("Brand_Label", "Part_Number")).alias("ref"))
-        .distinct()
-    ).checkpoint()
-    labels = nodes.select("item", F.col("item").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        ref_label = edges.join(labels, "item").groupBy("ref").agg(F.min("label").alias("rlabel"))
-        item_from_refs = edges.join(ref_label, "ref").groupBy("item").agg(F.min("rlabel").alias("nlabel"))
-        updated = labels.join(item_from_refs, "item", "left").select(
-            "item", F.least("label", F.coalesce("nlabel", "label")).alias("label"), F.col("label").alias("_old"))
-        updated = updated.checkpoint()
-        changed = updated.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.select("item", "label")
-        if changed == 0:
-            break
+        .distinct(), "interchange")
+    # Items sort before references, so that the smallest node of a component is an item.
+    found = connected_components(edges.select(F.concat(F.lit("0"), "item").alias("a"), F.concat(F.lit("1"), "ref").alias("b")))
+    found = found.filter(F.col("node").startswith("0")).select(
+        F.expr("substring(node, 2)").alias("item"), F.expr("substring(component, 2)").alias("found"))
+    labels = materialize(nodes.select("item").join(found, "item", "left").select(
+        "item", F.coalesce("found", "item").alias("label")), "groups")
     groups = labels.join(nodes, "item")
     items_per = groups.groupBy("label").agg(F.count(F.lit(1)).alias("group_items"))
     refs_per = (edges.join(labels, "item").select("label", "ref").distinct()

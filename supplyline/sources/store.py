@@ -62,16 +62,25 @@ def fingerprint_files(blobs: DataFrame) -> DataFrame:
                         sha256_hex(F.col("content")).alias("sha256"))
 
 
-def _json_fields(text: Column, fields: dict[str, str]) -> tuple[Column, dict[str, Column]]:
-    """Parse JSON text; return (valid object?, {output name: string field or null})."""
-    v = F.try_parse_json(text)
-    valid = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-    out = {}
-    for name, key in fields.items():
-        field = F.try_variant_get(v, f"$['{key}']", "variant")
-        is_str = F.schema_of_variant(field) == "STRING"
-        out[name] = F.when(valid & is_str, F.try_variant_get(field, "$", "string"))
-    return valid, out
+def _json_object(blobs: DataFrame) -> Column:
+    """The content of each file as a variant if it is exactly one JSON object in valid UTF-8, else null.
+
+    A parser alone would accept text behind the object, so the content is read
+    as the first of two elements of an array.  Of repeated keys the last counts.
+    """
+    blobs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    value = F.try_variant_get(both, "$[0]", "variant")
+    alone = (F.try_variant_get(both, "$[1]", "string") == "end") & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
+
+
+def _string_fields(value: Column, fields: dict[str, str]) -> dict[str, Column]:
+    """``{output name: string field or null}`` of a variant object."""
+    found = {name: F.try_variant_get(value, f"$['{key}']", "variant") for name, key in fields.items()}
+    return {name: F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
+            for name, field in found.items()}
 
 
 MANIFEST_FIELDS = {
@@ -89,10 +98,11 @@ def read_manifests(blobs: DataFrame) -> DataFrame:
     Unparsable content, or JSON that is not an object, gives ``valid`` false
     and null fields: that row is the quarantine record.
     """
-    manifests = blobs.filter(F.col("path").rlike(MANIFEST_PATH))
-    valid, fields = _json_fields(F.decode(F.col("content"), "UTF-8"), MANIFEST_FIELDS)
+    manifests = blobs.filter(F.col("path").startswith("raw/vendor=") & F.col("path").rlike(MANIFEST_PATH))
+    manifests = manifests.withColumn("_json", _json_object(blobs))
+    fields = _string_fields(F.col("_json"), MANIFEST_FIELDS)
     return manifests.select(
-        "path", F.regexp_extract("path", MANIFEST_PATH, 1).alias("vendor"), valid.alias("valid"),
+        "path", F.regexp_extract("path", MANIFEST_PATH, 1).alias("vendor"), F.col("_json").isNotNull().alias("valid"),
         *[fields[n].alias(n) for n in MANIFEST_FIELDS],
     )
 
@@ -104,16 +114,14 @@ MARKER_STRING_FIELDS = ["submission_type", "vendor", "vendor_type", "uploaded_fi
 
 def read_markers(blobs: DataFrame) -> DataFrame:
     """Every completion marker with its fields; unparsable markers have ``valid`` false."""
-    markers = blobs.filter(F.col("path").rlike(MARKER_PATH))
-    text = F.decode(F.col("content"), "UTF-8")
-    valid, fields = _json_fields(text, {k: k for k in MARKER_STRING_FIELDS})
-    v = F.try_parse_json(text)
-    files = F.try_variant_get(v, "$['uploaded_files']", "variant")
-    files_type = F.schema_of_variant(files)
-    uploaded_files = F.when(valid & files_type.isin("ARRAY<STRING>", "ARRAY<VOID>"),
+    markers = blobs.filter(F.col("path").startswith("raw/notifymarker/") & F.col("path").rlike(MARKER_PATH))
+    markers = markers.withColumn("_json", _json_object(blobs))
+    fields = _string_fields(F.col("_json"), {k: k for k in MARKER_STRING_FIELDS})
+    files = F.try_variant_get("_json", "$['uploaded_files']", "variant")
+    uploaded_files = F.when(F.schema_of_variant(files).isin("ARRAY<STRING>", "ARRAY<VOID>"),
                             F.try_variant_get(files, "$", "array<string>"))
     return markers.select(
-        "path", valid.alias("valid"),
+        "path", F.col("_json").isNotNull().alias("valid"),
         *[fields[k].alias(k) for k in ["submission_type", "vendor", "vendor_type"]],
         uploaded_files.alias("uploaded_files"),
         *[fields[k].alias(k) for k in MARKER_STRING_FIELDS[3:]],
@@ -122,7 +130,7 @@ def read_markers(blobs: DataFrame) -> DataFrame:
 
 def latest_manifest(blobs: DataFrame) -> DataFrame:
     """Per vendor with anything under its logs folder, the greatest path and its asset hash."""
-    logs = blobs.filter(F.col("path").rlike(r"^raw/vendor=[^/]*/logs/")).select(
+    logs = blobs.filter(F.col("path").startswith("raw/vendor=") & F.col("path").rlike(r"^raw/vendor=[^/]*/logs/")).select(
         F.regexp_extract("path", r"^raw/vendor=([^/]*)/", 1).alias("vendor"), "path")
     latest = logs.groupBy("vendor").agg(F.max("path").alias("path"))
     parsed = read_manifests(blobs.join(broadcast_if_small(latest.select("path")), "path", "left_semi"))

@@ -126,3 +126,18 @@ def test_child_tables_and_pricing(spark):
     assert prices[2].Notes == "Quote #: Q9" and prices[2].Pricing_Change_Type == "A"
     summary = catalog.batch_summary(admitted).first()
     assert summary.pricing_method == ", Discount-Based Pricing, Quote Pricing"
+
+
+@pytest.mark.parametrize("batch", [10_000, 7])
+def test_long_session_keeps_its_state(spark, batch):
+    # one made-up bulk session that adds and exports a product 15,000 times
+    rows = 30_000 if batch > 1000 else 300
+    events = spark.range(1, rows + 1).selectExpr("'bulk' as session_id", "id as seq", "int(if(id % 2 = 1, 1, 2)) as letter")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        got = batches.replay_sessions(events).orderBy("seq").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert [r.batch_no for r in got] == [(i + 2) // 2 for i in range(rows)]
+    assert {r.control for r in got if r.seq % 2 == 0} == {"generated"}

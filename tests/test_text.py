@@ -55,8 +55,6 @@ def test_strip_removes_all_unicode_whitespace(spark):
 def test_four_decimals_match_python(spark, xs):
     df = spark.createDataFrame([(x,) for x in xs], "x double")
     for r in df.select("x", format_fixed4(F.col("x")).alias("f")).collect():
-        if abs(r.x) >= 1e11 and r.x == r.x and abs(r.x) != float("inf") and r.x % 1 != 0:
-            continue  # documented limit: non-integral values from 1e11 up
         if abs(r.x) >= 1e38 and r.x == r.x and abs(r.x) != float("inf"):
             continue
         assert r.f == f"{r.x:.4f}", r.x
@@ -70,3 +68,12 @@ def test_discount_amount_examples(spark, base, disc, expected):
     from supplyline.operators.catalog import discount_amount
     df = spark.createDataFrame([(base, disc)], "b string, d string")
     assert df.select(discount_amount(F.col("b"), F.col("d"))).first()[0] == expected
+
+
+def test_large_amounts_and_long_numbers(spark):
+    xs = [123456789012.34565, 99999999999.99995, 1e13 + 0.0625, -1e14 - 0.03125, 2.0**52 + 0.5, 2.0**53 + 2, 1e20, -4e12 - 0.99996]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    assert [r.f for r in df.select(format_fixed4(F.col("x")).alias("f")).collect()] == [f"{x:.4f}" for x in xs]
+    long = ["9" * 200_000, "1_" * 100_000 + "1", "1_" * 100_000, "1" * 100_000 + "x"]
+    df = spark.createDataFrame([(t,) for t in long], "s string")
+    assert [r[0] for r in df.select(is_numeric(F.col("s"))).collect()] == [True, True, False, False]
