@@ -135,7 +135,8 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_TRAINING_ROW
         "labelled is not null and quality in (0, 1)").filter(~held_out(F.col("labelled")))
     share = min(1.0, most_rows / max(1, usable.count()))
     chosen = usable.filter(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("quality", F.col("text").cast("string"))
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    rows = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("quality", "text")
 
     def features(batches):
         for batch in batches:
@@ -152,6 +153,8 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_TRAINING_ROW
         numbers, weights = table["numbers"].combine_chunks(), table["weights"].combine_chunks()
         first = np.concatenate([[0], np.cumsum(pc.list_value_length(numbers).to_numpy(zero_copy_only=False).astype(np.int64))])
         machine.fit(numbers.flatten().to_numpy(), weights.flatten().to_numpy(), first, table["quality"].to_numpy())
+    else:
+        machine.table[:] = 0
     return machine
 
 
