@@ -28,6 +28,8 @@ FEATURES = WORDS + STEPS * len(STATISTICS)
 LOUDNESS = 0.5
 #: Labelled texts the machine is fitted on, at most; a larger table is sampled evenly by a hash of ``doc_id``.
 MOST_TRAINING_ROWS = 8_000
+#: Bytes of text that are described at a time; a word takes some hundred bytes of memory meanwhile.
+PART = 4_000_000
 
 #: Kind of every byte: 0 capital, 1 digit, 2 full stop or comma, 3 other mark, 4 line end, 5 non-ASCII lead, 6 other.
 KIND = np.array([0 if 65 <= b <= 90 else 1 if 48 <= b <= 57 else 2 if b in b".,'" else 4 if b == 10
@@ -141,7 +143,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_TRAINING_ROW
     def features(batches):
         for batch in batches:
             texts = as_texts(batch.column(1))
-            for at, to in slices(texts):
+            for at, to in slices(texts, PART):
                 numbers, weights, first = describe(texts.slice(at, to - at))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, to - at), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(numbers, pa.int32())),
@@ -174,7 +176,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3)
 
 def scores(machine: Machine, column: pa.Array) -> pa.Array:
     texts = as_texts(column)
-    return pa.array(np.concatenate([np.zeros(0), *(machine.score(texts.slice(at, to - at)) for at, to in slices(texts))]))
+    return pa.array(np.concatenate([np.zeros(0), *(machine.score(texts.slice(at, to - at)) for at, to in slices(texts, PART))]))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
