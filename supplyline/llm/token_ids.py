@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 #: Distinct word stems remembered by a task before it starts afresh, which bounds its memory.
 MAX_STEMS = 600_000
 #: Characters of text that are encoded at a time.
-MAX_CHARS = 24_000_000
+MAX_CHARS = 12_000_000
 
 
 def as_texts(column: pa.Array | pa.ChunkedArray) -> pa.Array:
