@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 #: Distinct word stems remembered by a task before it starts afresh, which bounds its memory.
 MAX_STEMS = 600_000
 #: Characters of text that are encoded at a time.
-MAX_CHARS = 12_000_000
+MAX_CHARS = 8_000_000
 
 
 def as_texts(column: pa.Array | pa.ChunkedArray) -> pa.Array:
@@ -150,4 +150,6 @@ def gather(values: np.ndarray, first: np.ndarray, picks: np.ndarray) -> tuple[np
     """Lay the runs ``values[first[i]:first[i + 1]]`` of all ``picks`` in a row; also returns their bounds."""
     sizes = first[picks + 1] - first[picks]
     ends = np.concatenate([[0], np.cumsum(sizes)])
-    return values[np.repeat(first[picks] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+    places = np.repeat((first[picks] - ends[:-1]).astype(np.int32), sizes)  # even one text of 2 GB has fewer ids
+    places += np.arange(ends[-1], dtype=np.int32)
+    return values[places], ends
