@@ -98,6 +98,12 @@ def lock_vendor(spark: SparkSession, root: str) -> DataFrame:
     return batches.lock_vendor(_detail(spark, root))
 
 
+def dedupe_skus_across_batches(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs admitted again in a later batch of their session."""
+    from supplyline.operators import batches
+    return batches.dedupe_skus_across_batches(_detail(spark, root))
+
+
 def dedupe_skus(spark: SparkSession, root: str) -> DataFrame:
     return batches.dedupe_skus(_detail(spark, root))
 
@@ -402,34 +408,14 @@ def path_collisions(spark: SparkSession, root: str) -> DataFrame:
     return uploads.path_collisions(uploads.route_uploads(_uploads(spark, root)))
 
 
-def write_manifests(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
-    """Write the manifests of landable vendor submissions; return the rows written."""
-    from supplyline.operators import uploads
-    from supplyline.session import new_run_folder
-    from supplyline.sources.objects import write_objects
-    requests = _uploads(spark, root)
-    checked = uploads.validate_uploads(requests)
-    routes = uploads.route_uploads(requests, checked)
-    plan = uploads.manifest_plan(requests, checked, routes).checkpoint()
-    status = write_objects(plan.select(F.lit("bronze").alias("container"), "path",
-                                       uploads.manifest_payload().alias("payload")),
-                           output_root or new_run_folder(spark, "manifests")).filter(F.col("status") == "written")
-    return plan.join(status.select("path"), "path", "left_semi").select(*plan.columns)
-
-
-def write_markers(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
-    """Write the completion markers of landable requests; return the rows written."""
-    from supplyline.operators import uploads
-    from supplyline.session import new_run_folder
-    from supplyline.sources.objects import write_objects
+def landing_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per vendor, the time from each landable request to its completion marker."""
+    from supplyline.operators import reports, uploads
     requests = _uploads(spark, root)
     checked = uploads.validate_uploads(requests)
-    routes = uploads.route_uploads(requests, checked)
-    plan = uploads.marker_plan(requests, checked, routes).checkpoint()
-    status = write_objects(plan.select(F.lit("bronze").alias("container"), "path",
-                                       uploads.marker_payload().alias("payload")),
-                           output_root or new_run_folder(spark, "markers")).filter(F.col("status") == "written")
-    return plan.join(status.select("path"), "path", "left_semi").select(*plan.columns)
+    markers = uploads.marker_plan(requests, checked, uploads.route_uploads(requests, checked))
+    store = spark.read.parquet(f"{root.rstrip('/')}/landing_store.parquet")
+    return reports.landing_latency(requests, markers, store)
 
 
 # ---------------------------------------------------------------- assets

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -277,6 +277,17 @@ def dedupe_skus(detail: DataFrame) -> DataFrame:
     )
 
 
+def dedupe_skus_across_batches(detail: DataFrame) -> DataFrame:
+    """Admitted adds whose SKU an earlier batch of the session admitted, with the latest such batch."""
+    admitted = detail.filter(F.col("outcome") == "admitted").select("session_id", "seq", "batch_no", "sku", "vendor")
+    before = Window.partitionBy("session_id", "sku").orderBy("batch_no")
+    earlier = {f"earlier_{c}": F.lag(c).over(before) for c in ("batch_no", "seq", "vendor")}
+    again = admitted.withColumns(earlier).filter(F.col("earlier_batch_no").isNotNull())
+    states = batch_states(detail).select("session_id", F.col("batch_no").alias("earlier_batch_no"), F.col("state").alias("earlier_state"))
+    return again.join(states, ["session_id", "earlier_batch_no"], "left").select(
+        "session_id", "seq", "batch_no", "sku", "vendor", "earlier_batch_no", "earlier_seq", "earlier_vendor", "earlier_state")
+
+
 def exportable_batches(detail: DataFrame) -> DataFrame:
     """Batches exported by a generate action, with vendor, size and time of export."""
     generated = detail.filter(F.col("outcome") == "generated").select(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyline.operators import uploads as U
-from supplyline.session import checkpoint_root
+from supplyline.session import checkpoint_root, python_partitions
 from supplyline.sources.objects import copy_objects, write_objects
 
 
@@ -27,66 +27,95 @@ def landing_plan(requests: DataFrame):
     return checked, routes, manifests, markers
 
 
-def land_requests(requests: DataFrame, source_root: str, target_root: str,
-                  all_routes: DataFrame | None = None) -> DataFrame:
+def planned_paths(routes: DataFrame, manifests: DataFrame, markers: DataFrame) -> DataFrame:
+    """``upload_id, container, path`` of every file, manifest and marker that the requests would write."""
+    records = manifests.select("upload_id", "path").unionByName(markers.select("upload_id", "path"))
+    return routes.filter(F.col("path").isNotNull()).select("upload_id", "container", "path").unionByName(
+        records.select("upload_id", F.lit("bronze").alias("container"), "path"))
+
+
+def colliding(paths: DataFrame) -> DataFrame:
+    """``upload_id, collides``: whether another request plans one of the request's paths."""
+    counts = paths.groupBy("container", "path").agg(F.countDistinct("upload_id").alias("_n"))
+    return paths.join(counts, ["container", "path"]).groupBy("upload_id").agg(F.max(F.col("_n") > 1).alias("collides"))
+
+
+def _in_order(plan: DataFrame, requests: DataFrame) -> DataFrame:
+    """All writers of one path in one partition, the latest request last, so that its object stays."""
+    n = python_partitions(requests.sparkSession)
+    return (plan.join(requests.select("upload_id", "uploaded_at"), "upload_id").repartition(n, "container", "path")
+            .sortWithinPartitions("container", "path", "uploaded_at", "upload_id"))
+
+
+def _write_records(rows: DataFrame, payload, requests: DataFrame, target_root: str) -> DataFrame:
+    plan = rows.select("upload_id", F.lit("bronze").alias("container"), "path", payload.alias("payload"))
+    return write_objects(_in_order(plan, requests), target_root, carry=["upload_id"]).checkpoint()
+
+
+def _land(requests: DataFrame, source_root: str, target_root: str) -> dict[str, DataFrame]:
+    """Copy the files, then write manifests, then markers; returns the plans and what was written of each."""
+    checkpoint_root(requests.sparkSession)
+    checked, routes, manifests, markers = landing_plan(requests)
+    routes = routes.checkpoint()
+    routed = routes.filter(F.col("path").isNotNull())
+
+    def copy(plan: DataFrame) -> DataFrame:
+        done = copy_objects(_in_order(plan, requests), source_root, target_root, carry=["upload_id"]).checkpoint()
+        return done.filter(F.col("status") == "copied").select("upload_id")
+
+    # The product file goes first; a request ends with its first failure.
+    pricing = F.col("role") == "pricing_file"
+    copied = copy(routed.filter(~pricing))
+    copied = copied.unionByName(copy(routed.filter(pricing).join(copied, "upload_id", "left_semi")))
+    files = (routed.groupBy("upload_id").agg(F.count(F.lit(1)).alias("files"))
+             .join(copied.groupBy("upload_id").agg(F.count(F.lit(1)).alias("copied")), "upload_id", "left"))
+    whole = files.filter("files = copied").select("upload_id")
+
+    manifest_rows = manifests.join(whole, "upload_id", "left_semi")
+    written = _write_records(manifest_rows, U.manifest_payload(), requests, target_root)
+    manifest_ids = written.filter(F.col("status") == "written").select("upload_id")
+    reviews = checked.filter(F.col("kind") == "pricing_review").select("upload_id")
+    ready = whole.join(manifest_ids.unionByName(reviews), "upload_id", "left_semi")
+    marker_rows = markers.join(ready, "upload_id", "left_semi")
+    written = _write_records(marker_rows, U.marker_payload(), requests, target_root)
+    marker_ids = written.filter(F.col("status") == "written").select("upload_id")
+    return {"checked": checked, "routes": routes, "files": files, "paths": planned_paths(routes, manifests, markers),
+            "manifests": manifests.join(manifest_ids, "upload_id", "left_semi"),
+            "markers": markers.join(marker_ids, "upload_id", "left_semi"),
+            "manifest_ids": manifest_ids, "marker_ids": marker_ids}
+
+
+def land_requests(requests: DataFrame, source_root: str, target_root: str) -> DataFrame:
     """Land the requests and report one row per request.
 
     Columns: ``upload_id, outcome, files, objects, collides``.  ``outcome`` is
     the rejection code, ``refused`` for an unsafe vendor name, ``incomplete``
     when a copy or the manifest failed (no marker is then written), else
-    ``landed``.  ``all_routes`` widens the collision check to routes seen
-    before (streams pass every request seen so far).
+    ``landed``.  ``objects`` counts files, manifests and markers written.
     """
-    checkpoint_root(requests.sparkSession)
-    checked, routes, manifests, markers = landing_plan(requests)
-    routes = routes.checkpoint()
-    copies = copy_objects(routes.filter(F.col("path").isNotNull()), source_root, target_root,
-                          carry=["upload_id"]).checkpoint()
-    files_ok = copies.groupBy("upload_id").agg(
-        F.count(F.lit(1)).alias("files"), F.min((F.col("status") == "copied").cast("int")).alias("_ok"))
-
-    manifest_rows = manifests.join(files_ok.filter(F.col("_ok") == 1).select("upload_id"), "upload_id")
-    written_manifests = write_objects(
-        manifest_rows.select("upload_id", F.lit("bronze").alias("container"), "path",
-                             U.manifest_payload().alias("payload")), target_root, carry=["upload_id"]).checkpoint()
-
-    kinds = checked.select("upload_id", "kind")
-    ready = (files_ok.filter(F.col("_ok") == 1).select("upload_id").join(kinds, "upload_id")
-             .join(written_manifests.select("upload_id", (F.col("status") == "written").alias("_m")), "upload_id", "left")
-             .filter((F.col("kind") == "pricing_review") | F.coalesce("_m", F.lit(False))).select("upload_id"))
-    marker_rows = markers.join(ready, "upload_id")
-    written_markers = write_objects(
-        marker_rows.select("upload_id", F.lit("bronze").alias("container"), "path",
-                           U.marker_payload().alias("payload")), target_root, carry=["upload_id"]).checkpoint()
-
-    collisions_from = all_routes if all_routes is not None else routes
-    collide_counts = (collisions_from.filter(F.col("path").isNotNull()).groupBy("container", "path")
-                      .agg(F.countDistinct("upload_id").alias("_n")))
-    collides = (routes.filter(F.col("path").isNotNull()).join(collide_counts, ["container", "path"])
-                .groupBy("upload_id").agg(F.max(F.col("_n") > 1).alias("collides")))
-    refused = routes.groupBy("upload_id").agg(F.max(F.col("refused").cast("int")).alias("_refused"))
-    n_manifest = written_manifests.groupBy("upload_id").agg(
-        F.sum((F.col("status") == "written").cast("int")).alias("_manifests"))
-    n_marker = written_markers.groupBy("upload_id").agg(
-        F.sum((F.col("status") == "written").cast("int")).alias("_markers"))
-    n_files = copies.groupBy("upload_id").agg(
-        F.sum((F.col("status") == "copied").cast("int")).alias("_copied"), F.count(F.lit(1)).alias("_routed"))
-    report = (checked.select("upload_id", "rejection")
-              .join(refused, "upload_id", "left").join(n_files, "upload_id", "left")
-              .join(n_manifest, "upload_id", "left").join(n_marker, "upload_id", "left")
-              .join(collides, "upload_id", "left"))
-    copied = F.coalesce("_copied", F.lit(0))
-    marked = F.coalesce("_markers", F.lit(0))
-    outcome = (F.when(F.col("rejection").isNotNull(), F.col("rejection"))
-               .when(F.coalesce("_refused", F.lit(0)) == 1, F.lit("refused"))
-               .when(marked == 1, F.lit("landed"))
-               .otherwise(F.lit("incomplete")))
+    done = _land(requests, source_root, target_root)
+    refused = done["routes"].groupBy("upload_id").agg(F.max("refused").alias("_refused"))
+    report = (done["checked"].select("upload_id", "rejection").join(refused, "upload_id", "left")
+              .join(done["files"], "upload_id", "left").join(colliding(done["paths"]), "upload_id", "left")
+              .join(done["manifest_ids"].withColumn("_manifest", F.lit(1)), "upload_id", "left")
+              .join(done["marker_ids"].withColumn("_marker", F.lit(1)), "upload_id", "left"))
+    known = lambda name: F.coalesce(F.col(name), F.lit(0))
+    outcome = (F.when(F.col("rejection").isNotNull(), F.col("rejection")).when(F.col("_refused"), "refused")
+               .when(F.col("_marker") == 1, "landed").otherwise("incomplete"))
     return report.select(
-        "upload_id", outcome.alias("outcome"),
-        F.coalesce("_routed", F.lit(0)).cast("int").alias("files"),
-        (copied + F.coalesce("_manifests", F.lit(0)) + marked).cast("int").alias("objects"),
-        F.coalesce("collides", F.lit(False)).alias("collides"),
-    )
+        "upload_id", outcome.alias("outcome"), known("files").cast("int").alias("files"),
+        (known("copied") + known("_manifest") + known("_marker")).cast("int").alias("objects"),
+        F.coalesce("collides", F.lit(False)).alias("collides"))
+
+
+def write_manifests(requests: DataFrame, source_root: str, target_root: str) -> DataFrame:
+    """Copy the files of every accepted submission, then write its manifest; one row per manifest written."""
+    return _land(requests, source_root, target_root)["manifests"]
+
+
+def write_markers(requests: DataFrame, source_root: str, target_root: str) -> DataFrame:
+    """Land every accepted request and write its marker last; one row per marker written."""
+    return _land(requests, source_root, target_root)["markers"]
 
 
 def land_vendor_files(requests: DataFrame, source_root: str, target_root: str) -> DataFrame:
@@ -116,11 +145,16 @@ def resume_landing(requests: DataFrame, store_listing: DataFrame, source_root: s
     listed = store_listing.filter(F.col("container") == "bronze").select(F.col("path").alias("marker_path"),
                                                                         F.lit(True).alias("_listed"))
     marker_paths = markers.select("upload_id", F.col("path").alias("marker_path")).join(listed, "marker_path", "left")
+    # Of requests that share a marker path, the listed marker can only vouch for the latest, which wrote it last.
+    newest = requests.join(marker_paths, "upload_id").groupBy("marker_path").agg(
+        F.max_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("_newest"))
+    marker_paths = marker_paths.join(newest, "marker_path").withColumn(
+        "_listed", F.when(F.col("upload_id") == F.col("_newest"), F.col("_listed"))).drop("_newest")
     pending = marker_paths.filter(F.col("_listed").isNull()).select("upload_id")
     done = marker_paths.filter(F.col("_listed")).select("upload_id", "marker_path",
                                                         F.lit("already_landed").alias("action"))
     to_land = requests.join(pending, "upload_id", "left_semi")
-    landed = land_requests(to_land, source_root, target_root, all_routes=routes)
+    landed = land_requests(to_land, source_root, target_root)
     landed = landed.join(marker_paths.select("upload_id", "marker_path"), "upload_id", "left").select(
         "upload_id", "marker_path", F.col("outcome").alias("action"))
     rejected = checked.filter(F.col("rejection").isNotNull()).select(

@@ -9,6 +9,7 @@ leading zeros survive and no value becomes a formula.
 from __future__ import annotations
 
 import io
+import re
 import uuid
 import zipfile
 from xml.sax.saxutils import escape
@@ -54,7 +55,10 @@ def write_catalog(tables: dict[str, DataFrame], root: str) -> DataFrame:
 
 def read_catalog_table(spark: SparkSession, root: str, sheet: str) -> DataFrame:
     """Read a stored sheet back in its stored column order (the partition column moved back)."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{sheet}")
+    path = f"{root.rstrip('/')}/{sheet}"
+    columns = [f for f in spark.read.parquet(path).schema.fields if f.name != "Vendor"]
+    # Declared, as a vendor named like a number would be read back as one.
+    df = spark.read.schema(T.StructType([*columns, T.StructField("Vendor", T.StringType())])).parquet(path)
     return df.select(*table_columns(sheet))
 
 
@@ -69,13 +73,17 @@ def _col_name(i: int) -> str:
     return name
 
 
+#: Characters that XML cannot hold, and text that already looks like their escape.
+CONTROLS = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+
+
 def _sheet_xml(rows: list[list[str]]) -> bytes:
     out = ['<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
            '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>']
     for r, cells in enumerate(rows, start=1):
         out.append(f'<row r="{r}">')
         for c, value in enumerate(cells):
-            text = escape(value or "")
+            text = escape(CONTROLS.sub(lambda m: f"_x{ord(m.group()):04X}_", value or ""))
             space = ' xml:space="preserve"' if text != text.strip() else ""
             out.append(f'<c r="{_col_name(c)}{r}" t="inlineStr"><is><t{space}>{text}</t></is></c>')
         out.append("</row>")

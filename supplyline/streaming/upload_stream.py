@@ -13,21 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyline.operators.uploads import route_uploads
-from supplyline.plans.landing import land_requests
+from supplyline.plans.landing import colliding, land_requests, landing_plan, planned_paths
 from supplyline.sources.tables import stream_reader
 
 
 def run_stream_uploads(spark: SparkSession, requests_path: str, source_root: str, target_root: str, sink: str,
                        checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     requests = stream_reader(spark, "upload_requests", requests_path, max_files_per_trigger).dropDuplicates(["upload_id"])
-    routes_table = f"{sink}/_routes"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        route_uploads(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{routes_table}/batch_id={batch_id}")
-        seen = spark.read.parquet(routes_table)
-        report = land_requests(batch, source_root, target_root, all_routes=seen)
+        _, routes, manifests, markers = landing_plan(batch)
+        planned_paths(routes, manifests, markers).write.mode("overwrite").parquet(f"{sink}/paths/batch_id={batch_id}")
+        report = land_requests(batch, source_root, target_root)
         report.write.mode("overwrite").parquet(f"{sink}/reports/batch_id={batch_id}")
 
     q = (requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
@@ -37,11 +34,7 @@ def run_stream_uploads(spark: SparkSession, requests_path: str, source_root: str
 
 def stream_upload_results(spark: SparkSession, sink: str) -> DataFrame:
     """Final per-request results, with collisions judged over every request seen."""
-    reports = spark.read.parquet(f"{sink}/reports").drop("batch_id")
-    routes = spark.read.parquet(f"{sink}/_routes")
-    counts = (routes.filter(F.col("path").isNotNull()).groupBy("container", "path")
-              .agg(F.countDistinct("upload_id").alias("_n")))
-    collides = (routes.filter(F.col("path").isNotNull()).join(counts, ["container", "path"])
-                .groupBy("upload_id").agg(F.max(F.col("_n") > 1).alias("_c")))
-    return reports.join(collides, "upload_id", "left").select(
-        "upload_id", "outcome", "files", "objects", F.coalesce("_c", F.lit(False)).alias("collides"))
+    reports = spark.read.parquet(f"{sink}/reports").drop("batch_id", "collides")
+    known = colliding(spark.read.parquet(f"{sink}/paths"))
+    return reports.join(known, "upload_id", "left").select(
+        "upload_id", "outcome", "files", "objects", F.coalesce("collides", F.lit(False)).alias("collides"))
