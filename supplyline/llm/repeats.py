@@ -12,7 +12,9 @@ strings as bytes, so they are not compared one by one:
    bytes that any of them covers.  A core that occurs once rules out all strings
    of the run; a whole that occurs again confirms them all.
 3. Only where a core occurs with different wholes, around the ends of repeated
-   passages, the strings are compared one by one, once for each different whole.
+   passages, the run is split by the distance to its anchor into parts of
+   ``PART_STRINGS`` strings.  Parts have cores and wholes of their own and are
+   judged in the same way; what is still open then is compared string by string.
 
 All steps are exact joins and counts over 128 bits of hashes, so the result is
 that of comparing all strings.  Equal runs are counted before they are
@@ -33,10 +35,17 @@ from supplyline.llm.exact_dedup import MOST_SLOTS, SLOTS_PER_ROW, BITMAP, bit_at
 from supplyline.session import materialize
 
 LENGTH, REACH = 400, 256
+#: Strings in a part of a run.
+PART_STRINGS = 16
+#: Passages that are cut out of a text at a time.
+MOST_PASSAGES = 10_000
 #: Bytes that are searched for anchors at a time; longer texts are read in overlapping parts.
 PART = 4_000_000
 LOW32 = np.uint64(0xFFFFFFFF)
 KEY = ["doc_id", "body"]
+KEY_TYPES = "doc_id long, body long"
+#: Strings that are judged together: starts of the first and the last one, distance to the anchor, core.
+PIECE = "first int, last int, lead int, core long"
 #: Stands for a missing ``doc_id`` in joins.
 NO_ID = -(1 << 63)
 
@@ -79,7 +88,10 @@ def signed(hashes, n: int) -> pa.Array:
 
 
 def find_runs(docs: DataFrame) -> DataFrame:
-    """All runs: ``doc_id, body`` (a hash of the text), ``first, last, core, whole``."""
+    """All runs: ``doc_id, body`` (a hash of the text), ``first, last, lead, core, whole``.
+
+    ``lead`` is the distance from the first string's start to the anchor.
+    """
     def each(batches):
         digest = xxhash.xxh3_64_intdigest
         for batch in batches:
@@ -97,8 +109,9 @@ def find_runs(docs: DataFrame) -> DataFrame:
                 core = signed((digest(data[a:a + LENGTH + 1 - REACH]) for a in anchor.tolist()), n)
                 whole = signed((digest(data[a:b + LENGTH], c - a) for a, b, c in zip(first.tolist(), last.tolist(), anchor.tolist())), n)
                 return pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(row), batch.column(1).take(row), pa.array(first + moved), pa.array(last + moved), core, whole],
-                    [*KEY, "first", "last", "core", "whole"])
+                    [batch.column(0).take(row), batch.column(1).take(row), pa.array((first + moved).astype(np.int32)),
+                     pa.array((last + moved).astype(np.int32)), pa.array((anchor - first).astype(np.int32)), core, whole],
+                    [*KEY, "first", "last", "lead", "core", "whole"])
 
             for row, text in enumerate(batch.column(2)):
                 text = text.as_py().encode()
@@ -111,30 +124,64 @@ def find_runs(docs: DataFrame) -> DataFrame:
             if held:
                 yield flush()
 
-    return docs.mapInArrow(each, "doc_id long, body long, first long, last long, core long, whole long")
+    return docs.mapInArrow(each, f"{KEY_TYPES}, {PIECE}, whole long")
 
 
-def strings_of(texts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``doc_id, body, first, core, string`` for every string of the ``chosen`` runs; ``string`` is a hash."""
-    lists = chosen.groupBy(*KEY).agg(F.collect_list(F.struct("first", "last", "core")).alias("runs"))
+def cut_out(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``doc_id, body, place, passage, pieces``: the bytes of each ``chosen`` run, which is its only piece."""
+    lists = chosen.groupBy(*KEY).agg(F.collect_list(F.struct("first", "last", "lead", "core")).alias("runs"))
 
     def each(batches):
-        digest = xxhash.xxh3_64_intdigest
         for batch in batches:
             for row in range(batch.num_rows):
                 text = batch.column(2)[row].as_py().encode()
-                runs = batch.column(3)[row].values
-                first, last = (runs.field(i).to_numpy() for i in (0, 1))
-                sizes = last - first + 1
-                starts = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                n = len(starts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(batch.column(0)[row], n), pa.repeat(batch.column(1)[row], n), pa.array(starts),
-                     pa.array(np.repeat(runs.field(2).to_numpy(), sizes)),
-                     signed((digest(text[a:a + LENGTH]) for a in starts.tolist()), n)], [*KEY, "first", "core", "string"])
+                found = batch.column(3)[row].values
+                for at in range(0, len(found), MOST_PASSAGES):
+                    runs = found.slice(at, MOST_PASSAGES)
+                    n, first, last = len(runs), runs.field("first"), runs.field("last")
+                    passages = [text[a:b + LENGTH] for a, b in zip(first.to_pylist(), last.to_pylist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(batch.column(0)[row], n), pa.repeat(batch.column(1)[row], n), first, pa.array(passages, pa.binary()),
+                         pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32)), runs)], [*KEY, "place", "passage", "pieces"])
 
     return texts.join(lists, KEY).select(*KEY, "text", "runs").mapInArrow(
-        each, "doc_id long, body long, first long, core long, string long")
+        each, f"{KEY_TYPES}, place int, passage binary, pieces array<struct<{PIECE}>>")
+
+
+def split(passages: DataFrame, size: int) -> DataFrame:
+    """The pieces of all passages, split by the distance to their anchor into pieces of ``size`` strings at most."""
+    def each(batches):
+        digest = xxhash.xxh3_64_intdigest
+        for batch in batches:
+            rows, places, cores, wholes = [], [], [], []
+            for row, (place, text, pieces) in enumerate(zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))):
+                for piece in pieces:
+                    first, last = piece["first"] - place, piece["last"] - place
+                    anchor = first + piece["lead"]
+                    for n in range((anchor - last) // size, piece["lead"] // size + 1):
+                        start = anchor - n * size  # the last string that may belong here; equal strings have equal ``n``
+                        a, b = max(first, start - size + 1), min(last, start)
+                        rows.append(row)
+                        places.append((place + a, place + b, anchor - a))
+                        cores.append(digest(text[start:start + LENGTH + 1 - size], (piece["core"] + n) % (1 << 64)))
+                        wholes.append(digest(text[a:b + LENGTH], anchor - a))
+            keys = batch.select([*KEY, "place"]).take(pa.array(rows, pa.int64()))
+            numbers = np.array(places, np.int32).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays(
+                [*keys.columns, *(pa.array(numbers[:, i]) for i in range(3)), signed(cores, len(rows)), signed(wholes, len(rows))],
+                [*KEY, "place", "first", "last", "lead", "core", "whole"])
+
+    return passages.select(*KEY, "place", "passage", "pieces").mapInArrow(each, f"{KEY_TYPES}, place int, {PIECE}, whole long")
+
+
+def judge(pieces: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Pieces that occur again as a whole, and one of each different piece whose core also occurs with another whole."""
+    rest = [c for c in pieces.columns if c not in ("core", "whole")]
+    wholes = materialize(pieces.groupBy("core", "whole").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(*rest)).alias("one")), name)
+    repeated = pieces.join(wholes.filter("n > 1").select("core", "whole"), ["core", "whole"]).select(*KEY, "first", "last")
+    mixed = wholes.groupBy("core").count().filter("count > 1").select("core")
+    return repeated, wholes.join(mixed, "core").select("one.*", "core")
 
 
 def find_repeats(texts: DataFrame) -> DataFrame:
@@ -143,21 +190,20 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     slots, wanted = 1 << 16, runs.count() * SLOTS_PER_ROW
     while slots < min(wanted, MOST_SLOTS):
         slots *= 2
-    runs = runs.withColumn("slot", F.pmod("core", F.lit(slots)))
-    seen = F.broadcast(repeated_slots(runs.select("slot")))  # a bitmap of ``slots`` bits at most
-    runs = runs.join(seen, F.expr(f"slot div {BITMAP} = bucket")).filter(bit_at(F.col("bits"), F.col("slot")))
-    runs = runs.select(*KEY, "first", "last", "core", "whole")
-
-    wholes = materialize(runs.groupBy("core", "whole").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct(*KEY, "first", "last")).alias("one")), "wholes")
-    repeated = runs.join(wholes.filter("n > 1").select("core", "whole"), ["core", "whole"]).select(*KEY, "first", "last")
-
-    mixed = wholes.groupBy("core").count().filter("count > 1").select("core")
-    chosen = wholes.join(mixed, "core").select("one.*", "core")
-    strings = materialize(strings_of(texts, chosen), "strings")
-    again = strings.groupBy("core", "string").count().filter("count > 1").select("core", "string")
-    single = strings.join(again, ["core", "string"]).select(*KEY, "first", F.col("first").alias("last"))
-    return repeated.unionByName(single)
+    slot = F.pmod("core", F.lit(slots))
+    seen = F.broadcast(repeated_slots(runs.select(slot.alias("slot"))))  # a bitmap of ``slots`` bits at most
+    maybe = runs.withColumn("slot", slot).join(seen, F.expr(f"slot div {BITMAP} = bucket")).filter(bit_at(F.col("bits"), F.col("slot")))
+    whole_runs, open_runs = judge(maybe.select(runs.columns), "runs-judged")
+
+    passages = materialize(cut_out(texts, open_runs), "passages")
+    parts = materialize(split(passages, PART_STRINGS), "parts")
+    whole_parts, open_parts = judge(parts, "parts-judged")
+
+    lists = open_parts.groupBy(*KEY, "place").agg(F.collect_list(F.struct("first", "last", "lead", "core")).alias("pieces"))
+    strings = materialize(split(passages.drop("pieces").join(lists, [*KEY, "place"]), 1).drop("place", "last", "lead"), "strings")
+    again = strings.groupBy("core", "whole").count().filter("count > 1").select("core", "whole")
+    single = strings.join(again, ["core", "whole"]).select(*KEY, "first", F.col("first").alias("last"))
+    return whole_runs.unionByName(whole_parts).unionByName(single)
 
 
 def covered(size: int, first: np.ndarray, last: np.ndarray) -> np.ndarray:
