@@ -230,12 +230,54 @@ def unknown_vendor_activity(spark: SparkSession, root: str) -> DataFrame:
     return reports.unknown_vendor_activity(names, vendors)
 
 
-def current_item_catalog(spark: SparkSession, root: str) -> DataFrame:
+def _exported(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Admitted form rows of exported batches, written once, and the batches."""
+    from supplyline.session import materialize
+
+    forms, vendors = _forms(spark, root)
+    detail = batches.assign_batches_detail(forms, vendors)
+    exported = materialize(batches.exportable_batches(detail), "exported-batches")
+    inside = detail.join(exported.select("session_id", "batch_no"), ["session_id", "batch_no"], "left_semi")
+    return materialize(catalog.admitted_forms(forms, inside), "exported"), exported
+
+
+def current_item_catalog(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Merge exported products into the catalog stored below ``output_root`` and return its current rows."""
     from supplyline.operators import reports
+    from supplyline.session import new_run_folder
+    from supplyline.sources.catalog_store import merge_rows
+
     forms, vendors = _forms(spark, root)
     detail = batches.assign_batches_detail(forms, vendors)
     items = catalog.item_master(catalog.admitted_forms(forms, detail))
-    return reports.current_item_catalog(items, batches.exportable_batches(detail))
+    rows = reports.exported_item_rows(items, batches.exportable_batches(detail))
+    target = output_root or new_run_folder(spark, "current-items")
+    return reports.current_item_catalog(merge_rows(rows, f"{target}/exported_items", ["session_id", "seq"]))
+
+
+def catalog_history(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Merge exported products into the history stored below ``output_root`` and return all versions."""
+    from supplyline.operators import history
+    from supplyline.session import new_run_folder
+    from supplyline.sources.catalog_store import merge_rows
+
+    admitted, exported = _exported(spark, root)
+    versions = history.exported_versions(catalog.catalog_tables(admitted), exported)
+    target = output_root or new_run_folder(spark, "history")
+    return history.catalog_history(merge_rows(versions, f"{target}/versions", ["session_id", "seq"]))
+
+
+def compare_interchange_prices(spark: SparkSession, root: str, as_of: str = "2026-03-01") -> DataFrame:
+    """For each replaced part number, what vendors charge on day ``as_of`` and which product is cheapest."""
+    from supplyline.operators import reports
+    from supplyline.session import materialize
+
+    admitted, exported = _exported(spark, root)
+    current = reports.current_items(reports.exported_item_rows(catalog.item_master(admitted), exported))
+    # Stored first: filters on derived prices would repeat their long expressions.
+    prices = materialize(catalog.pricing(catalog.pricing_levels(admitted)).select(
+        "session_id", "seq", "Currency", "Pricing_Type", "Pricing_Amount", "Effective_Date", "Start_Date", "End_Date"), "prices")
+    return reports.compare_interchange_prices(current, catalog.part_interchange(admitted), prices, as_of)
 
 
 def interchange_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -410,12 +452,21 @@ def path_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per vendor, the time from each landable request to its completion marker."""
-    from supplyline.operators import reports, uploads
+    from supplyline.operators import reports
+    from supplyline.plans.landing import landing_plan
+
+    requests = _uploads(spark, root)
+    return reports.landing_latency(requests, landing_plan(requests)[3], read_table(spark, root, "landing_store"))
+
+
+def reconcile_landings(spark: SparkSession, root: str) -> DataFrame:
+    """State of every object that upload requests should have left in the store, and which requests to land again."""
+    from supplyline.operators import landing_audit
+    from supplyline.plans.landing import landing_plan
+
     requests = _uploads(spark, root)
-    checked = uploads.validate_uploads(requests)
-    markers = uploads.marker_plan(requests, checked, uploads.route_uploads(requests, checked))
-    store = spark.read.parquet(f"{root.rstrip('/')}/landing_store.parquet")
-    return reports.landing_latency(requests, markers, store)
+    expected = landing_audit.expected_objects(requests, *landing_plan(requests)[1:])
+    return landing_audit.reconcile_landings(expected, read_table(spark, root, "staged_files"), read_table(spark, root, "landing_store"))
 
 
 # ---------------------------------------------------------------- assets

@@ -33,6 +33,18 @@ def table_columns(sheet: str) -> list[str]:
     return keys + (cols if "Vendor" in cols else ["Vendor"] + cols)
 
 
+def merge_rows(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Add the rows whose ``key`` the table stored at ``path`` lacks; return the whole table.
+
+    The table is made if it is missing.  Merging the same rows again adds none.
+    """
+    spark = rows.sparkSession
+    spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(path)
+    table = spark.read.schema(rows.schema)
+    rows.join(table.parquet(path).select(*key), key, "left_anti").select(*rows.columns).write.mode("append").parquet(path)
+    return table.parquet(path)
+
+
 def write_catalog(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Store the eight tables under ``root/{sheet}`` partitioned by Vendor; report rows and columns.
 

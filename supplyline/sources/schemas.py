@@ -98,6 +98,8 @@ CLEANUP_REQUESTS = T.StructType([
     T.StructField("vendor", S), T.StructField("keep_blob_paths", ARR),
 ])
 
+STAGED_FILES = T.StructType([T.StructField("source_path", S), T.StructField("content", T.BinaryType())])
+
 TABLES = {
     "product_forms": PRODUCT_FORMS,
     "feed_vendors": FEED_VENDORS,
@@ -105,4 +107,6 @@ TABLES = {
     "blob_store": BLOB_STORE,
     "asset_offers": ASSET_OFFERS,
     "cleanup_requests": CLEANUP_REQUESTS,
+    "landing_store": BLOB_STORE,
+    "staged_files": STAGED_FILES,
 }

@@ -62,7 +62,7 @@ def fingerprint_files(blobs: DataFrame) -> DataFrame:
                         sha256_hex(F.col("content")).alias("sha256"))
 
 
-def _json_object(blobs: DataFrame) -> Column:
+def json_object(blobs: DataFrame) -> Column:
     """The content of each file as a variant if it is exactly one JSON object in valid UTF-8, else null.
 
     A parser alone would accept text behind the object, so the content is read
@@ -99,7 +99,7 @@ def read_manifests(blobs: DataFrame) -> DataFrame:
     and null fields: that row is the quarantine record.
     """
     manifests = blobs.filter(F.col("path").startswith("raw/vendor=") & F.col("path").rlike(MANIFEST_PATH))
-    manifests = manifests.withColumn("_json", _json_object(blobs))
+    manifests = manifests.withColumn("_json", json_object(blobs))
     fields = _string_fields(F.col("_json"), MANIFEST_FIELDS)
     return manifests.select(
         "path", F.regexp_extract("path", MANIFEST_PATH, 1).alias("vendor"), F.col("_json").isNotNull().alias("valid"),
@@ -115,7 +115,7 @@ MARKER_STRING_FIELDS = ["submission_type", "vendor", "vendor_type", "uploaded_fi
 def read_markers(blobs: DataFrame) -> DataFrame:
     """Every completion marker with its fields; unparsable markers have ``valid`` false."""
     markers = blobs.filter(F.col("path").startswith("raw/notifymarker/") & F.col("path").rlike(MARKER_PATH))
-    markers = markers.withColumn("_json", _json_object(blobs))
+    markers = markers.withColumn("_json", json_object(blobs))
     fields = _string_fields(F.col("_json"), {k: k for k in MARKER_STRING_FIELDS})
     files = F.try_variant_get("_json", "$['uploaded_files']", "variant")
     uploaded_files = F.when(F.schema_of_variant(files).isin("ARRAY<STRING>", "ARRAY<VOID>"),
