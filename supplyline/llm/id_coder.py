@@ -30,8 +30,12 @@ BLOCK, LEAST_BLOCK, LANES = 8192, 1024, 2048
 TOTAL_BITS, SLOT_BITS = 26, 18
 #: Probabilities of orders 2 and 1 stay below 31/32 and 7/8, which leaves each slot of order 0 a share.
 TOP2, TOP1 = (1 << TOTAL_BITS) // 32 * 31, (1 << 16) // 8 * 7
-BITS1, BITS2 = 11, 12
+BITS1, BITS2 = 9, 10
 RATE = 5
+#: Ids below this are counted in an array, which is faster than sorting them.
+MOST_COUNTED = 1 << 20
+#: Spreads the numbers of up to 2 ** 18 ids over 50 bits.
+SPREAD = 0x9E3779B1
 LOW32, ONE32, WORD = np.uint64(0xFFFFFFFF), np.uint64(1 << 32), np.uint64(32)
 
 
@@ -47,31 +51,36 @@ def slots_of(counts: np.ndarray) -> np.ndarray:
     return np.arange(len(counts) + 1) + np.concatenate([[0], np.cumsum(counts) * spare // max(1, counts.sum())])
 
 
+def numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids in order, the number of each of ``ids`` among them, and their counts."""
+    if not len(ids) or ids.max() >= MOST_COUNTED:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    table = np.flatnonzero(counts)
+    return table.astype(np.uint32), (np.cumsum(counts > 0) - 1).take(ids), counts[table]
+
+
 class Model:
     """The adaptive state of all blocks of a frame; ids are numbered by their place in the table."""
 
     def __init__(self, lanes: int, symbols: int):
-        spread = np.arange(symbols + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        self.hash1 = (spread >> np.uint64(64 - BITS1)).astype(np.int64)
-        self.hash2 = (spread >> np.uint64(64 - BITS2)).astype(np.int64)
-        self.hash3 = ((spread >> np.uint64(20)) & np.uint64((1 << BITS2) - 1)).astype(np.int64)
         lane = np.arange(lanes, dtype=np.int64)
         self.base1, self.base2, self.base = lane << BITS1, lane << BITS2, lane << 7
         self.last1 = np.zeros(lanes << BITS1, np.int32)  # id * 8 + confidence
         self.last2 = np.zeros(lanes << BITS2, np.int32)
         self.share2 = np.full(lanes << 7, 1 << (TOTAL_BITS - 2), np.int32)
         self.share1 = np.full(lanes << 7, 1 << 14, np.int32)
-        self.before = self.before2 = np.full(lanes, symbols, np.int64)
+        self.before = self.before2 = np.full(lanes, symbols * SPREAD, np.int64)  # spread, as hashes need them
 
     def predict(self) -> None:
         """Set the guesses of orders 2 and 1 and the widths ``f2``, ``f1`` and ``rest`` of the three parts."""
-        self.at1 = self.base1 + self.hash1[self.before]
-        self.at2 = self.base2 + (self.hash2[self.before] ^ self.hash3[self.before2])
-        self.entry1, self.entry2 = self.last1[self.at1], self.last2[self.at2]
+        self.at1 = self.base1 + (self.before >> 20 & (1 << BITS1) - 1)
+        self.at2 = self.base2 + ((self.before >> 20 ^ self.before2 >> 27) & (1 << BITS2) - 1)
+        self.entry1, self.entry2 = self.last1.take(self.at1), self.last2.take(self.at2)
         self.guess1, self.guess2 = self.entry1 >> 3, self.entry2 >> 3
         self.sure1, self.sure2 = self.entry1 & 7, self.entry2 & 7
         self.at = self.base + (self.sure2 << 3) + self.sure1 + ((self.guess1 == self.guess2) << 6)
-        self.f2, self.s1 = self.share2[self.at].astype(np.int64), self.share1[self.at].astype(np.int64)
+        self.f2, self.s1 = self.share2.take(self.at).astype(np.int64), self.share1.take(self.at).astype(np.int64)
         left = (1 << TOTAL_BITS) - self.f2
         self.f1 = (left * self.s1) >> 16
         self.rest = left - self.f1
@@ -83,14 +92,14 @@ class Model:
         fresh = symbol << 3
         self.last2[self.at2] = np.where(hit2, self.entry2 + (self.sure2 < 7), fresh)
         self.last1[self.at1] = np.where(symbol == self.guess1, self.entry1 + (self.sure1 < 7), fresh)
-        self.before2, self.before = self.before, symbol
+        self.before2, self.before = self.before, symbol * SPREAD
 
 
 def encode_frame(ids: np.ndarray) -> bytes:
     """Code ``ids`` (unsigned 32-bit integers, possibly none) as a frame."""
     ids = np.ascontiguousarray(ids, "<u4")
     n = len(ids)
-    table, symbols, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    table, symbols, counts = numbered(ids)
     size = int(min(BLOCK, max(LEAST_BLOCK, -(-n // LANES))))
     lanes = -(-n // size)
     packed = zlib.compress(np.concatenate([np.diff(table, prepend=np.uint32(0)), counts.astype("<u4")]).astype("<u4").tobytes())
@@ -98,6 +107,7 @@ def encode_frame(ids: np.ndarray) -> bytes:
     if not n:
         return head
     bounds = slots_of(counts)
+    above = bounds[1:]
     grid = np.full(lanes * size, symbols[-1], np.int64)  # the last block is filled up with its last id
     grid[:n] = symbols
     grid = np.ascontiguousarray(grid.reshape(lanes, size).T)
@@ -109,8 +119,8 @@ def encode_frame(ids: np.ndarray) -> bytes:
         model.predict()
         hit2 = symbol == model.guess2
         hit1 = (symbol == model.guess1) & ~hit2
-        a = model.rest * bounds[symbol] >> SLOT_BITS
-        b = model.rest * bounds[symbol + 1] >> SLOT_BITS
+        a = model.rest * bounds.take(symbol) >> SLOT_BITS
+        b = model.rest * above.take(symbol) >> SLOT_BITS
         start = np.where(hit2, 0, np.where(hit1, model.f2, model.f2 + model.f1 + a))
         part = np.where(hit2, model.f2, np.where(hit1, model.f1, b - a))
         unit = width >> shift
@@ -145,6 +155,7 @@ def decode_frame(data: bytes) -> np.ndarray:
     table, counts = np.frombuffer(zlib.decompress(data[HEAD.size:at]), "<u4").reshape(2, entries)
     table = np.cumsum(table, dtype=np.uint32)
     bounds = slots_of(counts.astype(np.int64))
+    above = bounds[1:]
     owner = np.repeat(np.arange(entries), np.diff(bounds))
     used, sums = np.frombuffer(data, "<u4", 2 * lanes, at).reshape(2, lanes).astype(np.int64)
     words = np.frombuffer(data, "<u4", int(used.sum()), at + 8 * lanes).astype(np.uint64)
@@ -155,7 +166,7 @@ def decode_frame(data: bytes) -> np.ndarray:
     model = Model(lanes, entries)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     grid = np.empty((size, lanes), np.int64)
-    shift, most, slots = np.uint64(TOTAL_BITS), (1 << TOTAL_BITS) - 1, (1 << SLOT_BITS) - 1
+    shift, most = np.uint64(TOTAL_BITS), (1 << TOTAL_BITS) - 1
     for step in range(size):
         model.predict()
         unit = width >> shift
@@ -164,9 +175,9 @@ def decode_frame(data: bytes) -> np.ndarray:
         base = model.f2 + model.f1
         hit1 = (value < base) & ~hit2
         slot = (((np.maximum(value - base, 0) + 1) << SLOT_BITS) - 1) // model.rest
-        symbol = np.where(hit2, model.guess2, np.where(hit1, model.guess1, owner[np.minimum(slot, slots)]))
-        a = model.rest * bounds[symbol] >> SLOT_BITS
-        b = model.rest * bounds[symbol + 1] >> SLOT_BITS
+        symbol = np.where(hit2, model.guess2, np.where(hit1, model.guess1, owner.take(slot, mode="clip")))
+        a = model.rest * bounds.take(symbol) >> SLOT_BITS
+        b = model.rest * above.take(symbol) >> SLOT_BITS
         start = np.where(hit2, 0, np.where(hit1, model.f2, base + a))
         part = np.where(hit2, model.f2, np.where(hit1, model.f1, b - a))
         low += unit * start.astype(np.uint64)
