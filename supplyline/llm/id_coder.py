@@ -13,7 +13,7 @@ each pair of their confidences (how often in a row each has been right).
 
 Blocks are independent, so all blocks of a frame advance together: each step
 codes one id of every block with whole-array operations.  Everything is
-integer arithmetic, so any machine decodes what another one wrote.
+exact arithmetic, so any machine decodes what another one wrote.
 """
 
 from __future__ import annotations
@@ -76,11 +76,12 @@ class Model:
         """Set the guesses of orders 2 and 1 and the widths ``f2``, ``f1`` and ``rest`` of the three parts."""
         self.at1 = self.base1 + (self.before >> 20 & (1 << BITS1) - 1)
         self.at2 = self.base2 + ((self.before >> 20 ^ self.before2 >> 27) & (1 << BITS2) - 1)
-        self.entry1, self.entry2 = self.last1.take(self.at1), self.last2.take(self.at2)
+        self.entry1, self.entry2 = self.last1.take(self.at1, mode="clip"), self.last2.take(self.at2, mode="clip")
         self.guess1, self.guess2 = self.entry1 >> 3, self.entry2 >> 3
         self.sure1, self.sure2 = self.entry1 & 7, self.entry2 & 7
         self.at = self.base + (self.sure2 << 3) + self.sure1 + ((self.guess1 == self.guess2) << 6)
-        self.f2, self.s1 = self.share2.take(self.at).astype(np.int64), self.share1.take(self.at).astype(np.int64)
+        self.f2 = self.share2.take(self.at, mode="clip").astype(np.int64)
+        self.s1 = self.share1.take(self.at, mode="clip").astype(np.int64)
         left = (1 << TOTAL_BITS) - self.f2
         self.f1 = (left * self.s1) >> 16
         self.rest = left - self.f1
@@ -113,14 +114,15 @@ def encode_frame(ids: np.ndarray) -> bytes:
     grid = np.ascontiguousarray(grid.reshape(lanes, size).T)
     model = Model(lanes, len(table))
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    words, used = np.zeros((lanes, size * 7 // 8 + 4), "<u4"), np.zeros(lanes, np.int64)
+    room = size * 7 // 8 + 4
+    words, used = np.zeros(lanes * room, "<u4"), np.arange(lanes) * room  # where each block writes next
     shift = np.uint64(TOTAL_BITS)
     for symbol in grid:
         model.predict()
         hit2 = symbol == model.guess2
         hit1 = (symbol == model.guess1) & ~hit2
-        a = model.rest * bounds.take(symbol) >> SLOT_BITS
-        b = model.rest * above.take(symbol) >> SLOT_BITS
+        a = model.rest * bounds.take(symbol, mode="clip") >> SLOT_BITS
+        b = model.rest * above.take(symbol, mode="clip") >> SLOT_BITS
         start = np.where(hit2, 0, np.where(hit1, model.f2, model.f2 + model.f1 + a))
         part = np.where(hit2, model.f2, np.where(hit1, model.f1, b - a))
         unit = width >> shift
@@ -128,20 +130,20 @@ def encode_frame(ids: np.ndarray) -> bytes:
         width = unit * part.astype(np.uint64)
         if len(out := np.flatnonzero(width < ONE32)):
             at = low[out]
-            words[out, used[out]] = at >> WORD
+            words[used[out]] = at >> WORD
             used[out] += 1
             # A range across a word's end is cut there, so that the written word is settled.
             width[out] = np.minimum(width[out], LOW32 - (at & LOW32)) << WORD
             low[out] = at << WORD
             width[out] = np.maximum(width[out], ONE32)
         model.update(symbol, hit2, hit1)
-    lane = np.arange(lanes)
     for _ in range(2):
-        words[lane, used] = low >> WORD
+        words[used] = low >> WORD
         used += 1
         low = low << WORD
+    used -= np.arange(lanes) * room
     sums = [zlib.crc32(ids[i * size:(i + 1) * size]) for i in range(lanes)]
-    return b"".join([head, np.array([used, sums]).astype("<u4").tobytes(), *(words[i, :u].tobytes() for i, u in enumerate(used))])
+    return b"".join([head, np.array([used, sums]).astype("<u4").tobytes(), *(words[i * room:i * room + u].tobytes() for i, u in enumerate(used))])
 
 
 def decode_frame(data: bytes) -> np.ndarray:
@@ -174,10 +176,11 @@ def decode_frame(data: bytes) -> np.ndarray:
         hit2 = value < model.f2
         base = model.f2 + model.f1
         hit1 = (value < base) & ~hit2
-        slot = (((np.maximum(value - base, 0) + 1) << SLOT_BITS) - 1) // model.rest
+        # Exact in floating point: both sides fit 53 bits and the quotient has few, so rounding never reaches the next integer.
+        slot = ((((np.maximum(value - base, 0) + 1) << SLOT_BITS) - 1) / model.rest).astype(np.int64)
         symbol = np.where(hit2, model.guess2, np.where(hit1, model.guess1, owner.take(slot, mode="clip")))
-        a = model.rest * bounds.take(symbol) >> SLOT_BITS
-        b = model.rest * above.take(symbol) >> SLOT_BITS
+        a = model.rest * bounds.take(symbol, mode="clip") >> SLOT_BITS
+        b = model.rest * above.take(symbol, mode="clip") >> SLOT_BITS
         start = np.where(hit2, 0, np.where(hit1, model.f2, base + a))
         part = np.where(hit2, model.f2, np.where(hit1, model.f1, b - a))
         low += unit * start.astype(np.uint64)

@@ -9,6 +9,7 @@ encoding every text from scratch and gives the same ids.
 from __future__ import annotations
 
 import os
+from itertools import repeat
 from unicodedata import is_normalized
 
 import numpy as np
@@ -117,15 +118,18 @@ class WordEncoder:
         stems = [s if s and s[-1].isalpha() else w for s, w in zip(stems, words)]
         tails = [w[len(s):] for s, w in zip(stems, words)]
         stems = [s.lower() if s.isascii() and s.isalpha() else s for s in stems]
-        if new := [s for s in dict.fromkeys([*stems, *tails]) if s not in self.known]:
+        parts = np.empty(2 * len(words), np.int64)
+        parts[::2] = np.fromiter(map(self.known.get, stems, repeat(-1)), np.int64, len(words))
+        parts[1::2] = np.fromiter(map(self.known.get, tails, repeat(-1)), np.int64, len(words))
+        if len(missing := np.flatnonzero(parts < 0)):
+            found = [(tails if i & 1 else stems)[i >> 1] for i in missing.tolist()]
+            new = list(dict.fromkeys(found))
             if len(self.known) + len(new) > MAX_STEMS and len(self.known) > 1:
                 self.forget()
                 return self._tables(words)
             self._learn(new)
-            self.ids, self.sizes = [np.concatenate(self.ids)], [np.concatenate(self.sizes)]
-        parts = np.empty(2 * len(words), np.int64)
-        parts[::2] = np.fromiter(map(self.known.__getitem__, stems), np.int64, len(words))
-        parts[1::2] = np.fromiter(map(self.known.__getitem__, tails), np.int64, len(words))
+            parts[missing] = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
+        self.ids, self.sizes = [np.concatenate(self.ids)], [np.concatenate(self.sizes)]
         first = np.concatenate([[0], np.cumsum(self.sizes[0])])
         ids, bounds = gather(self.ids[0], first, parts)
         return ids, bounds[::2]
@@ -134,7 +138,8 @@ class WordEncoder:
         """All ids of ``texts`` in a row, each text followed by ``end_id``, and where each text starts."""
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = split.flatten().dictionary_encode()
-        table, first = self._tables(coded.dictionary.to_pylist())
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # to_pylist takes eight times as long
+        table, first = self._tables(words)
         ids, ends = gather(table, first, coded.indices.to_numpy(zero_copy_only=False))
         counts = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
         bounds = ends[np.concatenate([[0], np.cumsum(counts)])]
@@ -148,8 +153,8 @@ class WordEncoder:
 
 def gather(values: np.ndarray, first: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lay the runs ``values[first[i]:first[i + 1]]`` of all ``picks`` in a row; also returns their bounds."""
-    sizes = first[picks + 1] - first[picks]
+    sizes = np.diff(first).take(picks, mode="clip")  # all are in range; clipping is faster than a check
     ends = np.concatenate([[0], np.cumsum(sizes)])
-    places = np.repeat((first[picks] - ends[:-1]).astype(np.int32), sizes)  # even one text of 2 GB has fewer ids
+    places = np.repeat((first.take(picks, mode="clip") - ends[:-1]).astype(np.int32), sizes)  # even one text of 2 GB has fewer ids
     places += np.arange(ends[-1], dtype=np.int32)
-    return values[places], ends
+    return values.take(places), ends
