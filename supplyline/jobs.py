@@ -291,17 +291,10 @@ def audit_vocabularies(spark: SparkSession, root: str) -> DataFrame:
     return reports.audit_vocabularies(catalog.catalog_tables(_admitted(spark, root, shared=True)))
 
 
-def append_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Append the products admitted by the later half of each session to the catalog of the earlier half.
-
-    The open catalog holds the tables built from actions up to each session's
-    median ``seq``; the rest of the actions are replayed on top of it with
-    the earlier state, and their admitted rows are appended.  The result is the
-    combined Pricing table, which equals the one built in a single pass.
-    """
-    from supplyline.operators.catalog import append_batch as append
-    forms, vendors = _forms(spark, root)
-    return append(forms, vendors)
+def append_batch(spark: SparkSession, root: str, catalog_root: str) -> DataFrame:
+    """Add the products of new form actions to the catalog stored at ``catalog_root``, whose batches may be open."""
+    from supplyline.plans.appending import append_products
+    return append_products(*_forms(spark, root), catalog_root)
 
 
 def intake_products(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:

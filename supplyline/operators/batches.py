@@ -111,7 +111,7 @@ def _fold_sessions(batches):
     """Per session, in chunk order: the start state and batches closed before each chunk."""
     out = []
     for (session_id,), rows in key_runs(batches, ["session_id"]):
-        state, closed = 0, 0
+        state, closed = int(rows["state"].iloc[0]), int(rows["closed"].iloc[0])
         for row in rows.itertuples(index=False):
             out.append((session_id, int(row.chunk), state, closed))
             closed += int(getattr(row, f"closed_{state}"))
@@ -157,12 +157,14 @@ def _replay_chunks(batches):
         yield pd.DataFrame({"session_id": sessions, "seq": pdf["seq"].to_numpy(), "batch_no": batch_no, "control": control})
 
 
-def replay_sessions(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK) -> DataFrame:
+def replay_sessions(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK, sessions: DataFrame | None = None) -> DataFrame:
     """Batch number and control outcome of every action.
 
     ``events`` has ``session_id, seq, letter``; the result has ``session_id,
     seq, batch_no, control`` where ``control`` is the outcome of generate,
-    download and reset actions (null for the others).  Three passes: chunk
+    download and reset actions (null for the others).  ``sessions`` gives the
+    ``state`` and number of ``closed`` batches that earlier actions left
+    (see :func:`session_states`); without it sessions start afresh.  Three passes: chunk
     summaries (rows hashed on ``(session, chunk)`` and sorted within their
     partition), an in-order fold of each session's few summaries, and the
     replay of each chunk from its start state.  Python sees whole sorted
@@ -176,6 +178,10 @@ def replay_sessions(events: DataFrame, chunk_rows: int = DEFAULT_CHUNK) -> DataF
     n = python_partitions(events.sparkSession)
     by_chunk = keyed.repartition(n, "session_id", "chunk").sortWithinPartitions("session_id", "chunk", "seq")
     summaries = by_chunk.mapInPandas(_summarise_chunks, SUMMARY_SCHEMA)
+    if sessions is None:
+        summaries = summaries.withColumns({"state": F.lit(0), "closed": F.lit(0)})
+    else:
+        summaries = summaries.join(sessions.select("session_id", "state", "closed"), "session_id", "left").fillna(0, ["state", "closed"])
     starts = (summaries.repartition(n, "session_id").sortWithinPartitions("session_id", "chunk")
               .mapInPandas(_fold_sessions, START_SCHEMA))
     with_start = keyed.join(starts, ["session_id", "chunk"])
@@ -205,26 +211,33 @@ def _letter():
     ).cast("int")
 
 
-def assign_batches_detail(forms: DataFrame, vendors: DataFrame, chunk_rows: int = DEFAULT_CHUNK) -> DataFrame:
+def assign_batches_detail(forms: DataFrame, vendors: DataFrame, chunk_rows: int = DEFAULT_CHUNK,
+                          sessions: DataFrame | None = None, held: DataFrame | None = None) -> DataFrame:
     """Every distinct action with its batch and outcome, plus the admission details.
 
     Columns: ``session_id, seq, ts, action, vendor, sku, is_valid, errors,
     batch_no, outcome, locked_vendor, first_seq``.  ``locked_vendor`` is set for
     wrong-vendor rows and ``first_seq`` for duplicate-SKU rows.
+
+    To go on from earlier actions, give the state they left (``sessions``, see
+    :func:`session_states`) and the products they admitted (``held``:
+    ``session_id, batch_no, seq, vendor, sku``), which lock open batches.
     """
     # The checked actions feed the replay twice and the admission aggregates
     # four times: write them once to the checkpoint folder (narrow rows) rather
     # than validating again for every use; this also keeps later plans small.
     checkpoint_root(forms.sparkSession)
     checked = checked_actions(forms, vendors).withColumn("letter", _letter()).checkpoint()
-    replay = replay_sessions(checked.select("session_id", "seq", "letter"), chunk_rows)
+    replay = replay_sessions(checked.select("session_id", "seq", "letter"), chunk_rows, sessions)
     rows = materialize(checked.join(replay, ["session_id", "seq"]), "replayed")
 
     valid_adds = rows.filter(F.col("letter") == VALID_ADD)
-    locks = valid_adds.groupBy("session_id", "batch_no").agg(
+    product = ["session_id", "batch_no", "seq", "vendor", "sku"]
+    earlier = valid_adds.select(*product).filter(F.lit(False)) if held is None else held.select(*product)
+    locks = valid_adds.select(*product).unionByName(earlier).groupBy("session_id", "batch_no").agg(
         F.min_by("vendor", "seq").alias("locked_vendor"))
     valid_adds = valid_adds.join(locks, ["session_id", "batch_no"])
-    right_vendor = valid_adds.filter(F.col("vendor") == F.col("locked_vendor"))
+    right_vendor = valid_adds.filter(F.col("vendor") == F.col("locked_vendor")).select(*product).unionByName(earlier)
     # The join above leaves a whole batch in one partition; a bulk-loaded one has to be dealt out by SKU.
     holders = right_vendor.repartition("session_id", "batch_no", "sku").groupBy("session_id", "batch_no", "sku").agg(F.min("seq").alias("first_seq"))
     adds = (
@@ -309,3 +322,26 @@ def batch_states(detail: DataFrame) -> DataFrame:
         "session_id", "batch_no",
         F.when(F.col("outcome") == "generated", F.lit("generated")).otherwise(F.lit("discarded")).alias("state"),
     )
+
+
+def session_states(detail: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Where the actions of ``detail`` leave each session: ``session_id, last_seq, state, closed``.
+
+    ``before`` holds the same columns for earlier actions of the sessions.
+    """
+    closing = F.col("outcome").isin("generated", "downloaded", "reset")
+    after = detail.groupBy("session_id").agg(
+        F.max("seq").alias("last_seq"), F.count_if(closing).alias("closed"),
+        F.max_by("outcome", F.when(closing, F.col("seq"))).alias("last_closing"),
+        F.max(F.when(F.col("outcome") == "admitted", F.col("batch_no"))).alias("last_filled"))
+    if before is None:
+        after = after.withColumns({"state_before": F.lit(0), "closed_before": F.lit(0)})
+    else:
+        after = after.join(before.select("session_id", F.col("state").alias("state_before"), F.col("closed").alias("closed_before")),
+                           "session_id", "left").fillna(0, ["state_before", "closed_before"])
+    closed = F.col("closed") + F.col("closed_before")
+    fresh = F.col("last_closing").isNotNull()
+    workbook = F.when(fresh, F.col("last_closing") == "generated").otherwise(F.col("state_before") >= 2)
+    filled = F.coalesce(F.col("last_filled") == closed + 1, F.lit(False)) | (~fresh & (F.col("state_before") % 2 == 1))
+    return after.select("session_id", "last_seq", (workbook.cast("int") * 2 + filled.cast("int")).alias("state"),
+                        closed.cast("long").alias("closed"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from supplyline.functions.text import format_fixed4, is_numeric, parse_number, strip
 from supplyline.functions.vocab import PRICING_METHOD_LABELS
-from supplyline.operators.batches import assign_batches_detail
 from supplyline.operators.forms import levels_column, zip_to_shortest
 from supplyline.sources.schemas import EHC_REGIONS, LEVEL_FIELDS, PRODUCT_SCALARS
 
@@ -333,21 +332,3 @@ def catalog_tables(admitted: DataFrame) -> dict[str, DataFrame]:
         "Digital_Assets": digital_assets(admitted),
         "Pricing": pricing(levels),
     }
-
-
-def append_batch(forms: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Append newly admitted products to an open catalog, keeping earlier rows.
-
-    The open catalog is built from each session's actions up to its median
-    ``seq``; the later actions are then admitted in the same replay (so the
-    open batches' locks and SKUs still apply) and only their rows are added
-    with ``unionByName``.  Duplicate child rows are kept.  Returns the
-    combined Pricing table with a ``source`` column (``open`` or ``appended``).
-    """
-    detail = assign_batches_detail(forms, vendors)
-    cut = detail.groupBy("session_id").agg(F.percentile_approx("seq", 0.5).alias("_cut"))
-    admitted = admitted_forms(forms, detail).join(cut, "session_id")
-    earlier = pricing(pricing_levels(admitted.filter(F.col("seq") <= F.col("_cut")).drop("_cut")))
-    later = pricing(pricing_levels(admitted.filter(F.col("seq") > F.col("_cut")).drop("_cut")))
-    return (earlier.withColumn("source", F.lit("open"))
-            .unionByName(later.withColumn("source", F.lit("appended"))))

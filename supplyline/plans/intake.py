@@ -3,23 +3,21 @@
 read forms (declared schema) -> validate -> replay sessions into batches ->
 split admitted products into the eight tables and the summary -> store the
 tables partitioned by vendor, write one workbook per exported batch -> report
-per batch.  The admitted rows are checkpointed once into the cluster's shared
-checkpoint folder: the eight tables, the summary and the report all read that
-copy instead of validating and replaying again, and a lost executor does not
-send the job back to the raw forms.  The admitted form rows are written as
-a parquet table there, so each catalog table reads only its own lists.
+per batch.  The admitted form rows are written once, as a parquet table in the
+cluster's shared checkpoint folder: each catalog table and the summary read
+only their own lists from it, and a lost executor does not send the job back
+to the raw forms.  Each catalog table is built and de-duplicated once;
+workbooks and the report read the stored catalog.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyline.operators import batches, catalog
 from supplyline.session import checkpoint_root, materialize
-from supplyline.sources.catalog_store import export_workbooks, write_catalog
+from supplyline.sources.catalog_store import export_workbooks, read_catalog_table, write_catalog
 
 TABLE_COUNTS = [
     ("Item_Master", "items"), ("Descriptions", "descriptions"), ("Extended_Info", "extended_info"),
@@ -28,28 +26,6 @@ TABLE_COUNTS = [
 ]
 
 
-@dataclass
-class IntakeResult:
-    outcomes: DataFrame      # every action: batch, outcome and messages
-    tables: dict[str, DataFrame]
-    summary: DataFrame
-    exported: DataFrame
-    batches: DataFrame       # the per-batch report
-
-
-def run_intake(forms: DataFrame, vendors: DataFrame) -> IntakeResult:
-    """Build every intake result lazily, over a checkpointed copy of the admission detail."""
-    checkpoint_root(forms.sparkSession)
-    detail = batches.assign_batches_detail(forms, vendors).checkpoint()
-    admitted = materialize(catalog.admitted_forms(forms, detail), "admitted")
-    tables = catalog.catalog_tables(admitted)
-    summary = catalog.batch_summary(admitted)
-    exported = batches.exportable_batches(detail)
-    report = batch_report(detail, tables)
-    outcomes = detail.select("session_id", "seq", "ts", "action", "batch_no", "outcome", "errors")
-    return IntakeResult(outcomes, tables, summary, exported, report)
-
-
 def batch_report(detail: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per batch holding an admitted product: vendor, state and table row counts."""
     admitted = detail.filter(F.col("outcome") == "admitted").groupBy("session_id", "batch_no").agg(
@@ -72,11 +48,15 @@ def intake_products(forms: DataFrame, vendors: DataFrame, output_root: str) -> D
     workbook per exported batch under ``workbooks/``.  Every output is
     replaced on a rerun.  Returns the per-batch report.
     """
-    result = run_intake(forms, vendors)
-    root = output_root.rstrip("/")
-    result.outcomes.write.mode("overwrite").parquet(f"{root}/outcomes")
-    write_catalog(result.tables, f"{root}/catalog").collect()
-    result.summary.write.mode("overwrite").partitionBy("vendor_name").parquet(f"{root}/summary")
-    export_workbooks(result.tables, result.exported, f"{root}/workbooks").write.mode("overwrite").parquet(
+    spark, root = forms.sparkSession, output_root.rstrip("/")
+    checkpoint_root(spark)
+    detail = batches.assign_batches_detail(forms, vendors).checkpoint()
+    detail.select("session_id", "seq", "ts", "action", "batch_no", "outcome", "errors").write.mode("overwrite").parquet(
+        f"{root}/outcomes")
+    admitted = materialize(catalog.admitted_forms(forms, detail), "admitted")
+    write_catalog(catalog.catalog_tables(admitted), f"{root}/catalog")
+    catalog.batch_summary(admitted).write.mode("overwrite").partitionBy("vendor_name").parquet(f"{root}/summary")
+    stored = {sheet: read_catalog_table(spark, f"{root}/catalog", sheet) for sheet, _ in TABLE_COUNTS}
+    export_workbooks(stored, batches.exportable_batches(detail), f"{root}/workbooks").write.mode("overwrite").parquet(
         f"{root}/workbook_index")
-    return result.batches
+    return batch_report(detail, stored)

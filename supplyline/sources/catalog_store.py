@@ -25,7 +25,6 @@ from supplyline.session import python_partitions, ship_package
 from supplyline.sources.objects import filesystem
 
 
-
 def table_columns(sheet: str) -> list[str]:
     """Stored column order: keys, ``Vendor`` (the partition column), then the sheet columns."""
     keys = ["session_id", "seq", "batch_no"] + ([] if sheet == "Item_Master" else ["pos"])
@@ -67,11 +66,10 @@ def write_catalog(tables: dict[str, DataFrame], root: str) -> DataFrame:
 
 def read_catalog_table(spark: SparkSession, root: str, sheet: str) -> DataFrame:
     """Read a stored sheet back in its stored column order (the partition column moved back)."""
-    path = f"{root.rstrip('/')}/{sheet}"
-    columns = [f for f in spark.read.parquet(path).schema.fields if f.name != "Vendor"]
-    # Declared, as a vendor named like a number would be read back as one.
-    df = spark.read.schema(T.StructType([*columns, T.StructField("Vendor", T.StringType())])).parquet(path)
-    return df.select(*table_columns(sheet))
+    # Declared, as a vendor named like a number would be read back as one and an empty table has no files to ask.
+    kinds = {"seq": T.LongType(), "batch_no": T.LongType(), "pos": T.IntegerType()}
+    schema = T.StructType([T.StructField(c, kinds.get(c, T.StringType())) for c in table_columns(sheet)])
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{sheet}").select(*table_columns(sheet))
 
 
 # ---------------------------------------------------------------- workbooks
