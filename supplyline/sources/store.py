@@ -157,16 +157,18 @@ def retain_latest(blobs: DataFrame) -> DataFrame:
 def retain_listed(requests: DataFrame, blobs: DataFrame) -> DataFrame:
     """For each clean-up request, the vendor's assets that are not on its keep list.
 
-    Requests join the assets on the first segment of the requested vendor
-    (an equi-join); the exact prefix ``raw/vendor={vendor}/assets/`` is then
-    checked, so vendor names holding ``/`` are matched exactly as well.  Kept
-    paths are removed with an anti-join on ``(request_id, path)``.
+    A path belongs to the vendor whose name stands before ``/assets/``, which
+    makes an equi-join on the exact name.  As names may hold slashes, a path
+    with several folders of that name is looked up under each.  Kept paths are
+    removed with an anti-join on ``(request_id, path)``.
     """
-    reqs = requests.filter(F.col("vendor").isNotNull() & (F.col("vendor") != "")).select(
-        "request_id", "vendor", "keep_blob_paths", F.substring_index("vendor", "/", 1).alias("_seg"))
-    assets = blobs.select("container", "path", F.regexp_extract("path", r"^raw/vendor=([^/]*)/", 1).alias("_seg"))
-    prefix = F.concat(F.lit("raw/vendor="), F.col("vendor"), F.lit("/assets/"))
-    candidates = reqs.join(assets, "_seg").filter(F.col("path").startswith(prefix))
+    folders = F.split(F.expr("substr(path, length('raw/vendor=') + 1)"), "/")
+    owners = F.transform(F.col("folders"), lambda name, at: F.when(
+        (name == "assets") & (at < F.size("folders") - 1), F.array_join(F.slice("folders", F.lit(1), at), "/")))
+    assets = (blobs.filter(F.col("path").startswith("raw/vendor=") & F.col("path").contains("/assets/"))
+              .select("container", "path", folders.alias("folders"))
+              .select("container", "path", F.explode(owners).alias("vendor")))
+    candidates = requests.select("request_id", "vendor").join(assets.filter("vendor <> ''"), "vendor")
     keep = requests.select("request_id", F.explode("keep_blob_paths").alias("path"))
     return candidates.join(keep, ["request_id", "path"], "left_anti").select(
         "request_id", "container", "vendor", "path")
