@@ -26,7 +26,7 @@ import numpy as np
 MAGIC = b"IDF1"
 HEAD = struct.Struct("<4sQIIII")  # magic, ids, block size, blocks, table entries, table bytes
 #: Ids per block at most and at least; frames of few ids get smaller blocks.
-BLOCK, LEAST_BLOCK, LANES = 8192, 1024, 2048
+BLOCK, LEAST_BLOCK, LANES = 8192, 1024, 4096
 TOTAL_BITS, SLOT_BITS = 26, 18
 #: Probabilities of orders 2 and 1 stay below 31/32 and 7/8, which leaves each slot of order 0 a share.
 TOP2, TOP1 = (1 << TOTAL_BITS) // 32 * 31, (1 << 16) // 8 * 7
