@@ -116,6 +116,19 @@ def test_benchmark_text(spark):
     assert decontaminate.find_contamination(docs, benchmark.limit(0)).filter("contaminated").count() == 0
 
 
+def test_large_benchmark(spark, monkeypatch):
+    words = [f"w{i * i % 97}" for i in range(300)]
+    items = [("long", " ".join(words)), ("short", "w1 w4"), ("other", " ".join(words[40:60])), ("marks", "." * 10_000_001)]
+    rows = [(i, " ".join(["x", *words[i:i + 8 + i % 9], "y w1", "w4" * (i % 2)])) for i in range(0, 290, 3)] + [(900, " ".join(words))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    whole = sorted(map(tuple, decontaminate.find_contamination(docs, benchmark).collect()))
+    assert whole[-1][1:4] == (300, 300, 3)
+    monkeypatch.setattr(decontaminate, "PART_WORDS", 7)
+    assert len(decontaminate.Items(benchmark, 10).parts) > 20
+    assert sorted(map(tuple, decontaminate.find_contamination(docs, benchmark).collect())) == whole
+
+
 def test_urls(spark):
     rules = [("com/", "allow"), ("shop.com/en/", "block"), ("net/x/", "block")]
     urls = {"http://A.com": ("a.com", "", None), "http://a.COM/": ("a.com", "/", "com/"), "https://www.shop.com/en/1?q=/#f": ("www.shop.com", "/en/1", "shop.com/en/"),
