@@ -3,21 +3,24 @@
 Every text starts a worklist.  A layer is scanned for secrets, then unwrapped:
 percent escapes and ``\\u``/``\\x`` escapes give the whole text anew with the
 escapes resolved, and each run of base64 characters that decodes to text, at
-once or after decompression, gives a layer of its own.  New layers join the
-worklist until none is left; a layer seen before is skipped, so encodings that
-lead back to themselves end.  Each layer knows where its characters came from,
+once or after decompression, gives a layer of its own.  Lines of base64 that
+follow each other are one run, and a run that starts or ends with something
+else, like the path of a URL, is searched for the text within.  New layers join
+the worklist until none is left; a layer seen before is skipped, so encodings
+that lead back to themselves end.  Each layer knows where its characters came from,
 so a secret found in any depth is reported as a span of the original text.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
 import hashlib
 import lzma
 import re
 import zlib
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,11 +33,23 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A run of base64 characters, with the lines after it that hold nothing else before their own run.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]++)*+={0,2}")
+LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
+PLAIN = str.maketrans("-_", "+/")
+#: What may stand before base64 and yet belongs to its characters.
+BORDER = re.compile(r"[/_-]")
+#: The first characters of gzip, bzip2, xz and zlib data in base64.
+PACKED = ("H4sI", "Qlpo", "/Td6WFoA", "eJw", "eNo", "eAE", "eF4")
+#: UTF-8 text of some length within other bytes.
+READABLE = re.compile(rb"(?:[\t\n\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3}){12,}+")
+#: Bytes that continue a character of UTF-8.
+LATER = bytes(range(128, 192))
 #: Bytes that one compressed run may unfold to; a larger one is scanned up to here, which a secret text never needs.
 MOST_BYTES = 64_000_000
 
 Span = tuple[int, int, int]  # start, kind, end
+Place = tuple[int, int]  # start, end
 
 
 def scan(text: str) -> list[Span]:
@@ -80,15 +95,107 @@ def unfold(data: bytes) -> bytes:
     return data
 
 
-def decode_run(run: str) -> str | None:
-    """The text behind a run of base64 characters, or None if it holds none."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
+def from_base64(run: str) -> bytes:
+    """The bytes behind base64 characters of either alphabet; a last character that holds no whole byte is left out."""
+    body = run.rstrip("=").translate(PLAIN)
+    body = body[:len(body) - (len(body) % 4 == 1)]
+    return binascii.a2b_base64(body + "=" * (-len(body) % 4))
+
+
+def readable(text: str) -> bool:
+    return sum(c.isprintable() or c.isspace() for c in text) >= 0.9 * len(text)
+
+
+def decode_lines(layer: str, lines: list[Place]) -> list[tuple[str, list[int]]]:
+    """The text behind base64 on ``lines``, with the place in it where each line begins; nothing if they hold none.
+
+    Compressed text has no such places.
+    """
+    data = from_base64("".join(layer[start:end] for start, end in lines))
+    inner = unfold(data)
     try:
-        data = unfold(base64.b64decode(body + "=" * (-len(body) % 4)))
-        text = data.decode("utf-8")
-    except (binascii.Error, UnicodeDecodeError):
-        return None
-    return text if sum(c.isprintable() or c.isspace() for c in text) >= 0.9 * len(text) else None
+        text = inner.decode("utf-8")
+    except UnicodeDecodeError:
+        return []
+    if not text or not readable(text):
+        return []
+    if inner is not data:
+        return [(text, [])]
+    begins, chars, size, at = [], 0, 0, 0
+    for start, end in lines:
+        begins.append(size)
+        chars += end - start
+        size, at = size + len(data[at:chars * 3 // 4].translate(None, LATER)), chars * 3 // 4
+    return [(text, begins)]
+
+
+def buried(run: str) -> Iterator[tuple[str, int, int, bool]]:
+    """Texts behind parts of a run that start after a border, or with the run.
+
+    Also gives where each part starts and ends, and whether it was compressed.
+
+    All parts that start at the same place of a group of four characters are
+    decoded at once, so a long run takes no longer for its many borders.
+    """
+    body = run.rstrip("=").translate(PLAIN)
+    starts = [0, *(m.end() for m in BORDER.finditer(run))]
+    for shift in range(4):
+        places = [(start - shift) // 4 * 3 for start in starts if start % 4 == shift]
+        if not places:
+            continue
+        data = from_base64(body[shift:])
+        for match in READABLE.finditer(data):
+            i = bisect_left(places, match.start())
+            if i < len(places) and places[i] < match.end():
+                part = data[places[i]:match.end()].decode("utf-8", "replace")
+                yield part, shift + places[i] // 3 * 4, min(len(run), shift - (-match.end() * 4 // 3)), False
+    for start in starts[1:]:
+        if body.startswith(PACKED, start):
+            for text, _ in decode_lines(run, [(start, len(run))]):
+                yield text, start, len(run), True
+
+
+def decode_block(layer: str, lines: list[Place]) -> Iterator[tuple[str, list[Place], list[int]]]:
+    """Texts behind lines of base64, each with its lines and where they begin in it.
+
+    Encoders wrap at a fixed width, so lines of one width, a shorter one after
+    them, and one before them that began elsewhere, are decoded together.
+    The shorter one may also be a word that follows.
+    """
+    widths = [end - start for start, end in lines]
+    at = 0
+    while at < len(lines):
+        after = widths[at + 1:at + 3]
+        body = at + (len(after) > 0 and after[0] != widths[at] and (after[0] > widths[at] or after[0] == after[-1] and len(after) == 2))
+        end = body + 1
+        while end < len(lines) and widths[end] == widths[body]:
+            end += 1
+        shorter = end < len(lines) and widths[end] < widths[body]
+        for last in (end + 1, end) if shorter else (end,):
+            if found := decode_lines(layer, lines[at:last]):
+                for text, begins in found:
+                    yield text, lines[at:last], begins
+                if not found[0][1]:  # lines after the first may be compressed each on its own
+                    for line in lines[at + 1:last]:
+                        yield from ((text, [line], begins) for text, begins in decode_lines(layer, [line]))
+                at = last
+                break
+        else:
+            last, furthest = body if body > at else end, end + shorter
+            alone = [(text, [line], begins) for line in lines[at:last] for text, begins in decode_lines(layer, [line])]
+            yield from alone
+            decoded = {found[0][0] for _, found, _ in alone}
+            rest = [line for line in lines[at:last] if line[0] not in decoded]
+            for group in [[line] for line in rest] if alone else [lines[at:furthest]]:
+                ends = [0]
+                for start, stop in group:
+                    ends.append(ends[-1] + stop - start)
+                for text, start, stop, packed in buried("".join(layer[a:b] for a, b in group)):
+                    i, j = bisect_right(ends, start) - 1, bisect_left(ends, stop) - 1
+                    if not alone and not packed:
+                        last = max(last, at + j + 1)  # these lines are read
+                    yield text, [(group[i][0] + start - ends[i], group[j][0] + stop - ends[j])], []
+            at = last
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -115,16 +222,25 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
         if ("%" in layer or "\\" in layer) and (resolved := unescape(layer)):
             add(resolved[0], _through(resolved[1], back))
         for match in BASE64.finditer(layer):
-            if inner := decode_run(match.group()):
-                place = back(*match.span())
-                add(inner, lambda start, end, place=place: place)
+            lines = [m.span() for m in LINE.finditer(layer, *match.span())]
+            for inner, held, begins in decode_block(layer, lines):
+                add(inner, _lines(held, begins, back))
     return plain, sorted(found)
 
 
+def _lines(lines: list[Place], begins: list[int], back):
+    """Maps spans of a decoded layer to the lines that hold them, or to all lines if it is not known where these begin."""
+    def span(start: int, end: int) -> Place:
+        if not begins:
+            return back(lines[0][0], lines[-1][1])
+        first = max(bisect_right(begins, start) - 1, 0)
+        last = max(bisect_right(begins, max(start, end - 1)) - 1, first)
+        return back(lines[first][0], lines[last][1])
+    return span
+
+
 def _through(places: list[tuple[int, int, int]], back):
     """Maps spans of an unescaped layer to those of the layer before it, and on through ``back``."""
-    from bisect import bisect_right
-
     starts = [p[0] for p in places]
 
     def span(start: int, end: int) -> tuple[int, int]:

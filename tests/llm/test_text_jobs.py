@@ -75,6 +75,27 @@ def test_encoded_secrets(wrap):
     assert kind == 0 and text.index(hidden) <= start < end <= text.index(hidden) + len(hidden)
 
 
+@pytest.mark.parametrize("pack", [lambda t: t.encode(), lambda t: gzip.compress(t.encode())])
+@pytest.mark.parametrize("before", ["", "see example.com/callback/", "data: "])
+def test_wrapped_base64(pack, before):
+    words = " ".join(f"wörd{i * 7919}" for i in range(40))
+    for shift in range(0, 60, 7):  # the made-up secret stands at different places of a line
+        lines = base64.encodebytes(pack(f"{words} {'x' * shift} {ASSIGN} {words}")).decode().strip()
+        for text in (f"{before}{lines}\nThanks\nfor all", f"{before}{lines}".replace("\n", "\r\n  ")):
+            (start, kind, end), = find_secrets(text)[1]
+            assert kind == 0 and len(before) <= start < end <= len(text.removesuffix("\nThanks\nfor all"))
+
+
+@pytest.mark.parametrize("path", ["example.com/callback/{}", "example.com/a/{}/next/page", "my-long_name-{}", "example.com/cb/{}?x=1"])
+def test_base64_in_paths(path):
+    for hidden in (f"xx {ASSIGN} yy", f"{ASSIGN} ??>>~~ÿÿ"):
+        for code in (base64.b64encode, base64.urlsafe_b64encode):
+            run = code(hidden.encode()).decode().rstrip("=")
+            text = path.format(run)
+            (start, kind, end), = find_secrets(text)[1]
+            assert kind == 0 and start == text.index(run) and end > start + 30
+
+
 def test_secret_table(spark):
     rows = [(1, f"{ASSIGN} {KEY}"), (2, None), (2, ""), (None, "%25" * 50 + "%"), (4, "a" * 300_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
