@@ -217,7 +217,7 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
         if layer is not text:
             for start, kind, end in scan(layer):
                 first, last = back(start, end)
-                if not any(s < last and first < e and k == kind for s, k, e in plain):
+                if not any(s <= first and last <= e and k == kind for s, k, e in plain):
                     found.add((first, kind, last))
         if ("%" in layer or "\\" in layer) and (resolved := unescape(layer)):
             add(resolved[0], _through(resolved[1], back))

@@ -96,6 +96,12 @@ def test_base64_in_paths(path):
             assert kind == 0 and start == text.index(run) and end > start + 30
 
 
+def test_partly_plain_secret():
+    text = "x token=abcdefgh%2Bijklmnop y"  # made up
+    plain, spans = find_secrets(text)
+    assert plain == [(2, 0, 16)] and spans == [(2, 0, 16), (2, 0, len(text) - 2)]
+
+
 def test_secret_table(spark):
     rows = [(1, f"{ASSIGN} {KEY}"), (2, None), (2, ""), (None, "%25" * 50 + "%"), (4, "a" * 300_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
