@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import binascii
 import bz2
+import codecs
 import hashlib
 import lzma
 import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,8 +47,12 @@ PACKED = ("H4sI", "Qlpo", "/Td6WFoA", "eJw", "eNo", "eAE", "eF4")
 READABLE = re.compile(rb"(?:[\t\n\r\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3}){12,}+")
 #: Bytes that continue a character of UTF-8.
 LATER = bytes(range(128, 192))
-#: Bytes that one compressed run may unfold to; a larger one is scanned up to here, which a secret text never needs.
-MOST_BYTES = 64_000_000
+#: Compressed text is scanned in pieces of about this many characters, of which each repeats the end of the one before.
+PIECE, OVERLAP = 64_000_000, 1_000_000
+#: Bytes that are decompressed at a time.
+STEP = 1_000_000
+#: Characters of base64 and what stands between its lines; a piece does not end among them.
+UNBROKEN = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_= \t\r\n"
 
 Span = tuple[int, int, int]  # start, kind, end
 Place = tuple[int, int]  # start, end
@@ -81,18 +87,44 @@ def unescape(text: str) -> tuple[str, list[tuple[int, int, int]]] | None:
     return ("".join([*parts, text[at:]]), places) if places else None
 
 
-def unfold(data: bytes) -> bytes:
-    """Decompress ``data`` if it starts like gzip, zlib, bzip2 or xz data; else return it as it is."""
-    try:
+def unfold(data: bytes) -> Iterator[bytes]:
+    """Decompress all members of gzip, zlib, bzip2 or xz data step by step, as far as they are sound."""
+    while data:
         if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] * 256 + data[1]) % 31 == 0:
-            return zlib.decompressobj(47).decompress(data, MOST_BYTES)
-        if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, MOST_BYTES)
-        if data[:6] == b"\xfd7zXZ\x00":
-            return lzma.LZMADecompressor().decompress(data, MOST_BYTES)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        pass
-    return data
+            member = zlib.decompressobj(47)
+        elif data[:3] == b"BZh":
+            member = bz2.BZ2Decompressor()
+        elif data[:6] == b"\xfd7zXZ\x00":
+            member = lzma.LZMADecompressor()
+        else:
+            return
+        try:
+            while not member.eof:
+                step = member.decompress(data, STEP)
+                data = getattr(member, "unconsumed_tail", b"")
+                if not step and not member.eof:
+                    return  # the data end early
+                yield step
+        except (zlib.error, OSError, lzma.LZMAError, EOFError):
+            return
+        data = member.unused_data.lstrip(b"\0")  # members may be padded
+
+
+def unfolded_text(data: bytes) -> Iterator[str]:
+    """The readable text behind compressed ``data``, in pieces that overlap; bytes that are no UTF-8 count as unreadable."""
+    decoder = codecs.getincrementaldecoder("utf-8")("surrogateescape")
+    parts: list[str] = []
+    size = fresh = 0
+    for step in chain(unfold(data), [None]):
+        if step:
+            parts.append(decoder.decode(step))
+            size, fresh = size + len(parts[-1]), fresh + len(parts[-1])
+        if fresh and (size >= PIECE or step is None):
+            piece = "".join(parts)
+            if readable(piece):
+                yield piece
+            start = max(min(size - OVERLAP, len(piece.rstrip(UNBROKEN))), size // 2)
+            parts, size, fresh = [piece[start:]], size - start, 0
 
 
 def from_base64(run: str) -> bytes:
@@ -106,27 +138,27 @@ def readable(text: str) -> bool:
     return sum(c.isprintable() or c.isspace() for c in text) >= 0.9 * len(text)
 
 
-def decode_lines(layer: str, lines: list[Place]) -> list[tuple[str, list[int]]]:
-    """The text behind base64 on ``lines``, with the place in it where each line begins; nothing if they hold none.
+def decode_lines(layer: str, lines: list[Place]) -> tuple[Iterator[str], list[int]] | None:
+    """The text behind base64 on ``lines``, with the place in it where each line begins; None if they hold none.
 
-    Compressed text has no such places.
+    Compressed text comes in pieces and has no such places.
     """
     data = from_base64("".join(layer[start:end] for start, end in lines))
-    inner = unfold(data)
+    pieces = unfolded_text(data)
+    if first := next(pieces, None):
+        return chain([first], pieces), []
     try:
-        text = inner.decode("utf-8")
+        text = data.decode("utf-8")
     except UnicodeDecodeError:
-        return []
+        return None
     if not text or not readable(text):
-        return []
-    if inner is not data:
-        return [(text, [])]
+        return None
     begins, chars, size, at = [], 0, 0, 0
     for start, end in lines:
         begins.append(size)
         chars += end - start
         size, at = size + len(data[at:chars * 3 // 4].translate(None, LATER)), chars * 3 // 4
-    return [(text, begins)]
+    return iter([text]), begins
 
 
 def buried(run: str) -> Iterator[tuple[str, int, int, bool]]:
@@ -151,8 +183,8 @@ def buried(run: str) -> Iterator[tuple[str, int, int, bool]]:
                 yield part, shift + places[i] // 3 * 4, min(len(run), shift - (-match.end() * 4 // 3)), False
     for start in starts[1:]:
         if body.startswith(PACKED, start):
-            for text, _ in decode_lines(run, [(start, len(run))]):
-                yield text, start, len(run), True
+            if found := decode_lines(run, [(start, len(run))]):
+                yield from ((text, start, len(run), True) for text in found[0])
 
 
 def decode_block(layer: str, lines: list[Place]) -> Iterator[tuple[str, list[Place], list[int]]]:
@@ -173,19 +205,22 @@ def decode_block(layer: str, lines: list[Place]) -> Iterator[tuple[str, list[Pla
         shorter = end < len(lines) and widths[end] < widths[body]
         for last in (end + 1, end) if shorter else (end,):
             if found := decode_lines(layer, lines[at:last]):
-                for text, begins in found:
-                    yield text, lines[at:last], begins
-                if not found[0][1]:  # lines after the first may be compressed each on its own
+                yield from ((text, lines[at:last], found[1]) for text in found[0])
+                if not found[1]:  # lines after the first may be compressed each on its own
                     for line in lines[at + 1:last]:
-                        yield from ((text, [line], begins) for text, begins in decode_lines(layer, [line]))
+                        if found := decode_lines(layer, [line]):
+                            yield from ((text, [line], found[1]) for text in found[0])
                 at = last
                 break
         else:
             last, furthest = body if body > at else end, end + shorter
-            alone = [(text, [line], begins) for line in lines[at:last] for text, begins in decode_lines(layer, [line])]
-            yield from alone
-            decoded = {found[0][0] for _, found, _ in alone}
-            rest = [line for line in lines[at:last] if line[0] not in decoded]
+            alone, rest = False, []
+            for line in lines[at:last]:
+                if found := decode_lines(layer, [line]):
+                    alone = True
+                    yield from ((text, [line], found[1]) for text in found[0])
+                else:
+                    rest.append(line)
             for group in [[line] for line in rest] if alone else [lines[at:furthest]]:
                 ends = [0]
                 for start, stop in group:
@@ -198,33 +233,38 @@ def decode_block(layer: str, lines: list[Place]) -> Iterator[tuple[str, list[Pla
             at = last
 
 
+def inner_layers(layer: str, back) -> Iterator[tuple]:
+    """The layers right behind ``layer``, one at a time, each with the way back from its places."""
+    if ("%" in layer or "\\" in layer) and (resolved := unescape(layer)):
+        yield resolved[0], _through(resolved[1], back)
+    for match in BASE64.finditer(layer):
+        lines = [m.span() for m in LINE.finditer(layer, *match.span())]
+        for inner, held, begins in decode_block(layer, lines):
+            yield inner, _lines(held, begins, back)
+
+
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Secrets written plainly in ``text``, and all of them with those behind encodings, by start and kind."""
     plain = scan(text)
     found = set(plain)
-    seen = {hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest()}
-    work = [(text, lambda start, end: (start, end))]
-
-    def add(layer: str, back) -> None:
-        mark = hashlib.sha256(layer.encode("utf-8", "surrogatepass")).digest()
-        # A layer that was seen at another place has the same secrets there, so the place belongs to the mark.
-        if layer and (mark := mark + repr(back(0, len(layer))).encode()) not in seen:
-            seen.add(mark)
-            work.append((layer, back))
-
+    seen: set[bytes] = set()
+    work = [iter([(text, lambda start, end: (start, end))])]
     while work:
-        layer, back = work.pop()
+        layer, back = next(work[-1], (None, None))
+        if layer is None:
+            work.pop()
+            continue
+        # A layer that was seen at another place has the same secrets there, so the place belongs to the mark.
+        mark = hashlib.sha256(layer.encode("utf-8", "surrogatepass")).digest() + repr(back(0, len(layer))).encode()
+        if not layer or mark in seen:
+            continue
+        seen.add(mark)
         if layer is not text:
             for start, kind, end in scan(layer):
                 first, last = back(start, end)
                 if not any(s <= first and last <= e and k == kind for s, k, e in plain):
                     found.add((first, kind, last))
-        if ("%" in layer or "\\" in layer) and (resolved := unescape(layer)):
-            add(resolved[0], _through(resolved[1], back))
-        for match in BASE64.finditer(layer):
-            lines = [m.span() for m in LINE.finditer(layer, *match.span())]
-            for inner, held, begins in decode_block(layer, lines):
-                add(inner, _lines(held, begins, back))
+        work.append(inner_layers(layer, back))
     return plain, sorted(found)
 
 

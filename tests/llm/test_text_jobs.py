@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import hashlib
+import lzma
 import re
 from urllib.parse import quote
 
 import pytest
 
-from supplyline.llm import decontaminate, quality, url_filter
+from supplyline.llm import decontaminate, quality, secrets, url_filter
 from supplyline.llm.main_text import extract_pages, least_cut, main_text
 from supplyline.llm.secrets import find_secrets, joined, scan_documents
 
@@ -96,6 +98,21 @@ def test_base64_in_paths(path):
             assert kind == 0 and start == text.index(run) and end > start + 30
 
 
+@pytest.mark.parametrize("pack", [gzip.compress, bz2.compress, lzma.compress])
+def test_long_compressed_text(pack, monkeypatch):
+    log = "".join(f"é line {i} of a made-up log\n" for i in range(300))
+    inner = base64.encodebytes(pack(f"{log[:900]} {KEY}".encode())).decode()
+    members = [log, f"{log}{ASSIGN}\n{log}", log, f"{log}: {inner}\n{log}"]
+    text = "at " + base64.b64encode(b"".join(pack(m.encode()) for m in members)).decode()
+    want = [(3, 0, len(text)), (3, 1, len(text))]
+    assert find_secrets(text)[1] == want
+    monkeypatch.setattr(secrets, "OVERLAP", 50)
+    for step, piece in ((7, 2000), (501, 2500), (999, 3001)):
+        monkeypatch.setattr(secrets, "STEP", step)
+        monkeypatch.setattr(secrets, "PIECE", piece)
+        assert find_secrets(text)[1] == want
+
+
 def test_partly_plain_secret():
     text = "x token=abcdefgh%2Bijklmnop y"  # made up
     plain, spans = find_secrets(text)
