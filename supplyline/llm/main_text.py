@@ -29,6 +29,8 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 #: Elements that close an open element of the same kind when they start.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
+#: Elements that may stand in a head; text or any other element ends it, as its end tag may be left out.
+IN_HEAD = set("head title base link meta style script noscript template object".split())
 SCOPES = {"ul", "ol", "table", "article", "section", "div", "aside", "nav", "footer", "header", "main", "body", "blockquote"}
 
 #: Log odds for content that an element gives to all text below it.
@@ -47,11 +49,15 @@ SCALE = 16
 
 
 class Block:
-    __slots__ = ("parts", "linked", "odds", "path")
+    __slots__ = ("parts", "linked", "odds", "path", "article", "around")
 
-    def __init__(self, path: tuple[int, ...], odds: float):
+    def __init__(self, path: tuple[int, ...], odds: float, article: int, around: float):
         self.parts: list[str] = []
         self.linked, self.path, self.odds = 0, path, odds
+        self.article, self.around = article, around  # number of the article or main element, penalty of names around it
+
+
+TOP = ("", 0, 0.0, False, 0.0, 0, 0.0)
 
 
 class Blocks(HTMLParser):
@@ -59,12 +65,15 @@ class Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, float, bool]] = []  # element, number, log odds, silent
+        # Element, number, log odds, silent, penalty of names so far, the nearest article or main element, that penalty around it
+        self.open: list[tuple[str, int, float, bool, float, int, float]] = []
         self.blocks: list[Block] = []
         self.count = self.links = 0
         self.fresh = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head(tag == "body")
         if tag in BLOCKS:
             self.fresh = True
         if tag == "br" and self.blocks:
@@ -82,15 +91,19 @@ class Blocks(HTMLParser):
         if tag == "header" and inside & {"article", "main"}:
             odds = 0.0  # the heading of the article itself
         names = set(WORDS.findall(" ".join(named.get(k, "") for k in ("class", "id", "role")).lower()))
+        above = self.open[-1] if self.open else TOP
+        penalty, article, around = above[4:]
+        if tag in ("article", "main"):
+            article, around = self.count, penalty
         if names & BAD_NAMES and tag not in ("body", "html", "article", "main"):
             odds -= 9
+            penalty += 9
         elif names & GOOD_NAMES:
             odds += 2
         style = named.get("style", "").replace(" ", "").lower()
         hidden = "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in style or "visibility:hidden" in style
         self.links += tag == "a"
-        above = self.open[-1] if self.open else ("", 0, 0.0, False)
-        self.open.append((tag, self.count, above[2] + odds, above[3] or tag in SILENT or hidden))
+        self.open.append((tag, self.count, above[2] + odds, above[3] or tag in SILENT or hidden, penalty, article, around))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -109,18 +122,29 @@ class Blocks(HTMLParser):
             if self.open[at][0] in SCOPES:
                 break
 
+    def _end_head(self, body: bool = False) -> None:
+        """End an open head; with ``body``, also one that holds open elements."""
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at][0] == "head":
+                self._drop(at)
+                break
+            if not body:
+                break
+
     def _drop(self, at: int) -> None:
         self.links -= sum(tag == "a" for tag, *_ in self.open[at:])
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
-        _, _, odds, silent = self.open[-1] if self.open else ("", 0, 0.0, False)
+        if data.strip():
+            self._end_head()
+        _, _, odds, silent, _, article, around = self.open[-1] if self.open else TOP
         if silent:
             return
         if self.fresh:
             if not data.strip():
                 return
-            self.blocks.append(Block(tuple(n for tag, n, *_ in self.open if tag in BLOCKS), odds))
+            self.blocks.append(Block(tuple(n for tag, n, *_ in self.open if tag in BLOCKS), odds, article, around))
             self.fresh = False
         self.blocks[-1].parts.append(data)
         if self.links:
@@ -193,6 +217,24 @@ def least_cut(content: list[int], boilerplate: list[int], edges: list[tuple[int,
                 break
 
 
+def pardon(blocks: list[tuple[Block, str]]) -> float:
+    """The penalty of names that stands around even the least penalised article of the page.
+
+    Names on a wrapper of the whole page, such as "has-sidebar", say nothing
+    about the article within.  Comments and teasers may be articles too, but
+    have names of their own around them.  Articles of less than a quarter of
+    the longest one's text do not count.
+    """
+    sizes: dict[int, int] = {}
+    around: dict[int, float] = {}
+    for block, text in blocks:
+        if block.article:
+            sizes[block.article] = sizes.get(block.article, 0) + max(0, len(text) - block.linked)
+            around[block.article] = block.around
+    most = max(sizes.values(), default=0)
+    return min((around[a] for a, size in sizes.items() if 4 * size >= most), default=0.0)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by empty lines; empty if there is none."""
     parser = Blocks()
@@ -202,8 +244,9 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     content, boilerplate = [], []
+    pardoned = pardon(blocks)
     for block, text in blocks:
-        odds = block.odds + min(len(text), 400) / 100 - 1 - 5 * min(1.0, block.linked / len(text))
+        odds = block.odds + min(block.around, pardoned) + min(len(text), 400) / 100 - 1 - 5 * min(1.0, block.linked / len(text))
         content.append(max(0, round(SCALE * odds)))
         boilerplate.append(max(0, round(-SCALE * odds)))
     edges = []

@@ -38,6 +38,23 @@ def test_main_text(spark):
     assert extract_pages(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("head", ["<head><title>T</title>", "<head><meta charset=utf-8><title>T</title><noscript><img src=x></noscript><style>p{}</style>", "<head><script>1</script></head>"])
+@pytest.mark.parametrize("start", ["<body>", "", "<body class='x'>"])
+def test_head_without_end(head, start):
+    assert main_text(f"<html>{head}{start}<article><p>{PARAGRAPH}</p></article>") == PARAGRAPH
+    assert main_text(f"<html>{head}{start}{PARAGRAPH * 3}") == PARAGRAPH * 3
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_article_in_named_wrapper(tag):
+    other = f'<div class="comments"><article><p>Nice! {PARAGRAPH * 2}</p></article></div><div class="sidebar"><p>{PARAGRAPH}</p></div>'
+    page = f"<{tag}><p>{PARAGRAPH * 2}</p><p>{PARAGRAPH}</p></{tag}>{other}"
+    want = f"{PARAGRAPH * 2}\n\n{PARAGRAPH}"
+    assert main_text(f"<body>{page}") == want
+    assert main_text(f'<body><div class="has-sidebar">{page}</div><article>Card</article>').removesuffix("\n\nCard") == want
+    assert main_text(f'<body><div class="has-sidebar"><div id="with-comments">{page}</div></div>') == want
+
+
 def test_least_cut_is_least():
     import itertools
     import random
