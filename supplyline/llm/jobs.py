@@ -11,13 +11,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplyline.llm import (decontaminate, exact_dedup, id_store, main_text, packing, quality, repeats, secrets, simhash,
-                            url_filter)
+from supplyline.llm import (binary_buckets, decontaminate, exact_dedup, id_store, main_text, packing, quality, repeats, secrets,
+                            simhash, url_filter)
 from supplyline.session import new_run_folder
 
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_IDS = 4096
-#: Ids that end a document in packed sequences and in stored files.
+#: Ids that end a document in packed sequences, and in stored files and buckets.
 PACKED_END, STORED_END = 1, 2
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"),
              ("net/fr/", "block")]
@@ -41,6 +41,11 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(table(spark, root, "documents"), vocabulary(), SEQUENCE_IDS, PACKED_END)
 
 
+def bucket_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of power-of-two lengths for every document."""
+    return binary_buckets.split_documents(table(spark, root, "documents"), vocabulary(), SEQUENCE_IDS, STORED_END)
+
+
 def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in every document, also behind encodings."""
     return secrets.scan_documents(table(spark, root, "documents"))

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from supplyline.llm import id_store
+from supplyline.llm.binary_buckets import split_documents, write_buckets
 from supplyline.llm.id_coder import BadBlock, decode_frame, encode_frame
 from supplyline.llm.packing import pack_documents, plan_sweeps
 from supplyline.llm.token_ids import WordEncoder
@@ -108,3 +109,30 @@ def test_sweeps_fill_like_sequential_best_fit(counts):
         else:
             gaps[gaps.index(best)] -= n
     assert len(used) <= len(gaps) * 1.1 + 1
+
+
+def test_binary_buckets(spark, scratch):
+    rows, docs = table(spark, TEXTS)
+    got = split_documents(docs, VOCABULARY, 64, 2, keep_ids=True).collect()
+    assert len({r.sequence_id for r in got}) == len(got) and {r.offset for r in got} == {0}
+    ordered = [r.length for r in sorted(got, key=lambda r: r.sequence_id)]
+    assert ordered == sorted(ordered)
+    documents = []
+    for r in got:  # a document's sequences follow each other
+        assert r.length == len(r.ids) // 4 and r.ids_crc32 == zlib.crc32(r.ids)
+        if r.start == 0:
+            documents.append((r.doc_id, r.doc_tokens, []))
+        assert r.start == sum(len(p) // 4 for p in documents[-1][2]) and documents[-1][:2] == (r.doc_id, r.doc_tokens)
+        documents[-1][2].append(bytes(r.ids))
+    for _, size, parts in documents:
+        bits = [1 << k for k in range(5, -1, -1) if size >> k & 1]
+        assert [len(p) // 4 for p in parts] == [64] * (size // 64) + bits
+    assert sorted((str(i), b"".join(parts)) for i, _, parts in documents) == sorted((str(r[0]), plain(r[1], 2).tobytes()) for r in rows)
+
+    write_buckets(docs, scratch + "/buckets", VOCABULARY, 64)
+    stored = spark.read.parquet(scratch + "/buckets")
+    assert sorted(map(tuple, stored.select("length", "doc_id", "ids").collect()), key=repr) == sorted(
+        ((r.length, r.doc_id, r.ids) for r in got), key=repr)
+    assert split_documents(docs.limit(0), VOCABULARY).count() == 0
+    with pytest.raises(ValueError):
+        split_documents(docs, VOCABULARY, 100)
