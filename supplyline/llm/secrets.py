@@ -1,8 +1,8 @@
 """Secrets in texts, also behind layers of encoding.
 
 Every text starts a worklist.  A layer is scanned for secrets, then unwrapped:
-percent escapes and ``\\u``/``\\x`` escapes give the whole text anew with the
-escapes resolved, and each run of base64 characters that decodes to text, at
+percent escapes and ``\\u``/``\\x`` escapes, also of each other, give the whole text
+anew with the escapes resolved, and each run of base64 characters that decodes to text, at
 once or after decompression, gives a layer of its own.  Lines of base64 that
 follow each other are one run, and a run that starts or ends with something
 else, like the path of a URL, is searched for the text within.  New layers join
@@ -21,7 +21,7 @@ import lzma
 import re
 import zlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import pyarrow as pa
@@ -34,7 +34,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 #: A maximal run of hex digits is of interest from 32 digits on; shorter ones cannot hold a longer one.
 HEX = re.compile(r"[0-9a-f]{32,}")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
-ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
+#: Escapes for each character that introduces one, and those among them that stand for such a character again.
+ESCAPES = {"%": re.compile(r"[0-9A-Fa-f]{2}"), "\\": re.compile(r"u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}")}
+AGAIN = {"%": re.compile(r"(?:25)*+(?:5[Cc])?"), "\\": re.compile(r"(?:u005[Cc]|x5[Cc])*+(?:u0025|x25)?")}
+INTRODUCED = re.compile(r"%[0-9A-Fa-f]{2}|\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})")
 #: A run of base64 characters, with the lines after it that hold nothing else before their own run.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]++)*+={0,2}")
 LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
@@ -71,19 +74,37 @@ def scan(text: str) -> list[Span]:
 
 
 def unescape(text: str) -> tuple[str, list[tuple[int, int, int]]] | None:
-    """Resolve all escapes once; also returns ``(place in the result, start, end)`` of each, or None without any."""
+    """Resolve all escapes; also returns ``(place in the result, start, end)`` of each, or None without any.
+
+    An escape may stand for the ``%`` or ``\\`` of another one. Such a chain is
+    resolved to its end, however long it is. Bytes that follow each other are
+    decoded together.
+    """
     parts, places, at, size = [], [], 0, 0
-    for match in ESCAPES.finditer(text):
-        raw = match.group()
-        if raw[0] == "%":
-            plain = bytes.fromhex(raw.replace("%", "")).decode("utf-8", "replace")
-        else:
-            plain = chr(int(raw[2:], 16))
-        parts += [text[at:match.start()], plain]
-        size += match.start() - at
-        places.append((size, match.start(), match.end()))
-        size, at = size + len(plain), match.end()
+    match = INTRODUCED.search(text)
+    while match:
+        start, plain, raw = match.start(), "", b""
+        end = start
+        while match:
+            sign, end = text[end], end + 1
+            while (after := AGAIN[sign].match(text, end).end()) > end:
+                sign, end = "%" if text[after - 2:after] == "25" else "\\", after
+            if found := ESCAPES[sign].match(text, end):
+                end = found.end()
+                if sign == "%":
+                    raw += bytes.fromhex(found.group())
+                else:
+                    plain = chr(int(found.group()[1:], 16))
+            else:
+                plain = sign
+            match = None if plain else INTRODUCED.match(text, end)
+        plain = raw.decode("utf-8", "replace") + plain
+        parts += [text[at:start], plain]
+        size += start - at
+        places.append((size, start, end))
+        size, at = size + len(plain), end
         places.append((size, at, at))
+        match = INTRODUCED.search(text, end)
     return ("".join([*parts, text[at:]]), places) if places else None
 
 
@@ -233,14 +254,26 @@ def decode_block(layer: str, lines: list[Place]) -> Iterator[tuple[str, list[Pla
             at = last
 
 
-def inner_layers(layer: str, back) -> Iterator[tuple]:
-    """The layers right behind ``layer``, one at a time, each with the way back from its places."""
+#: The steps from a layer back to the text: how its places are found in the layer before, and the steps from there.
+Way = tuple[Callable[[int, int], Place], "Way"] | None
+
+
+def trace(way: Way, start: int, end: int) -> Place:
+    """The place in the text that a place in a layer comes from."""
+    while way:
+        step, way = way
+        start, end = step(start, end)
+    return start, end
+
+
+def inner_layers(layer: str, way: Way) -> Iterator[tuple[str, Way]]:
+    """The layers right behind ``layer``, one at a time."""
     if ("%" in layer or "\\" in layer) and (resolved := unescape(layer)):
-        yield resolved[0], _through(resolved[1], back)
+        yield resolved[0], (_through(resolved[1]), way)
     for match in BASE64.finditer(layer):
         lines = [m.span() for m in LINE.finditer(layer, *match.span())]
         for inner, held, begins in decode_block(layer, lines):
-            yield inner, _lines(held, begins, back)
+            yield inner, (_lines(held, begins), way)
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -248,50 +281,48 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     plain = scan(text)
     found = set(plain)
     seen: set[bytes] = set()
-    work = [iter([(text, lambda start, end: (start, end))])]
+    work = [iter([(text, None)])]
     while work:
-        layer, back = next(work[-1], (None, None))
+        layer, way = next(work[-1], (None, None))
         if layer is None:
             work.pop()
             continue
         # A layer that was seen at another place has the same secrets there, so the place belongs to the mark.
-        mark = hashlib.sha256(layer.encode("utf-8", "surrogatepass")).digest() + repr(back(0, len(layer))).encode()
+        mark = hashlib.sha256(layer.encode("utf-8", "surrogatepass")).digest() + repr(trace(way, 0, len(layer))).encode()
         if not layer or mark in seen:
             continue
         seen.add(mark)
         if layer is not text:
             for start, kind, end in scan(layer):
-                first, last = back(start, end)
+                first, last = trace(way, start, end)
                 if not any(s <= first and last <= e and k == kind for s, k, e in plain):
                     found.add((first, kind, last))
-        work.append(inner_layers(layer, back))
+        work.append(inner_layers(layer, way))
     return plain, sorted(found)
 
 
-def _lines(lines: list[Place], begins: list[int], back):
+def _lines(lines: list[Place], begins: list[int]) -> Callable[[int, int], Place]:
     """Maps spans of a decoded layer to the lines that hold them, or to all lines if it is not known where these begin."""
     def span(start: int, end: int) -> Place:
         if not begins:
-            return back(lines[0][0], lines[-1][1])
+            return lines[0][0], lines[-1][1]
         first = max(bisect_right(begins, start) - 1, 0)
         last = max(bisect_right(begins, max(start, end - 1)) - 1, first)
-        return back(lines[first][0], lines[last][1])
+        return lines[first][0], lines[last][1]
     return span
 
 
-def _through(places: list[tuple[int, int, int]], back):
-    """Maps spans of an unescaped layer to those of the layer before it, and on through ``back``."""
+def _through(places: list[tuple[int, int, int]]) -> Callable[[int, int], Place]:
+    """Maps spans of an unescaped layer to those of the layer before it."""
     starts = [p[0] for p in places]
 
-    def span(start: int, end: int) -> tuple[int, int]:
-        def origin(at: int) -> tuple[int, int]:
-            i = bisect_right(starts, at) - 1
-            if i < 0:
-                return at, at + 1
-            new, first, last = places[i]
-            return (first, last) if last > first else (first + at - new, first + at - new + 1)
-        return back(origin(start)[0], origin(max(start, end - 1))[1])
-    return span
+    def origin(at: int) -> Place:
+        i = bisect_right(starts, at) - 1
+        if i < 0:
+            return at, at + 1
+        new, first, last = places[i]
+        return (first, last) if last > first else (first + at - new, first + at - new + 1)
+    return lambda start, end: (origin(start)[0], origin(max(start, end - 1))[1])
 
 
 def joined(spans: list[Span]) -> str:
@@ -305,7 +336,8 @@ def scan_documents(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_assign``, ``n_access`` and ``n_hex`` of the
     secrets written plainly, ``base_sha256`` of their joined spans, and
     ``spans``, all spans with those behind encodings.  Places are counted in
-    code points, the end exclusive.  A null text counts as empty.
+    code points, the end exclusive.  A null text counts as empty, repeated rows are
+    scanned each, an empty table gives no rows, and other columns are not read.
     """
     names = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"]
 

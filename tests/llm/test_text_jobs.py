@@ -11,6 +11,8 @@ import re
 from urllib.parse import quote
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from supplyline.llm import decontaminate, quality, secrets, url_filter
 from supplyline.llm.main_text import extract_pages, least_cut, main_text
@@ -130,6 +132,35 @@ def test_long_compressed_text(pack, monkeypatch):
         assert find_secrets(text)[1] == want
 
 
+@pytest.mark.parametrize(("sign", "again", "letter"), [("%", "25", "41"), ("\\", "u005c", "u0041"), ("%", "5Cx25", "41")])
+def test_deep_escapes(sign, again, letter):
+    """Escapes of the signs that begin escapes, 100,000 deep, before a made-up key."""
+    text = f"x {sign}{again * 100_000}{letter}KIAABCDEFGHIJKLMNOP."
+    assert (2, 1, len(text) - 1) in find_secrets(text)[1]
+
+
+ALPHABET = ["password", "TOKEN", "api_key", "=", ": ", '"', "\'", " ", "AKIA", "ABCDEFGH1234", "0123456789abcdef", "é", "%", "\\", "\n", "x-_/+."]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from(ALPHABET), max_size=25).map("".join))
+def test_plain_secrets_by_direct_reading(text):
+    """Made-up texts from pieces of secrets, searched character by character."""
+    want = []
+    for kind, pattern, group, least in [
+            (0, r"""(?a:(?i:password|passwd|secret|token|api_?key)["\']? *[:=] *["\']?([A-Za-z0-9+/_.=-]+))""", 1, 8),
+            (1, r"AKIA[A-Z0-9]+", 0, 16), (2, r"[0-9a-f]+", 0, 32)]:
+        at = 0
+        while at < len(text):
+            if match := re.compile(pattern).match(text, at):
+                if len(match.group(group)) >= least:
+                    want.append((at, kind, match.end()))
+                at = match.end()
+            else:
+                at += 1
+    assert find_secrets(text)[0] == sorted(want)
+
+
 def test_partly_plain_secret():
     text = "x token=abcdefgh%2Bijklmnop y"  # made up
     plain, spans = find_secrets(text)
