@@ -6,19 +6,36 @@ import numpy as np
 import pandas as pd
 
 
+def _same(a, b) -> bool:
+    return bool(a is b or a == b or (pd.isna(a) and pd.isna(b)))
+
+
 def key_runs(batches, keys: list[str]):
-    """Yield ``(key tuple, frame)`` runs of consecutive equal keys from sorted Arrow batches."""
-    pending = None
+    """Yield ``(key tuple, frame)`` runs of consecutive equal keys from sorted Arrow batches.
+
+    Missing values count as equal.  Each row is compared once and the frames of
+    a run are joined when it ends, so long runs take time in proportion.
+    """
+    held: list[pd.DataFrame] = []
+    key: tuple = ()
+
+    def run():
+        return key, held[0] if len(held) == 1 else pd.concat(held, ignore_index=True)
+
     for pdf in batches:
         if pdf.empty:
             continue
-        if pending is not None:
-            pdf = pd.concat([pending, pdf], ignore_index=True)
-        k = pdf[keys].astype(object).apply(tuple, axis=1).to_numpy()
-        change = np.flatnonzero(np.r_[True, k[1:] != k[:-1]])
-        bounds = list(change) + [len(pdf)]
-        for a, b in zip(bounds[:-2], bounds[1:-1]):
-            yield k[a], pdf.iloc[a:b]
-        pending = pdf.iloc[bounds[-2]:].reset_index(drop=True)
-    if pending is not None and len(pending):
-        yield tuple(pending.loc[0, keys]), pending
+        changed = np.zeros(len(pdf) - 1, bool)
+        for column in (pdf[k] for k in keys):
+            values, missing = column.to_numpy(), column.isna().to_numpy()
+            changed |= (values[1:] != values[:-1]) & ~(missing[1:] & missing[:-1])
+        bounds = [0, *(np.flatnonzero(changed) + 1).tolist(), len(pdf)]
+        for start, end in zip(bounds, bounds[1:]):
+            first = tuple(pdf[k].iloc[start] for k in keys)
+            if held and not all(map(_same, key, first)):
+                yield run()
+                held = []
+            key = first
+            held.append(pdf.iloc[start:end].reset_index(drop=True))
+    if held:
+        yield run()

@@ -489,21 +489,6 @@ def asset_reuse_by_vendor(spark: SparkSession, root: str) -> DataFrame:
     return assets.asset_reuse_by_vendor(*_offers(spark, root))
 
 
-def changed_assets(spark: SparkSession, root: str) -> DataFrame:
-    from supplyline.operators import assets
-    return assets.changed_assets(*_offers(spark, root))
-
-
-def sync_browser_assets(spark: SparkSession, root: str) -> DataFrame:
-    from supplyline.operators import assets
-    return assets.sync_browser_assets(*_offers(spark, root))
-
-
-def sync_script_bundles(spark: SparkSession, root: str) -> DataFrame:
-    from supplyline.operators import assets
-    return assets.sync_script_bundles(*_offers(spark, root))
-
-
 # ---------------------------------------------------------------- streams
 
 def stream_intake(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

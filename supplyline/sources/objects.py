@@ -11,19 +11,26 @@ nothing passes through the driver.
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from supplyline.session import ship_package
+from supplyline.functions.runs import key_runs
+from supplyline.session import materialize, python_partitions, ship_package
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("container", T.StringType()), T.StructField("path", T.StringType()),
     T.StructField("status", T.StringType()), T.StructField("error", T.StringType()),
 ])
 
+#: Bytes of a file that are read at a time.
+PIECE = 8 << 20
+
 
 def filesystem(root: str):
     """``(filesystem, base path)`` for a store root URI or plain local path."""
@@ -54,6 +61,17 @@ def _put(fs, location: str, data: bytes) -> None:
     fs.move(tmp, location)
 
 
+def _copy(source_fs, source: str, fs, location: str) -> None:
+    """Copy a file of any size in pieces."""
+    folder, name = location.rsplit("/", 1)
+    fs.create_dir(folder, recursive=True)
+    tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+    with source_fs.open_input_stream(source) as inp, fs.open_output_stream(tmp) as out:
+        while chunk := inp.read(PIECE):
+            out.write(chunk)
+    fs.move(tmp, location)
+
+
 def _with_carry(carry: list[str], plan: DataFrame) -> T.StructType:
     fields = [plan.schema[c] for c in carry]
     return T.StructType(fields + list(STATUS_SCHEMA.fields))
@@ -113,17 +131,7 @@ def copy_objects(plan: DataFrame, source_root: str, root: str, carry: list[str]
                         status.append("missing_source")
                         errors.append(src)
                         continue
-                    target = object_location(base, c, p)
-                    folder, name = target.rsplit("/", 1)
-                    fs.create_dir(folder, recursive=True)
-                    tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
-                    with src_fs.open_input_stream(src) as inp, fs.open_output_stream(tmp) as out:
-                        while True:
-                            chunk = inp.read(8 << 20)
-                            if not chunk:
-                                break
-                            out.write(chunk)
-                    fs.move(tmp, target)
+                    _copy(src_fs, src, fs, object_location(base, c, p))
                     status.append("copied")
                     errors.append(None)
                 except Exception as exc:  # reported per object, the job goes on
@@ -148,6 +156,15 @@ def claim_store(root: str, run_id: str) -> None:
         out.write(run_id.encode("utf-8"))
 
 
+def owns_store(fs, base: str, run_id: str) -> bool:
+    """Whether this run created the store root."""
+    try:
+        with fs.open_input_stream(f"{base.rstrip('/')}/{RUN_TOKEN}") as inp:
+            return inp.read().decode("utf-8") == run_id
+    except OSError:
+        return False
+
+
 def delete_objects(plan: DataFrame, root: str, run_id: str, enabled: bool = False) -> DataFrame:
     """Apply a deletion plan of ``(container, path)`` rows under ``root``.
 
@@ -162,13 +179,7 @@ def delete_objects(plan: DataFrame, root: str, run_id: str, enabled: bool = Fals
         import pyarrow.fs as pafs
 
         fs, base = filesystem(root)
-        token = f"{base.rstrip('/')}/{RUN_TOKEN}"
-        owned = False
-        try:
-            with fs.open_input_stream(token) as inp:
-                owned = inp.read().decode("utf-8") == run_id
-        except Exception:
-            owned = False
+        owned = owns_store(fs, base, run_id)
         for pdf in batches:
             status, errors = [], []
             for c, p in zip(pdf["container"], pdf["path"]):
@@ -195,3 +206,113 @@ def delete_objects(plan: DataFrame, root: str, run_id: str, enabled: bool = Fals
 def materialize_store(blobs: DataFrame, root: str) -> DataFrame:
     """Write every listed blob's bytes under ``root`` (a working copy of a store)."""
     return write_objects(blobs.select("container", "path", blobs["content"].alias("payload")), root)
+
+
+LISTING = "container string, path string, length long, modified timestamp"
+
+
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Every object below ``root`` as ``container, path, length, modified``, without reading any.
+
+    The executors list one level of folders after another, so neither the driver
+    nor a task holds the whole listing. Empty files and names that begin with ``_``
+    or ``.`` are listed as well; files beside the containers are not objects.
+    """
+    ship_package(spark)
+
+    def visit(batches):
+        import pyarrow.fs as pafs
+
+        fs, base = filesystem(root)
+        start = len(base.rstrip("/")) + 1
+        for pdf in batches:
+            for folder in pdf["path"]:
+                found = fs.get_file_info(pafs.FileSelector(f"{base.rstrip('/')}/{folder}".rstrip("/")))
+                yield pd.DataFrame({
+                    "folder": [f.type == pafs.FileType.Directory for f in found], "path": [f.path[start:] for f in found],
+                    "length": pd.array([f.size for f in found], "Int64"),
+                    "modified": pd.Series([f.mtime for f in found], dtype="datetime64[us, UTC]")})
+
+    levels, folders = [], spark.createDataFrame([("",)], "path string")
+    while True:
+        level = materialize(folders.repartition("path").mapInPandas(
+            visit, "folder boolean, path string, length long, modified timestamp"), "listing")
+        levels.append(level.filter("NOT folder"))
+        folders = level.filter("folder").select("path")
+        if folders.isEmpty():
+            break
+    found = functools.reduce(DataFrame.unionByName, levels).filter(F.col("path").contains("/"))
+    return found.select(F.substring_index("path", "/", 1).alias("container"),
+                        F.expr("substr(path, instr(path, '/') + 1)").alias("path"), "length", "modified")
+
+
+def digest_objects(listing: DataFrame, root: str) -> DataFrame:
+    """``container, path, size, sha256`` of listed objects of any size, read in pieces; a vanished object has nulls."""
+    ship_package(listing.sparkSession)
+
+    def digest(batches):
+        fs, base = filesystem(root)
+        for pdf in batches:
+            sizes, digests = [], []
+            for c, p in zip(pdf["container"], pdf["path"]):
+                size, state = 0, hashlib.sha256()
+                try:
+                    with fs.open_input_stream(object_location(base, c, p)) as inp:
+                        while piece := inp.read(PIECE):
+                            size += len(piece)
+                            state.update(piece)
+                except FileNotFoundError:
+                    size = state = None
+                sizes.append(size)
+                digests.append(state and state.hexdigest())
+            yield pdf.assign(size=pd.array(sizes, "Int64"), sha256=digests)
+
+    rows = listing.select("container", "path").repartition(python_partitions(listing.sparkSession))
+    return rows.mapInPandas(digest, "container string, path string, size long, sha256 string")
+
+
+def perform_steps(steps: DataFrame, source_root: str, root: str, records: str, run_id: str) -> DataFrame:
+    """Carry out steps on objects and record them, so that none is repeated after a stop.
+
+    A row has ``container, path``, a ``batch`` number and what to do: store
+    ``payload``, copy ``source_path`` from ``source_root``, or delete where both are
+    null. When all steps of a batch are done, a file named after it is written below
+    ``records``; a batch that has one is skipped. Deleting needs a store root that
+    ``run_id`` created. Returns ``batch, steps, failed`` and the first ``error``.
+    """
+    ship_package(steps.sparkSession)
+
+    def perform(batches):
+        source_fs, source_base = filesystem(source_root)
+        fs, base = filesystem(root)
+        record_fs, record_base = filesystem(records)
+        owned = owns_store(fs, base, run_id)
+        for (number,), rows in key_runs(batches, ["batch"]):
+            record = f"{record_base.rstrip('/')}/{number}"
+            if record_fs.get_file_info(record).is_file:
+                continue
+            errors = []
+            for step in rows.itertuples(index=False):
+                try:
+                    if not _safe(step.container) or not _safe(step.path):
+                        raise ValueError("unsafe or empty object name")
+                    location = object_location(base, step.container, step.path)
+                    if isinstance(step.payload, str):
+                        _put(fs, location, step.payload.encode())
+                    elif isinstance(step.source_path, str):
+                        if not _safe(step.source_path):
+                            raise ValueError("unsafe or empty source path")
+                        _copy(source_fs, f"{source_base.rstrip('/')}/{step.source_path}", fs, location)
+                    elif not owned:
+                        raise PermissionError("store root was not created by this run")
+                    elif fs.get_file_info(location).is_file:
+                        fs.delete_file(location)
+                except Exception as exc:  # reported per batch, the others go on
+                    errors.append(f"{step.path}: {type(exc).__name__}: {exc}")
+            if not errors:
+                _put(record_fs, record, "\n".join(rows["path"]).encode())
+            yield pd.DataFrame({"batch": [number], "steps": [len(rows)], "failed": [len(errors)], "error": [errors[0] if errors else None]})
+
+    rows = steps.select("batch", "container", "path", "payload", "source_path")
+    return (rows.repartition(python_partitions(steps.sparkSession), "batch").sortWithinPartitions("batch")
+            .mapInPandas(perform, "batch long, steps long, failed long, error string"))

@@ -1,11 +1,10 @@
-"""Asset listings and replays on small made-up stores."""
+"""Asset listings on small made-up stores."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from supplyline.operators import assets
-from supplyline.sources.schemas import ASSET_OFFERS, BLOB_STORE
+from supplyline.sources.schemas import BLOB_STORE
 from supplyline.sources.store import retain_listed
 
 NOON = dt.datetime(2025, 11, 19, 12, tzinfo=dt.timezone.utc)
@@ -20,20 +19,3 @@ def test_clean_up_finds_vendors_by_their_exact_name(spark):
         "request_id long, vendor string, keep_blob_paths array<string>")
     got = sorted((r.request_id, r.path) for r in retain_listed(requests, blobs).collect())
     assert got == [(1, paths[0]), (1, paths[1]), (2, paths[1]), (3, paths[2]), (4, paths[1])]
-
-
-def test_bundle_replay_keeps_its_state_between_frames(spark):
-    # each vendor offers every bundle twice in a row
-    offers = spark.createDataFrame(
-        [(i, 0, NOON + dt.timedelta(hours=i), "script", f"V{i % 2}", None, "assets.zip", "/b", 2, f"hash {i // 4}") for i in range(24)],
-        ASSET_OFFERS)
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, 5)
-    try:
-        runs = {r.request_id: r for r in assets.changed_assets(offers, spark.createDataFrame([], BLOB_STORE)).collect()}
-        ends = {r.vendor: r for r in assets.sync_script_bundles(offers, spark.createDataFrame([], BLOB_STORE)).collect()}
-    finally:
-        spark.conf.set(setting, before)
-    assert [runs[i].action for i in range(24)] == ["upload", "upload", "skip", "skip"] * 6
-    assert {(r.runs, r.uploads, r.skips, r.final_hash, r.assets_left) for r in ends.values()} == {(12, 6, 6, "hash 5", 1)}

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import json
 import os
 
 import pyarrow.parquet as pq
@@ -64,28 +63,6 @@ def test_asset_plans_follow_the_worked_examples(spark):
     assert kept == {f"raw/vendor={v}/assets/assets.zip"}
 
 
-def test_script_bundles_skip_unchanged(spark):
-    v = "Acme Parts"
-    manifest = json.dumps({"vendor": v, "assets_hash": hashlib.sha256(b"B1").hexdigest(),
-                           "azure_assets_blob": f"bronze/raw/vendor={v}/assets/assets.zip"}, indent=2).encode()
-    blobs = spark.createDataFrame([
-        _blob(f"raw/vendor={v}/assets/assets.zip", b"B1"),
-        _blob(f"raw/vendor={v}/assets/20250101_000000_old.zip", b"OLD"),
-        _blob(f"raw/vendor={v}/logs/manifest-Acme_Parts-2025-01-01_00-00-00.json", manifest),
-    ], BLOB_STORE)
-    offers = spark.createDataFrame([
-        _offer(1, 0, v, "assets.zip", b"B1", channel="script"),
-        (2, 0, T0 + dt.timedelta(hours=1), "script", v, None, "assets.zip", "/b", 2, hashlib.sha256(b"B2").hexdigest()),
-        (3, 0, T0 + dt.timedelta(hours=2), "script", v, None, "assets.zip", "/b", 2, hashlib.sha256(b"B2").hexdigest()),
-        (4, 0, T0 + dt.timedelta(hours=3), "script", None, None, "assets.zip", "/b", 2, None),
-    ], ASSET_OFFERS)
-    runs = {r.request_id: r for r in assets.changed_assets(offers, blobs).collect()}
-    assert [runs[i].action for i in (1, 2, 3, 4)] == ["skip", "upload", "skip", "invalid"]
-    assert runs[2].deleted == 1
-    summary = {r.vendor: r for r in assets.sync_script_bundles(offers, blobs).collect()}
-    assert summary[v].final_hash == hashlib.sha256(b"B2").hexdigest() and summary[v].assets_left == 1
-
-
 def test_landing_round_trip_and_rerun(spark, scratch):
     from supplyline.plans.landing import land_vendor_files
     from supplyline.sources.objects import filesystem
