@@ -11,8 +11,9 @@ minimum cut between two terminals, found by maximum flow.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,41 +35,72 @@ IN_HEAD = set("head title base link meta style script noscript template object".
 SCOPES = {"ul", "ol", "table", "article", "section", "div", "aside", "nav", "footer", "header", "main", "body", "blockquote"}
 
 #: Log odds for content that an element gives to all text below it.
-TAGS = {"nav": -9, "footer": -9, "aside": -9, "form": -9, "menu": -9, "dialog": -9, "header": -6, "article": 4, "main": 3,
+TAGS = {"nav": -14, "footer": -14, "aside": -14, "form": -14, "menu": -14, "dialog": -14, "header": -6, "article": 4, "main": 3,
         "h1": 6, "p": 1, "pre": 1, "blockquote": 1}
-#: The same for words in an element's class, id or role.
+#: The same for words in an element's class, id or role: more than long text in a well-named article can make up for.
+BAD_NAME = 14
 BAD_NAMES = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
                 "cookies copyright disqus footer gdpr header login masthead menu menubar modal nav navbar navigation "
                 "newsletter notice notification pagination pager paywall popup promo promotion promoted recommended related "
                 "replies reply search share sharing sidebar signup skip social sponsor sponsored subscribe tags teaser "
                 "toolbar topbar tracking widget complementary contentinfo alert discussion respond outbrain taboola".split())
+#: A name that begins like this tells what a page has or is filed under, such as "no-sidebar", not what the element is.
+STATES = set("no not with without has is tag category type status format".split())
 GOOD_NAMES = set("article content entry main post story text body".split())
 WORDS = re.compile(r"[a-z]+")
 SPACE = re.compile(r"\s+")
 SCALE = 16
+#: Characters outside links from which a text may be the page's article.
+LONG_TEXT = 140
+
+
+class Element(NamedTuple):
+    """An open element and what it means for the text below it."""
+
+    tag: str = ""
+    number: int = 0
+    block: int = 0  # number of the innermost element that makes a block
+    parent: int = 0  # the same for the element around that one
+    odds: float = 0.0
+    silent: bool = False
+    penalty: int = 0  # part of the odds that is due to names
+    article: int = 0  # number of the nearest article or main element
+    around: int = 0  # penalty of names on and around that element
 
 
 class Block:
-    __slots__ = ("parts", "linked", "odds", "path", "article", "around")
+    """A piece of text with ``apart``, its steps through the page's blocks from the piece before it."""
+
+    __slots__ = ("parts", "linked", "element", "apart")
 
-    def __init__(self, path: tuple[int, ...], odds: float, article: int, around: float):
+    def __init__(self, element: Element, apart: int):
         self.parts: list[str] = []
-        self.linked, self.path, self.odds = 0, path, odds
-        self.article, self.around = article, around  # number of the article or main element, penalty of names around it
+        self.linked, self.element, self.apart = 0, element, apart
 
 
-TOP = ("", 0, 0.0, False, 0.0, 0, 0.0)
+TOP = Element()
+
+
+def described(attrs: dict[str, str]) -> set[str]:
+    """The words by which an element is named, without names that only tell a state."""
+    names = " ".join(attrs.get(k, "") for k in ("class", "id", "role")).lower().split()
+    return {word for name in names if (words := WORDS.findall(name)) and (len(words) == 1 or words[0] not in STATES) for word in words}
 
 
 class Blocks(HTMLParser):
-    """Collects the blocks of text of a page, in page order."""
+    """Collects the blocks of text of a page, in page order.
+
+    Open elements are counted by tag, and those that another one may close are
+    also listed apart, so pages with very many unclosed elements take linear time.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # Element, number, log odds, silent, penalty of names so far, the nearest article or main element, that penalty around it
-        self.open: list[tuple[str, int, float, bool, float, int, float]] = []
+        self.open: list[Element] = []
+        self.tags: Counter[str] = Counter()
+        self.closable: list[int] = []  # places in ``open``
         self.blocks: list[Block] = []
-        self.count = self.links = 0
+        self.count = self.depth = self.shared = self.last_depth = 0
         self.fresh = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -86,68 +118,71 @@ class Blocks(HTMLParser):
             self._close({"p"})
         self.count += 1
         named = {k: v or "" for k, v in attrs}
-        odds = float(TAGS.get(tag, 0))
-        inside = {t for t, *_ in self.open}
-        if tag == "header" and inside & {"article", "main"}:
-            odds = 0.0  # the heading of the article itself
-        names = set(WORDS.findall(" ".join(named.get(k, "") for k in ("class", "id", "role")).lower()))
         above = self.open[-1] if self.open else TOP
-        penalty, article, around = above[4:]
-        if tag in ("article", "main"):
-            article, around = self.count, penalty
-        if names & BAD_NAMES and tag not in ("body", "html", "article", "main"):
-            odds -= 9
-            penalty += 9
+        odds, penalty = float(TAGS.get(tag, 0)), above.penalty
+        if tag == "header" and (self.tags["article"] or self.tags["main"]):
+            odds = 0.0  # the heading of the article itself
+        names = described(named)
+        if names & BAD_NAMES and tag not in ("body", "html"):
+            odds -= BAD_NAME
+            penalty += BAD_NAME
         elif names & GOOD_NAMES:
             odds += 2
         style = named.get("style", "").replace(" ", "").lower()
         hidden = "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in style or "visibility:hidden" in style
-        self.links += tag == "a"
-        self.open.append((tag, self.count, above[2] + odds, above[3] or tag in SILENT or hidden, penalty, article, around))
+        own = (self.count, penalty) if tag in ("article", "main") else (above.article, above.around)
+        self.tags[tag] += 1
+        if tag in SCOPES or tag in CLOSES:
+            self.closable.append(len(self.open))
+        self.depth += tag in BLOCKS
+        self.open.append(Element(tag, self.count, *((self.count, above.block) if tag in BLOCKS else (above.block, above.parent)),
+                                 above.odds + odds, above.silent or tag in SILENT or hidden, penalty, *own))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.fresh = True
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                self._drop(at)
-                break
+        if self.tags[tag]:
+            self._drop(tag)
 
     def _close(self, tags: set[str]) -> None:
         """End an open element of ``tags`` that a new one implies, within the nearest container."""
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in tags:
-                self._drop(at)
+        for at in reversed(self.closable):
+            if self.open[at].tag in tags:
+                self._drop(self.open[at].tag)
                 break
-            if self.open[at][0] in SCOPES:
+            if self.open[at].tag in SCOPES:
                 break
 
     def _end_head(self, body: bool = False) -> None:
         """End an open head; with ``body``, also one that holds open elements."""
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == "head":
-                self._drop(at)
-                break
-            if not body:
-                break
-
-    def _drop(self, at: int) -> None:
-        self.links -= sum(tag == "a" for tag, *_ in self.open[at:])
-        del self.open[at:]
+        if self.tags["head"] and (body or self.open[-1].tag == "head"):
+            self._drop("head")
+
+    def _drop(self, tag: str) -> None:
+        """End the last open element of a kind and all within it."""
+        ended = ""
+        while ended != tag:
+            ended = self.open.pop().tag
+            self.tags[ended] -= 1
+            self.depth -= ended in BLOCKS
+        self.shared = min(self.shared, self.depth)
+        while self.closable and self.closable[-1] >= len(self.open):
+            self.closable.pop()
 
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._end_head()
-        _, _, odds, silent, _, article, around = self.open[-1] if self.open else TOP
-        if silent:
+        element = self.open[-1] if self.open else TOP
+        if element.silent:
             return
         if self.fresh:
             if not data.strip():
                 return
-            self.blocks.append(Block(tuple(n for tag, n, *_ in self.open if tag in BLOCKS), odds, article, around))
+            self.blocks.append(Block(element, self.last_depth + self.depth - 2 * self.shared))
+            self.last_depth = self.shared = self.depth
             self.fresh = False
         self.blocks[-1].parts.append(data)
-        if self.links:
+        if self.tags["a"]:
             self.blocks[-1].linked += len(data.strip())
 
 
@@ -217,22 +252,21 @@ def least_cut(content: list[int], boilerplate: list[int], edges: list[tuple[int,
                 break
 
 
-def pardon(blocks: list[tuple[Block, str]]) -> float:
-    """The penalty of names that stands around even the least penalised article of the page.
+def pardon(blocks: list[tuple[Block, str]]) -> int:
+    """The penalty of names that stands around even the least penalised text of some length.
 
-    Names on a wrapper of the whole page, such as "has-sidebar", say nothing
-    about the article within.  Comments and teasers may be articles too, but
-    have names of their own around them.  Articles of less than a quarter of
-    the longest one's text do not count.
+    Names on a wrapper of the whole page say nothing about the text within.
+    Comments and teasers have names of their own on or around them. The text of an
+    article counts as one, and so does all text outside articles with the same
+    penalty; text in menus, footers and the like does not count.
     """
-    sizes: dict[int, int] = {}
-    around: dict[int, float] = {}
+    sizes: Counter[tuple[int, int]] = Counter()
     for block, text in blocks:
-        if block.article:
-            sizes[block.article] = sizes.get(block.article, 0) + max(0, len(text) - block.linked)
-            around[block.article] = block.around
-    most = max(sizes.values(), default=0)
-    return min((around[a] for a, size in sizes.items() if 4 * size >= most), default=0.0)
+        e = block.element
+        if e.odds + e.penalty > -3:
+            sizes[e.article, e.around if e.article else e.penalty] += max(0, len(text) - block.linked)
+    least = min(LONG_TEXT, max(sizes.values(), default=0) / 4)
+    return min((penalty for (_, penalty), size in sizes.items() if size >= least), default=0)
 
 
 def main_text(html: str | None) -> str:
@@ -246,27 +280,30 @@ def main_text(html: str | None) -> str:
     content, boilerplate = [], []
     pardoned = pardon(blocks)
     for block, text in blocks:
-        odds = block.odds + min(block.around, pardoned) + min(len(text), 400) / 100 - 1 - 5 * min(1.0, block.linked / len(text))
+        e = block.element
+        odds = (e.odds + min(e.around if e.article else e.penalty, pardoned) + min(len(text), 400) / 100 - 1
+                - 5 * min(1.0, block.linked / len(text)))
         content.append(max(0, round(SCALE * odds)))
         boilerplate.append(max(0, round(-SCALE * odds)))
     edges = []
-    for i in range(1, len(blocks)):
-        a, b = blocks[i - 1][0].path, blocks[i][0].path
-        shared = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-        apart = len(a) + len(b) - 2 * shared
-        edges.append((i - 1, i, round(SCALE * 3 / (1 + apart))))
-    last: dict[tuple[int, ...], int] = {}
-    for i, (block, _) in enumerate(blocks):  # blocks under one parent belong together across what stands between them
-        before = last.get(block.path[:-1])
-        if before is not None and before < i - 1:
+    last: dict[int, int] = {}
+    for i, (block, _) in enumerate(blocks):
+        if i:
+            edges.append((i - 1, i, round(SCALE * 3 / (1 + block.apart))))
+        before = last.get(block.element.parent)
+        if before is not None and before < i - 1:  # blocks under one parent belong together across what stands between them
             edges.append((before, i, SCALE // 2))
-        last[block.path[:-1]] = i
+        last[block.element.parent] = i
     kept = least_cut(content, boilerplate, edges)
     return "\n\n".join(text for (_, text), keep in zip(blocks, kept) if keep)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text, n_chars`` for every page; a null page counts as empty."""
+    """``page_id, url, text, n_chars`` for every page.
+
+    A null page counts as empty, repeated rows are read each, an empty table gives
+    no rows, and other columns are ignored.
+    """
     def each(batches):
         for batch in batches:
             texts = [main_text(html) for html in batch.column(2).to_pylist()]

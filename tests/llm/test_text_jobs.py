@@ -8,6 +8,7 @@ import gzip
 import hashlib
 import lzma
 import re
+import time
 from urllib.parse import quote
 
 import pytest
@@ -57,6 +58,31 @@ def test_article_in_named_wrapper(tag):
     assert main_text(f'<body><div class="has-sidebar"><div id="with-comments">{page}</div></div>') == want
 
 
+@pytest.mark.parametrize("name", ["no-sidebar content", "with-header", "page-header", "post tag-login category-social"])
+def test_names_around_the_whole_text(name):
+    text = f"<p>{PARAGRAPH}</p><p>{PARAGRAPH}</p>"
+    comments = f'<div class="comments"><p>Nice! {PARAGRAPH * 4}</p><p>{PARAGRAPH * 3}</p></div>'
+    want = f"{PARAGRAPH}\n\n{PARAGRAPH}"
+    for tag in ("div", "article", "main"):
+        assert main_text(f'<body><nav><a href="/">Home</a></nav><{tag} class="{name}">{text}</{tag}>') == want
+        assert main_text(f'<body><{tag} class="{name}">{text}{comments}</{tag}>') == want
+
+
+@pytest.mark.parametrize("name", ["comment", "ad sponsored"])
+def test_articles_that_are_none(name):
+    other = f'<article class="{name}"><p>{PARAGRAPH * 3}</p></article>'
+    text = f"<article><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></article>"
+    assert main_text(f"<body>{other}{text}{other * 3}") == f"{PARAGRAPH}\n\n{PARAGRAPH}"
+
+
+@pytest.mark.parametrize("page", ["<div>" * 100_000 + PARAGRAPH * 3, "<div>x" * 30_000, "<b>" * 50_000 + "<p>x</p></i>" * 20_000,
+                                  "<p><div>" + "<b>" * 50_000 + "<li>x" * 20_000, "<a><header><p>" * 30_000])
+def test_unclosed_elements_take_linear_time(page):
+    began = time.process_time()
+    main_text(page)
+    assert time.process_time() - began < 10
+
+
 def test_least_cut_is_least():
     import itertools
     import random
