@@ -54,9 +54,12 @@ def read_table(spark: SparkSession, root: str, name: str, check: bool = True) ->
     return spark.read.schema(schema).parquet(path)
 
 
-def stream_reader(spark: SparkSession, name: str, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_reader(spark: SparkSession, name: str, path: str, max_files_per_trigger: int | None = None,
+                  max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of table ``name`` from ``path`` with its declared schema.
 
+    A limit on bytes applies where none on files is given.
+
     ``path`` is a folder that receives parquet files, or a single parquet file
     (then its folder is watched for files of that name only).
     """
@@ -65,6 +68,8 @@ def stream_reader(spark: SparkSession, name: str, path: str, max_files_per_trigg
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in path and os.path.isfile(local):
         folder, base = os.path.split(local.rstrip("/"))

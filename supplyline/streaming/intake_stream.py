@@ -1,23 +1,25 @@
 """Batch admission and rejection counts over form actions arriving as a stream.
 
-``stream_intake`` keeps per-session state (open batch number, workbook flag,
-"something admitted", locked vendor, admitted SKUs of the open batch and the
-highest ``seq`` seen) in Spark's state store through
-``applyInPandasWithState``; exact repeats are dropped by the stream's own
-de-duplication first, and a row older than the session's highest ``seq`` is
-reported as ``late`` and changes nothing.  Both queries checkpoint their
-progress and state, so a stop and restart neither loses nor repeats rows.
+``stream_intake`` keeps the state of each session in Spark's state store: a few
+values, and the SKUs of the open batch as a map with an entry for each. A
+micro-batch reads and writes only the entries that its own rows touch, so its
+cost follows the new rows, not the size of the batch they join. Exact repeats
+are dropped by the stream's own de-duplication first, and a row older than the
+session's highest ``seq`` is reported as ``late`` and changes nothing. Both
+queries checkpoint their progress and state, so a stop and restart neither
+loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from supplyline.operators.validation import validation_input, with_verdict
 from supplyline.session import ship_package
@@ -28,86 +30,97 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("action", T.StringType()), T.StructField("batch_no", T.LongType()),
     T.StructField("outcome", T.StringType()),
 ])
-STATE_SCHEMA = T.StructType([
-    T.StructField("batch_no", T.LongType()), T.StructField("flag", T.BooleanType()),
-    T.StructField("dirty", T.BooleanType()), T.StructField("vendor", T.StringType()),
-    T.StructField("skus", T.ArrayType(T.StringType())), T.StructField("last_seq", T.LongType()),
-])
-
-
-def _admit(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        batch_no, flag, dirty, vendor, skus, last_seq = state.get
-        skus = set(skus or [])
-    else:
-        batch_no, flag, dirty, vendor, skus, last_seq = 1, False, False, None, set(), None
-    rows = pd.concat(list(pdfs)).sort_values("seq")
-    out = []
-    for r in rows.itertuples(index=False):
-        a = r.action
-        if last_seq is not None and r.seq < last_seq:
-            out.append((r.session_id, int(r.seq), a, int(batch_no), "late"))
-            continue
-        last_seq = int(r.seq)
-        outcome = "unknown_action"
-        this_batch = batch_no
-        if a == "add":
-            if not r.is_valid:
-                outcome = "invalid"
-            elif vendor is not None and vendor != r.vendor:
-                outcome = "wrong_vendor"
-            elif r.sku in skus:
-                outcome = "duplicate_sku"
-            else:
-                outcome, vendor, dirty = "admitted", r.vendor, True
-                skus.add(r.sku)
-        elif a == "generate":
-            if not dirty:
-                outcome = "empty_batch"
-            else:
-                outcome, flag = "generated", True
-                batch_no, vendor, skus, dirty = batch_no + 1, None, set(), False
-        elif a == "download":
-            if not flag:
-                outcome = "no_workbook"
-            else:
-                outcome, flag = "downloaded", False
-                batch_no, vendor, skus, dirty = batch_no + 1, None, set(), False
-        elif a == "reset":
-            outcome, flag = "reset", False
-            batch_no, vendor, skus, dirty = batch_no + 1, None, set(), False
-        out.append((r.session_id, int(r.seq), a, int(this_batch), outcome))
-    state.update((int(batch_no), bool(flag), bool(dirty), vendor, sorted(skus), last_seq))
-    yield pd.DataFrame(out, columns=[f.name for f in OUTPUT_SCHEMA.fields])
-
-
-def admission_stream(forms: DataFrame, vendors: DataFrame, idle_timeout: str | None = None) -> DataFrame:
-    """The streaming admission: one output row per new distinct action."""
+SESSION_STATE = "batch_no long, workbook boolean, vendor string, last_seq long"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Bytes of form files that one micro-batch takes at most, though never less than one file; this bounds what a task holds.
+BYTES_PER_BATCH = 1 << 30
+
+
+class Admission(StatefulProcessor):
+    """Admits the products of one session; a locked ``vendor`` means that the open batch holds products."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.session = handle.getValueState("session", SESSION_STATE)
+        self.skus = handle.getMapState("skus", "sku string", "seq long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch_no, workbook, vendor, last_seq = self.session.get() or (1, False, None, None)
+        stored = vendor is not None  # whether the map holds SKUs of the open batch
+        fresh: dict[str, int] = {}  # SKUs admitted to the open batch by these rows
+        rows = pd.concat(list(rows)).sort_values("seq")
+        batches, outcomes = [], []
+        for seq, action, valid, row_vendor, sku in zip(*(rows[c].tolist() for c in ("seq", "action", "is_valid", "vendor", "sku"))):
+            batches.append(batch_no)
+            if last_seq is not None and seq < last_seq:
+                outcomes.append("late")
+                continue
+            last_seq, closes, outcome = seq, False, "unknown_action"
+            if action == "add":
+                if not valid:
+                    outcome = "invalid"
+                elif vendor is not None and vendor != row_vendor:
+                    outcome = "wrong_vendor"
+                elif sku in fresh or stored and self.skus.containsKey((sku,)):
+                    outcome = "duplicate_sku"
+                else:
+                    outcome, vendor, fresh[sku] = "admitted", row_vendor, seq
+            elif action == "generate":
+                closes = vendor is not None
+                outcome, workbook = ("generated", True) if closes else ("empty_batch", workbook)
+            elif action == "download":
+                closes = workbook
+                outcome, workbook = ("downloaded" if closes else "no_workbook"), False
+            elif action == "reset":
+                outcome, workbook, closes = "reset", False, True
+            if closes:
+                if stored:
+                    self.skus.clear()
+                batch_no, vendor, stored, fresh = batch_no + 1, None, False, {}
+            outcomes.append(outcome)
+        for sku, seq in fresh.items():
+            self.skus.updateValue((sku,), (seq,))
+        self.session.update((batch_no, workbook, vendor, last_seq))
+        yield pd.DataFrame({"session_id": key[0], "seq": rows["seq"], "action": rows["action"], "batch_no": batches, "outcome": outcomes})
+
+    def close(self) -> None:
+        pass
+
+
+def admission_stream(forms: DataFrame, vendors: DataFrame) -> DataFrame:
+    """The streaming admission: one output row per new distinct action.
+
+    Sessions are kept for ever. The query needs the RocksDB state store.
+    """
     ship_package(forms.sparkSession)
     checked = with_verdict(validation_input(forms, vendors, adds_only=False)).select(
         "session_id", "seq", "action", "is_valid", F.col("v_vendor").alias("vendor"), F.col("v_sku").alias("sku")
     ).dropDuplicates(["session_id", "seq"])
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if idle_timeout else GroupStateTimeout.NoTimeout
+    return checked.groupBy("session_id").transformWithStateInPandas(
+        Admission(), OUTPUT_SCHEMA, "Append", "None")
 
-    def fn(key, pdfs, state):
-        if idle_timeout:
-            state.setTimeoutDuration(idle_timeout)
-        yield from _admit(key, pdfs, state)
 
-    return checked.groupBy("session_id").applyInPandasWithState(
-        fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout)
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str):
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def run_stream_intake(spark: SparkSession, forms_path: str, vendors: DataFrame, sink: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, idle_timeout: str | None = None) -> None:
+                      max_files_per_trigger: int | None = None) -> None:
     """Process every available form file into ``sink`` (parquet, append) and stop."""
-    stream = admission_stream(stream_reader(spark, "product_forms", forms_path, max_files_per_trigger), vendors, idle_timeout)
-    q = (stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
+    stream = admission_stream(stream_reader(spark, "product_forms", forms_path, max_files_per_trigger, BYTES_PER_BATCH), vendors)
+    with setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
+        q = (stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+             .outputMode("append").trigger(availableNow=True).start())
+        q.awaitTermination()
 
 
 def rejection_counts_stream(forms: DataFrame, vendors: DataFrame) -> DataFrame:
