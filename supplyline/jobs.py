@@ -313,7 +313,7 @@ def write_catalog(spark: SparkSession, root: str, output_root: str | None = None
 
 def export_workbooks(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     from supplyline.session import materialize, new_run_folder
-    from supplyline.sources.catalog_store import export_workbooks as export
+    from supplyline.sources.workbooks import export_workbooks as export
     forms, vendors = _forms(spark, root)
     detail = batches.assign_batches_detail(forms, vendors)
     admitted = materialize(catalog.admitted_forms(forms, detail), "admitted")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from supplyline.operators import batches, catalog
 from supplyline.session import checkpoint_root, materialize
-from supplyline.sources.catalog_store import export_workbooks, read_catalog_table, write_catalog
+from supplyline.sources.catalog_store import read_catalog_table, write_catalog
+from supplyline.sources.workbooks import export_workbooks
 
 TABLE_COUNTS = [
     ("Item_Master", "items"), ("Descriptions", "descriptions"), ("Extended_Info", "extended_info"),

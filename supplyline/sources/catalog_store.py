@@ -1,28 +1,16 @@
-"""The catalog as stored tables and as per-batch workbooks.
+"""The catalog as stored tables.
 
 Tables are written as parquet partitioned by ``Vendor``, one folder per
-sheet, replacing any earlier version.  Workbooks are XLSX files written by
-the executors, one per exported batch, with every cell an inline string so
-leading zeros survive and no value becomes a formula.
+sheet, replacing any earlier version.
 """
 
 from __future__ import annotations
 
-import io
-import re
-import uuid
-import zipfile
-from xml.sax.saxutils import escape
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from supplyline.functions.runs import key_runs
 from supplyline.operators.catalog import SHEETS, sheet_columns, sheet_headers
-from supplyline.session import python_partitions, ship_package
-from supplyline.sources.objects import filesystem
 
 
 def table_columns(sheet: str) -> list[str]:
@@ -70,153 +58,3 @@ def read_catalog_table(spark: SparkSession, root: str, sheet: str) -> DataFrame:
     kinds = {"seq": T.LongType(), "batch_no": T.LongType(), "pos": T.IntegerType()}
     schema = T.StructType([T.StructField(c, kinds.get(c, T.StringType())) for c in table_columns(sheet)])
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{sheet}").select(*table_columns(sheet))
-
-
-# ---------------------------------------------------------------- workbooks
-
-def _col_name(i: int) -> str:
-    name = ""
-    i += 1
-    while i:
-        i, r = divmod(i - 1, 26)
-        name = chr(65 + r) + name
-    return name
-
-
-#: Characters that XML cannot hold, and text that already looks like their escape.
-CONTROLS = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
-
-
-def _sheet_xml(rows: list[list[str]]) -> bytes:
-    out = ['<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-           '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>']
-    for r, cells in enumerate(rows, start=1):
-        out.append(f'<row r="{r}">')
-        for c, value in enumerate(cells):
-            text = escape(CONTROLS.sub(lambda m: f"_x{ord(m.group()):04X}_", value or ""))
-            space = ' xml:space="preserve"' if text != text.strip() else ""
-            out.append(f'<c r="{_col_name(c)}{r}" t="inlineStr"><is><t{space}>{text}</t></is></c>')
-        out.append("</row>")
-    out.append("</sheetData></worksheet>")
-    return "".join(out).encode("utf-8")
-
-
-def workbook_bytes(sheets: list[tuple[str, list[list[str]]]]) -> bytes:
-    """A minimal XLSX package holding the given sheets of inline-string cells."""
-    ns = "http://schemas.openxmlformats.org"
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        overrides = "".join(
-            f'<Override PartName="/xl/worksheets/sheet{i}.xml" ContentType="application/'
-            f'vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-            for i in range(1, len(sheets) + 1))
-        z.writestr("[Content_Types].xml",
-                   f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<Types xmlns="{ns}/package/2006/'
-                   f'content-types"><Default Extension="rels" ContentType="application/vnd.openxmlformats-package.'
-                   f'relationships+xml"/><Default Extension="xml" ContentType="application/xml"/><Override '
-                   f'PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.'
-                   f'spreadsheetml.sheet.main+xml"/>{overrides}</Types>')
-        z.writestr("_rels/.rels",
-                   f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<Relationships xmlns="{ns}/package/'
-                   f'2006/relationships"><Relationship Id="rId1" Type="{ns}/officeDocument/2006/relationships/'
-                   f'officeDocument" Target="xl/workbook.xml"/></Relationships>')
-        sheet_tags = "".join(f'<sheet name="{escape(name)}" sheetId="{i}" r:id="rId{i}"/>'
-                             for i, (name, _) in enumerate(sheets, start=1))
-        z.writestr("xl/workbook.xml",
-                   f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<workbook xmlns="{ns}/spreadsheetml/'
-                   f'2006/main" xmlns:r="{ns}/officeDocument/2006/relationships"><sheets>{sheet_tags}</sheets>'
-                   f'</workbook>')
-        rels = "".join(f'<Relationship Id="rId{i}" Type="{ns}/officeDocument/2006/relationships/worksheet" '
-                       f'Target="worksheets/sheet{i}.xml"/>' for i in range(1, len(sheets) + 1))
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<Relationships xmlns="{ns}/package/'
-                   f'2006/relationships">{rels}</Relationships>')
-        for i, (_, rows) in enumerate(sheets, start=1):
-            z.writestr(f"xl/worksheets/sheet{i}.xml", _sheet_xml(rows))
-    return buf.getvalue()
-
-
-def read_workbook(data: bytes) -> dict[str, list[list[str]]]:
-    """Read back the sheets of a workbook written by :func:`workbook_bytes`."""
-    import re
-    from xml.sax.saxutils import unescape
-
-    out = {}
-    with zipfile.ZipFile(io.BytesIO(data)) as z:
-        names = re.findall(r'<sheet name="([^"]*)"', z.read("xl/workbook.xml").decode("utf-8"))
-        for i, name in enumerate(names, start=1):
-            xml = z.read(f"xl/worksheets/sheet{i}.xml").decode("utf-8")
-            rows = []
-            for row in re.findall(r"<row [^>]*>(.*?)</row>", xml):
-                rows.append([unescape(t) for t in re.findall(r"<t(?: [^>]*)?>(.*?)</t>", row)])
-            out[unescape(name)] = rows
-    return out
-
-
-EXPORT_SCHEMA = T.StructType([
-    T.StructField("session_id", T.StringType()), T.StructField("batch_no", T.LongType()),
-    T.StructField("sheet", T.StringType()), T.StructField("data_rows", T.LongType()),
-    T.StructField("path", T.StringType()),
-])
-
-
-def export_workbooks(tables: dict[str, DataFrame], exported: DataFrame, root: str) -> DataFrame:
-    """One eight-sheet workbook per exported batch under ``session_id=S/batch_no=N/``.
-
-    Sheet rows (``(sheet, seq, pos, cells)``) are hashed on the batch and
-    sorted, and each batch's workbook is written by the executor task holding
-    it: under a temporary name, then renamed.  Returns one row per batch and
-    sheet.
-    """
-    spark = exported.sparkSession
-    ship_package(spark)
-    batches = exported.select("session_id", "batch_no",
-                              F.date_format("generated_at", "yyyyMMdd_HHmmss").alias("stamp"))
-    parts = []
-    for order, sheet in enumerate(SHEETS):
-        df = tables[sheet]
-        pos = F.col("pos") if "pos" in df.columns else F.lit(0)
-        parts.append(df.join(batches.select("session_id", "batch_no"), ["session_id", "batch_no"], "left_semi").select(
-            "session_id", "batch_no", F.lit(order).alias("sheet_no"), F.col("seq").cast("long").alias("seq"),
-            pos.cast("int").alias("pos"), F.array(*[F.col(c) for c in sheet_columns(sheet)]).alias("cells")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    # Every exported batch appears, even with all sheets empty except the headers.
-    anchors = batches.select("session_id", "batch_no", F.lit(-1).alias("sheet_no"), F.lit(None).cast("long").alias("seq"),
-                             F.lit(None).cast("int").alias("pos"), F.lit(None).cast("array<string>").alias("cells"))
-    rows = rows.unionByName(anchors).join(batches, ["session_id", "batch_no"])
-
-    def write_batch(fs, base: str, pdf: pd.DataFrame) -> pd.DataFrame:
-        sid, bno, stamp = pdf["session_id"].iloc[0], int(pdf["batch_no"].iloc[0]), pdf["stamp"].iloc[0]
-        body = pdf[pdf["sheet_no"] >= 0]
-        sheets = []
-        for order, sheet in enumerate(SHEETS):
-            cells = [list(c) for c in body[body["sheet_no"] == order]["cells"]]
-            sheets.append((sheet, [sheet_headers(sheet)] + cells))
-        rel = f"session_id={sid}/batch_no={bno}/single_products_batch_{stamp}.xlsx"
-        folder = f"{base.rstrip('/')}/session_id={sid}/batch_no={bno}"
-        fs.create_dir(folder, recursive=True)
-        tmp = f"{folder}/.{uuid.uuid4().hex}.tmp"
-        with fs.open_output_stream(tmp) as out:
-            out.write(workbook_bytes(sheets))
-        fs.move(tmp, f"{base.rstrip('/')}/{rel}")
-        return pd.DataFrame({"session_id": sid, "batch_no": bno, "sheet": SHEETS,
-                             "data_rows": [len(s[1]) - 1 for s in sheets], "path": rel})
-
-    def write_partition(batches_iter):
-        fs, base = filesystem(root)
-        done = []
-        for _key, pdf in key_runs(batches_iter, ["session_id", "batch_no"]):
-            done.append(write_batch(fs, base, pdf))
-            if len(done) >= 256:
-                yield pd.concat(done, ignore_index=True)
-                done = []
-        if done:
-            yield pd.concat(done, ignore_index=True)
-
-    # Rows of one batch are hashed to one partition and sorted (sheet, seq,
-    # pos); each task streams through its batches and writes them one by one.
-    ordered = (rows.repartition(python_partitions(spark), "session_id", "batch_no")
-               .sortWithinPartitions("session_id", "batch_no", "sheet_no", "seq", "pos"))
-    return ordered.mapInPandas(write_partition, EXPORT_SCHEMA)

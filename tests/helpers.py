@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import math
+import re
+import zipfile
 from collections import Counter
+from xml.sax.saxutils import unescape
 
 import duckdb
 
@@ -37,3 +41,16 @@ def duck_rows(folder: str, sql: str, columns):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
     return Counter(tuple(norm(v) for v in row) for row in rel.fetchall())
+
+
+def read_workbook(data: bytes) -> dict[str, list[list[str]]]:
+    """The rows of each sheet of an XLSX file whose cells are inline strings."""
+    out = {}
+    with zipfile.ZipFile(io.BytesIO(data)) as package:
+        assert package.testzip() is None
+        names = re.findall(r'<sheet name="([^"]*)"', package.read("xl/workbook.xml").decode())
+        for i, name in enumerate(names, start=1):
+            xml = package.read(f"xl/worksheets/sheet{i}.xml").decode()
+            out[unescape(name)] = [[unescape(t) for t in re.findall(r"<t(?: [^>]*)?>(.*?)</t>", row, re.S)]
+                                   for row in re.findall(r"<row [^>]*>(.*?)</row>", xml, re.S)]
+    return out

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import io
 import os
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import read_workbook
 from supplyline.operators import assets, batches, catalog
 from supplyline.sources.schemas import ASSET_OFFERS, BLOB_STORE, UPLOAD_REQUESTS
 from supplyline.sources.tables import read_table
@@ -106,7 +109,8 @@ def test_landing_round_trip_and_rerun(spark, scratch):
 
 
 def test_catalog_and_workbooks_round_trip(spark, odd, scratch):
-    from supplyline.sources.catalog_store import export_workbooks, read_catalog_table, read_workbook, write_catalog
+    from supplyline.sources.catalog_store import read_catalog_table, write_catalog
+    from supplyline.sources.workbooks import CONTROLS, export_workbooks
     forms, vendors = read_table(spark, odd, "product_forms"), read_table(spark, odd, "feed_vendors")
     detail = batches.assign_batches_detail(forms, vendors)
     tables = catalog.catalog_tables(catalog.admitted_forms(forms, detail).checkpoint())
@@ -120,14 +124,34 @@ def test_catalog_and_workbooks_round_trip(spark, odd, scratch):
     exported = batches.exportable_batches(detail)
     index = export_workbooks(tables, exported, scratch + "/wb").collect()
     assert len(index) == 8 * exported.count()
-    first = index[0]
-    with open(os.path.join(scratch, "wb", first.path), "rb") as fh:
-        book = read_workbook(fh.read())
-    assert list(book) == catalog.SHEETS
-    counts = {r.sheet: r.data_rows for r in index if r.path == first.path}
-    for sheet, rows in book.items():
-        assert rows[0] == catalog.sheet_headers(sheet)
-        assert len(rows) - 1 == counts[sheet]
+    want = defaultdict(list)
+    for sheet, df in tables.items():
+        for r in df.orderBy("seq", *["pos"] * ("pos" in df.columns)).collect():
+            cells = [CONTROLS.sub(lambda m: f"_x{ord(m.group()):04X}_", r[c] or "") for c in catalog.sheet_columns(sheet)]
+            want[r.session_id, r.batch_no, sheet].append(cells)
+    for path in {r.path for r in index}:
+        with open(os.path.join(scratch, "wb", path), "rb") as fh:
+            book = read_workbook(fh.read())
+        assert list(book) == catalog.SHEETS
+        for r in (r for r in index if r.path == path):
+            rows = want[r.session_id, r.batch_no, r.sheet]
+            assert (book[r.sheet], r.data_rows) == ([catalog.sheet_headers(r.sheet), *rows], len(rows))
+
+
+def test_sheets_overflow_to_further_ones(monkeypatch):
+    from supplyline.sources import workbooks
+    monkeypatch.setattr(workbooks, "MOST_ROWS", 3)
+    out = io.BytesIO()
+    book = workbooks.Workbook(out)
+    for name, rows in (("A", 5), ("B", 2), ("C", 0)):
+        book.start(name, ["h", "i"])
+        for i in range(rows):
+            book.add([str(i), None])
+    book.close()
+    head = ["h", "i"]
+    assert read_workbook(out.getvalue()) == {"A": [head, ["0", ""], ["1", ""]], "A 2": [head, ["2", ""], ["3", ""]], "A 3": [head, ["4", ""]],
+                                             "B": [head, ["0", ""], ["1", ""]], "C": [head]}
+    assert [workbooks.column_name(i) for i in (0, 25, 26, 701, 702)] == ["A", "Z", "AA", "ZZ", "AAA"]
 
 
 def test_interchange_groups_match_union_find(spark, odd):
