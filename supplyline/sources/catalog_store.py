@@ -7,7 +7,6 @@ sheet, replacing any earlier version.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplyline.operators.catalog import SHEETS, sheet_columns, sheet_headers
