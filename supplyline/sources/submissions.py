@@ -12,18 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyline.operators.forms import single_rows
 from supplyline.sources.schemas import LIST_FIELDS, PRODUCT_SCALARS
 from supplyline.sources.tables import read_table
 
 
 def submissions(forms: DataFrame) -> DataFrame:
-    distinct = forms.dropDuplicates(["session_id", "seq"])
     empty = F.array().cast("array<string>")
     lists = F.map_from_arrays(
         F.array(*[F.lit(c) for c in LIST_FIELDS]),
         F.array(*[F.coalesce(F.col(c), empty) for c in LIST_FIELDS]),
     )
-    return distinct.select(
+    return single_rows(forms).select(
         "session_id", "seq", "ts", F.coalesce("action", F.lit("")).alias("action"),
         *[F.coalesce(c, F.lit("")).alias(c) for c in PRODUCT_SCALARS],
         lists.alias("lists"),
