@@ -140,19 +140,18 @@ EXPORTS = "session_id string, batch_no long, sheet string, data_rows long, path
 def export_workbooks(tables: dict[str, DataFrame], exported: DataFrame, root: str) -> DataFrame:
     """One eight-sheet workbook per exported batch under ``session_id=S/batch_no=N/``.
 
-    Rows are hashed on the batch and sorted by sheet and arrival. Returns one row
-    per batch and sheet.
+    Rows are hashed on the batch and sorted by sheet and arrival, once; those of
+    other batches are passed over. Returns one row per batch and sheet.
     """
     spark = exported.sparkSession
     ship_package(spark)
     key = ["session_id", "batch_no"]
-    batches = exported.select(*key, F.date_format("generated_at", "yyyyMMdd_HHmmss").alias("stamp"))
-    rows = batches.select(*key, F.lit(-1).alias("sheet_no"))  # so that a batch without rows appears
+    # An exported batch begins with a row of its own, even if it has no others.
+    rows = exported.select(*key, F.lit(-1).alias("sheet_no"), F.date_format("generated_at", "yyyyMMdd_HHmmss").alias("stamp"))
     for order, sheet in enumerate(SHEETS):
         place = ["seq", "pos"] if "pos" in tables[sheet].columns else ["seq"]
         rows = rows.unionByName(tables[sheet].select(
             *key, F.lit(order).alias("sheet_no"), *place, F.array(*sheet_columns(sheet)).alias("cells")), allowMissingColumns=True)
-    rows = rows.join(batches, key)
 
     def write(frames):
         fs, base = filesystem(root)
@@ -160,10 +159,10 @@ def export_workbooks(tables: dict[str, DataFrame], exported: DataFrame, root: st
         for pdf in frames:
             done = []
             for session_id, batch_no, stamp, sheet_no, cells in zip(*(pdf[c].tolist() for c in [*key, "stamp", "sheet_no", "cells"])):
-                if book is None or book.key != (session_id, batch_no):
+                if sheet_no < 0:
                     done += book.close() if book else []
                     book = BatchFile(fs, base.rstrip("/"), session_id, batch_no, stamp)
-                if sheet_no >= 0:
+                elif book and book.key == (session_id, batch_no):
                     book.add(sheet_no, cells)
             yield pd.DataFrame(done, columns=names)
         if book:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import xml.etree.ElementTree as ET
+import zipfile
 
 from forms import base_product, form, frames
 from supplyline.operators import batches, reports
 from supplyline.operators.components import connected_components
 from supplyline.plans import landing
-from supplyline.sources import catalog_store, store
+from supplyline.sources import store, workbooks
 
 NOON = dt.datetime(2025, 5, 1, 12, 0, tzinfo=dt.timezone.utc)
 FILES = "array<struct<role string, filename string, source_path string, size long>>"
@@ -66,7 +68,11 @@ def test_skus_submitted_again(spark):
 
 
 def test_workbook_text_stays_valid_xml():
-    xml = catalog_store._sheet_xml([["a\x0bb", "_x0041_", "c & <d>퟿￿"]])
+    file = io.BytesIO()
+    book = workbooks.Workbook(file)
+    book.start("Texts", ["a\x0bb", "_x0041_", "c & <d>퟿￿"])
+    book.close()
+    xml = zipfile.ZipFile(file).read("xl/worksheets/sheet1.xml")
     texts = [t.text for t in ET.fromstring(xml).iter() if t.tag.endswith("}t")]
     assert texts == ["a_x000B_b", "_x005F_x0041_", "c & <d>퟿_xFFFF_"]
 

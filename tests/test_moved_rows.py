@@ -32,3 +32,23 @@ def test_only_repeated_submissions_move(spark):
     stored, found = places(forms), places(submissions(forms))
     assert sorted(k[:2] for k in found) == sorted({k[:2] for k in stored})
     assert {k for k in stored if k[:2] != ("a", 1)} <= set(found)
+
+
+def test_catalog_tables_need_no_comparison_of_rows(spark):
+    forms, vendors = frames(spark, ACTIONS)
+    admitted = catalog.admitted_forms(forms, batches.assign_batches_detail(forms, vendors)).checkpoint()
+    tables = catalog.catalog_tables(admitted) | {"summary": catalog.batch_summary(admitted)}
+    assert {name: shuffles(rows) for name, rows in tables.items()} == dict.fromkeys(tables, 0)
+    assert tables["Item_Master"].count() == 2
+
+
+def test_workbook_rows_move_once(spark, scratch):
+    forms, vendors = frames(spark, ACTIONS)
+    detail = batches.assign_batches_detail(forms, vendors).checkpoint()
+    tables = catalog.catalog_tables(catalog.admitted_forms(forms, detail).checkpoint())
+    index = export_workbooks(tables, batches.exportable_batches(detail).checkpoint(), scratch)
+    assert shuffles(index) == 1
+    found = index.collect()
+    assert {(r.session_id, r.batch_no) for r in found} == {("a", 1)}
+    with open(f"{scratch}/{found[0].path}", "rb") as file:
+        assert len(read_workbook(file.read())["Item_Master"]) == 2
