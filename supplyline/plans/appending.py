@@ -42,12 +42,18 @@ def append_products(forms: DataFrame, vendors: DataFrame, root: str) -> DataFram
         spark.read.schema(SUMMARY).parquet(f"{root}/summary").join(reached, "session_id").filter("seq <= last_seq")
         .select("session_id", "batch_no", "seq", F.col("vendor_name").alias("vendor"), "sku"), "held")
 
-    new = forms.join(reached, "session_id", "left").filter("last_seq IS NULL OR seq > last_seq").drop("last_seq")
-    detail = batches.assign_batches_detail(new, vendors, sessions=left, held=held).checkpoint()
-    admitted = materialize(catalog.admitted_forms(new, detail), "admitted")
-    for sheet, rows in catalog.catalog_tables(admitted).items():
-        merge_rows(rows, f"{root}/{sheet}", ["session_id", "seq"] + ["pos"] * ("pos" in rows.columns))
-    merge_rows(catalog.batch_summary(admitted), f"{root}/summary", ["session_id", "seq"])
+    detail = batches.assign_batches_detail(forms, vendors, sessions=left, held=held).checkpoint()
+    admitted = materialize(catalog.admitted_forms(forms, detail), "admitted")
+    tables = catalog.catalog_tables(admitted)
+    # Item rows are written first: if all belong to handled actions, no append was cut short and every row is new.
+    spark.createDataFrame([], tables["Item_Master"].schema).write.mode("ignore").parquet(f"{root}/Item_Master")
+    items = spark.read.parquet(f"{root}/Item_Master").select("session_id", "seq")
+    resumed = not items.join(reached, "session_id", "left").filter("last_seq IS NULL OR seq > last_seq").isEmpty()
+    for name, rows in (tables | {"summary": catalog.batch_summary(admitted)}).items():
+        if resumed:
+            merge_rows(rows, f"{root}/{name}", ["session_id", "seq"] + ["pos"] * ("pos" in rows.columns))
+        else:
+            rows.write.mode("append").parquet(f"{root}/{name}")
     batches.session_states(detail, left).write.mode("append").parquet(f"{root}/sessions")
 
     batch = ["session_id", "batch_no"]

@@ -52,3 +52,20 @@ def test_workbook_rows_move_once(spark, scratch):
     assert {(r.session_id, r.batch_no) for r in found} == {("a", 1)}
     with open(f"{scratch}/{found[0].path}", "rb") as file:
         assert len(read_workbook(file.read())["Item_Master"]) == 2
+
+
+def test_appends_compare_stored_rows_only_after_a_stop(spark, scratch, monkeypatch):
+    first, second = [base_product("a", 1, sku="A")], [base_product("a", 2, sku="B"), base_product("c", 1, sku="C")]  # made up
+    merged = []
+    merge = appending.merge_rows
+    monkeypatch.setattr(appending, "merge_rows", lambda *args: merged.append(args[1]) or merge(*args))
+    appending.append_products(*frames(spark, first), scratch)
+    with monkeypatch.context() as stopped:
+        stopped.delattr(batches, "session_states")
+        with pytest.raises(AttributeError):
+            appending.append_products(*frames(spark, second), scratch)
+    assert merged == []
+    assert appending.append_products(*frames(spark, second), scratch).count() == 2
+    assert merged
+    rows = spark_rows(spark.read.parquet(f"{scratch}/Item_Master"), ["session_id", "seq"])
+    assert rows == {("a", 1): 1, ("a", 2): 1, ("c", 1): 1}
