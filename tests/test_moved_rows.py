@@ -54,6 +54,18 @@ def test_workbook_rows_move_once(spark, scratch):
         assert len(read_workbook(file.read())["Item_Master"]) == 2
 
 
+def test_clean_up_of_one_large_vendor_is_shared_by_tasks(spark):
+    blobs = spark.range(2000).select(
+        F.format_string("raw/vendor=A/assets/%d.zip", "id").alias("path"), F.lit("bronze").alias("container"),
+        F.current_timestamp().alias("modified"), F.lit(1).cast("long").alias("length"), F.lit(b"x").alias("content"))
+    assert set(blobs.columns) == set(BLOB_STORE.names)
+    requests = spark.createDataFrame([(i, "A", ["raw/vendor=A/assets/7.zip"]) for i in range(5)],
+                                     "request_id long, vendor string, keep_blob_paths array<string>")
+    per_task = [r["count"] for r in retain_listed(requests, blobs).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 5 * 1999
+    assert max(per_task) < 5 * 1999 / 3
+
+
 def test_appends_compare_stored_rows_only_after_a_stop(spark, scratch, monkeypatch):
     first, second = [base_product("a", 1, sku="A")], [base_product("a", 2, sku="B"), base_product("c", 1, sku="C")]  # made up
     merged = []
