@@ -26,10 +26,11 @@ def exported_versions(tables: dict[str, DataFrame], exported: DataFrame) -> Data
     """
     key = ["session_id", "seq"]
     rows = reduce(DataFrame.unionByName, [
-        tables[sheet].select(*key, F.lit(name).alias("table"), F.sha2(F.to_json(F.struct(*sheet_columns(sheet))), 256).alias("row"))
+        tables[sheet].select(*key, F.lit(name).alias("table"), F.unhex(F.sha2(F.to_json(F.struct(*sheet_columns(sheet))), 256)).alias("row"))
         for sheet, name in zip(SHEETS, TABLE_NAMES)])
     digests = rows.groupBy(*key).agg(*[
-        F.sha2(F.array_join(F.sort_array(F.collect_list(F.when(F.col("table") == name, F.col("row")))), ","), 256).alias(name)
+        F.sha2(F.array_join(F.transform(F.sort_array(F.collect_list(F.when(F.col("table") == name, F.col("row")))),
+                                        lambda row: F.lower(F.hex(row))), ","), 256).alias(name)
         for name in TABLE_NAMES])
     items = tables["Item_Master"].select(*key, "batch_no", F.col("Vendor").alias("vendor"), F.col("Part_Number").alias("sku"))
     times = exported.select("session_id", "batch_no", F.col("generated_at").alias("valid_from"))
