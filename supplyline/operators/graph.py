@@ -16,7 +16,7 @@ from supplyline.session import materialize
 def interchange_groups(items: DataFrame, interchange: DataFrame) -> DataFrame:
     """One row per distinct item: ``vendor, sku, group_id, group_items, group_refs``."""
     nodes = items.select(F.col("Vendor").alias("vendor"), F.col("Part_Number").alias("sku")).distinct()
-    nodes = nodes.withColumn("item", F.concat_ws("|", "vendor", "sku"))
+    nodes = materialize(nodes.withColumn("item", F.concat_ws("|", "vendor", "sku")), "items")
     edges = materialize(
         interchange.filter((F.col("Brand_Label") != "") & (F.col("Part_Number") != ""))
         .select(F.concat_ws("|", "Vendor", "SKU").alias("item"),
