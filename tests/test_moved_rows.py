@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from forms import base_product, form, frames
 from helpers import read_workbook, spark_rows
+from supplyline import jobs, session
 from supplyline.operators import batches, catalog
+from supplyline.operators.forms import METHOD_KEYS, levels_column
 from supplyline.plans import appending
 from supplyline.sources.schemas import BLOB_STORE
 from supplyline.sources.store import retain_listed
@@ -81,3 +83,33 @@ def test_appends_compare_stored_rows_only_after_a_stop(spark, scratch, monkeypat
     assert merged
     rows = spark_rows(spark.read.parquet(f"{scratch}/Item_Master"), ["session_id", "seq"])
     assert rows == {("a", 1): 1, ("a", 2): 1, ("c", 1): 1}
+
+
+def test_reports_and_catalogs_store_no_whole_forms(spark, scratch, monkeypatch):
+    """Made-up products, one delivered twice: only finished rows and keys are stored on the way."""
+    forms, vendors = frames(spark, ACTIONS)
+    forms.write.parquet(f"{scratch}/product_forms.parquet")
+    vendors.write.parquet(f"{scratch}/feed_vendors.parquet")
+    stored = []
+    store = session.materialize
+    for module in (session, catalog):
+        monkeypatch.setattr(module, "materialize", lambda df, label: stored.append(df.columns) or store(df, label))
+    jobs.compare_interchange_prices(spark, scratch).collect()
+    found = {r.table_name: r.rows for r in jobs.write_catalog(spark, scratch, f"{scratch}/out").collect()}
+    assert found["Item_Master"] == 2
+    assert stored and not [c for columns in stored for c in columns if c.startswith("level_")]
+
+
+def test_tables_made_before_admission_equal_those_made_after(spark):
+    forms, vendors = frames(spark, ACTIONS)
+    detail = batches.assign_batches_detail(forms, vendors).checkpoint()
+    admitted = catalog.admitted_forms(forms, detail).checkpoint()
+    expected = catalog.catalog_tables(admitted) | {"summary": catalog.batch_summary(admitted)}
+    found = catalog.admitted_tables(forms, detail)
+    assert {name: spark_rows(rows) for name, rows in found.items()} == {name: spark_rows(rows) for name, rows in expected.items()}
+
+
+def test_levels_hold_only_the_fields_of_their_method(spark):
+    forms, _ = frames(spark, [base_product("a", 1, sku="A")])
+    level = forms.select(levels_column().alias("levels")).first().levels[0].asDict()
+    assert [code for code in METHOD_KEYS if level[code] is not None] == [level["pricing_method"]]
