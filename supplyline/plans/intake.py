@@ -3,10 +3,10 @@
 read forms (declared schema) -> validate -> replay sessions into batches ->
 split admitted products into the eight tables and the summary -> store the
 tables partitioned by vendor, write one workbook per exported batch -> report
-per batch.  The admitted form rows are written once, as a parquet table in the
-cluster's shared checkpoint folder: each catalog table and the summary read
-only their own lists from it, and a lost executor does not send the job back
-to the raw forms.  Each catalog table is built and de-duplicated once;
+per batch.  The outcomes of the actions are kept in the cluster's shared
+checkpoint folder.  Each catalog table and the summary read only their own
+lists of the forms and join their finished rows with the admitted keys, so
+that whole form rows are never moved.  Each catalog table is built once;
 workbooks and the report read the stored catalog.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyline.operators import batches, catalog
-from supplyline.session import checkpoint_root, materialize
+from supplyline.session import checkpoint_root
 from supplyline.sources.catalog_store import read_catalog_table, write_catalog
 from supplyline.sources.workbooks import export_workbooks
 
@@ -54,9 +54,9 @@ def intake_products(forms: DataFrame, vendors: DataFrame, output_root: str) -> D
     detail = batches.assign_batches_detail(forms, vendors).checkpoint()
     detail.select("session_id", "seq", "ts", "action", "batch_no", "outcome", "errors").write.mode("overwrite").parquet(
         f"{root}/outcomes")
-    admitted = materialize(catalog.admitted_forms(forms, detail), "admitted")
-    write_catalog(catalog.catalog_tables(admitted), f"{root}/catalog")
-    catalog.batch_summary(admitted).write.mode("overwrite").partitionBy("vendor_name").parquet(f"{root}/summary")
+    tables = catalog.admitted_tables(forms, detail)
+    write_catalog(tables, f"{root}/catalog")
+    tables["summary"].write.mode("overwrite").partitionBy("vendor_name").parquet(f"{root}/summary")
     stored = {sheet: read_catalog_table(spark, f"{root}/catalog", sheet) for sheet, _ in TABLE_COUNTS}
     export_workbooks(stored, batches.exportable_batches(detail), f"{root}/workbooks").write.mode("overwrite").parquet(
         f"{root}/workbook_index")
