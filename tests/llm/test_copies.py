@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from supplyline.llm import exact_dedup, repeats, simhash
+from supplyline.llm import exact_dedup, jobs, repeats, simhash
 
 # Extra columns that share names with what the jobs use inside.
 SCHEMA = "doc_id long, text string, row string, slot int, kept string, print string, component string, first int"
@@ -130,6 +130,15 @@ def test_repeated_strings(spark):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_remaining_text_is_returned(spark, tmp_path):
+    shared = "".join(random.Random(11).choices("abcd ", k=600))
+    # The repeated bytes begin with the end of a character and end with the start of another.
+    rows = [(1, f"before é{shared}è after"), (2, f"ĩ{shared}ê"), (3, "alone ü"), (4, None), (5, shared)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.text, r.n_removed) for r in jobs.remove_repeats(spark, str(tmp_path)).collect()}
+    assert got == {1: ("before  after", 602), 2: ("", 602), 3: ("alone ü", 0), 4: ("", 0), 5: ("", 600)}
+
+
 def test_long_texts_are_read_in_parts():
     draw = random.Random(9)
     data = bytes(draw.choices(b"abc", k=3000))
